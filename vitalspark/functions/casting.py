@@ -18,9 +18,12 @@ SPECIAL_DOUBLE_TEXT = r"^(?i)([+-]?nan|[+-]?infinity)$"
 
 
 def to_long(text: Column) -> Column:
-    """Optional sign and digits, white space around allowed, fitting 64 bits; else NULL."""
-    t = strip_space(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    """Optional sign and digits, white space around allowed, fitting 64 bits; else NULL.
+
+    A strict (ANSI) `try_cast` to BIGINT accepts exactly that form and gives NULL for
+    decimals, exponents, letters and overflow, so no pattern test is needed.
+    """
+    return strip_space(text).try_cast("bigint")
 
 
 def to_double(text: Column, allow_special: bool = True) -> Column:

@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from vitalspark.spec import DOUBLE_FIELDS, RECORD_FIELDS
 
 
+# Name of the column that receives bodies the JSON parser rejects.
+_UNPARSED = "__unparsed_body"
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object; false for NULL, other JSON values and bad text.
 
@@ -23,16 +27,24 @@ def is_json_object(text: Column) -> Column:
 
 
 def text_fields(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
-    """Parse a JSON object into a struct of the named fields as strings.
+    """Parse a JSON object, once, into a struct of the named fields as strings plus
+    `_is_object`.
 
     Names match exactly (case-sensitive). A JSON string gives its text unchanged, a number
-    its literal text, null or an absent key gives NULL. If the text is not one JSON object,
-    every field is NULL.
+    its literal text, null or an absent key gives NULL. If the text is not one JSON object
+    (the parser sets its corrupt-record column, or the text does not end the object), every
+    field is NULL and `_is_object` is false.
     """
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-    parsed = F.from_json(text, schema)
-    nulls = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
-    return F.when(is_json_object(text), parsed).otherwise(nulls)
+    schema = T.StructType(
+        [T.StructField(f, T.StringType(), True) for f in fields] + [T.StructField(_UNPARSED, T.StringType(), True)]
+    )
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
+    ok = parsed.isNotNull() & parsed[_UNPARSED].isNull() & text.rlike(r"\}[ \t\n\r]*$")
+    return F.when(
+        ok, F.struct(*[parsed[f].alias(f) for f in fields], F.lit(True).alias("_is_object"))
+    ).otherwise(
+        F.struct(*[F.lit(None).cast("string").alias(f) for f in fields], F.lit(False).alias("_is_object"))
+    )
 
 
 def double_text(value: Column) -> Column:

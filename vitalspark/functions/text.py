@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex character class for the white space that is ignored around values.
-_SPACE = r"[ \t\n\r\f\u000B]"
+# The white space characters ignored around values.
+SPACE_CHARS = " \t\n\r\f\u000b"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -16,7 +16,7 @@ def utf8_text(binary: Column) -> Column:
 
 def strip_space(text: Column) -> Column:
     """Remove white space at both ends of a string."""
-    return F.regexp_replace(text, rf"^{_SPACE}+|{_SPACE}+$", "")
+    return F.btrim(text, F.lit(SPACE_CHARS))
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -39,12 +39,14 @@ def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, honouring double-quote quoting.
 
     Quoted fields lose their enclosing quotes and doubled quotes become one; spaces are kept.
+    Lines without a quote character take a plain split.
     """
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             f.rlike(r'^"(?:[^"]|"")*"$'),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)

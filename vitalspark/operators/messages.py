@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.casting import to_field_type
-from vitalspark.functions.jsonfields import is_json_object, record_json, text_fields
+from vitalspark.functions.jsonfields import record_json, text_fields
 from vitalspark.functions.text import utf8_text
 from vitalspark.operators.records import sorted_reasons
 from vitalspark.spec import CODE_DOMAINS, DOUBLE_FIELDS, FEATURE_FIELDS, LABEL, RECORD_FIELDS
@@ -30,10 +30,11 @@ def with_text(df: DataFrame, value: str = "value") -> DataFrame:
 
 def with_text_fields(df: DataFrame) -> DataFrame:
     """Add `_is_object` and the 14 record fields as text (`_text_<field>`) from `value_text`."""
-    parsed = df.withColumn("_fields", text_fields(F.col("value_text"))).withColumn(
-        "_is_object", is_json_object(F.col("value_text"))
-    )
-    return parsed.select("*", *[F.col(f"_fields.{f}").alias(_text(f)) for f in RECORD_FIELDS]).drop("_fields")
+    parsed = df.withColumn("_fields", text_fields(F.col("value_text")))
+    return parsed.select(
+        "*", F.col("_fields._is_object").alias("_is_object"),
+        *[F.col(f"_fields.{f}").alias(_text(f)) for f in RECORD_FIELDS],
+    ).drop("_fields")
 
 
 def typed_field(f: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ TOPIC = "cardio-intake"
 
 
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.clean(read_table(spark, tables_dir, "record_lines"))
+    return L.clean(read_table(spark, tables_dir, "record_lines", spread=True))
 
 
 def check_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,23 +54,34 @@ def load_record_files(lines: DataFrame, out_dir: str) -> DataFrame:
     `out_dir/rejected_files` and `out_dir/quarantine` (file, line, text and reasons), and
     returns the loaded rows.
     """
-    head = L.headers(lines)
+    # One small row per file, used by the rejection list and the accepted-lines join.
+    head = L.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
     head.filter(F.col("status") != "ok").select(L.FILE, "header", "status").write.mode("overwrite").parquet(
         f"{out_dir}/rejected_files"
     )
     checked = L.line_fields(L.accepted(L.data_lines(lines), head), trim=True).withColumn(
         "reasons", L.line_problems(F.col("fields"))
     )
-    checked = checked.select(L.FILE, L.LINE_NO, "text", "fields", "reasons")
-    bad = rows_where(checked, F.size("reasons") > 0).select(L.FILE, L.LINE_NO, "text", "reasons")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good = rows_where(checked, F.size("reasons") == 0).select(L.FILE, L.LINE_NO, *L.typed_fields(F.col("fields")))
-    (
-        good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(L.FILE)
-        .parquet(f"{out_dir}/records")
-    )
+    # Both outputs come from the same parsed lines; keep them for the two writes only.
+    checked = checked.select(L.FILE, L.LINE_NO, "text", "fields", "reasons").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = rows_where(checked, F.size("reasons") > 0).select(L.FILE, L.LINE_NO, "text", "reasons")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        good = rows_where(checked, F.size("reasons") == 0).select(
+            L.FILE, L.LINE_NO, *L.typed_fields(F.col("fields"))
+        )
+        # Rebalance by file before the partitioned write: few files per task, and adaptive
+        # execution splits a file holding a large share of the lines over several tasks.
+        (
+            good.hint("rebalance", L.FILE)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(L.FILE)
+            .parquet(f"{out_dir}/records")
+        )
+    finally:
+        checked.unpersist()
+        head.unpersist()
     return lines.sparkSession.read.parquet(f"{out_dir}/records").select(L.FILE, L.LINE_NO, *RECORD_FIELDS)
 
 

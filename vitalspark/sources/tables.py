@@ -9,9 +9,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table `name` (one Parquet file or folder `name.parquet`) from `tables_dir`."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table `name` (one Parquet file or folder `name.parquet`) from `tables_dir`.
+
+    With `spread`, see `spread_rows`: for tables whose rows need heavy per-row parsing.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one task per core.
+
+    A large table scans as many splits and is returned unchanged. A table stored as a few
+    large row groups scans as fewer splits than there are cores; it is then dealt round-robin
+    over the cores, so parsing is not left to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_glob(tables_dir: str, name: str) -> str:
