@@ -86,3 +86,72 @@ def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.leaking_groups(split_records(spark, tables_dir, RECORD_FIELDS))
 
 
+
+
+# DuckDB statements over the same tables, stating what the jobs above return.
+_FIELDS = ", ".join(RECORD_FIELDS)
+_ONE_PER_RECORD = "(SELECT DISTINCT ON (record_id) * FROM heart_records)"
+_BUCKET = "CAST(CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 AS INTEGER)"
+_CODE_DOMAINS_SQL = {"sex": (0, 1), "cp": (0, 3), "fbs": (0, 1), "restecg": (0, 2), "slp": (0, 2), "exng": (0, 1), "caa": (0, 4), "thall": (0, 3)}
+
+KEYED_SPLIT_SQL = f"""
+SELECT record_id, {_BUCKET} AS bucket, {_BUCKET} < 75 AS is_train
+FROM (SELECT DISTINCT record_id FROM heart_records)
+"""
+
+CLASS_BALANCE_SQL = f"SELECT output AS label, count(*) AS n FROM {_ONE_PER_RECORD} GROUP BY output"
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT record_id, {_FIELDS} FROM {_ONE_PER_RECORD}
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in RECORD_FIELDS)} AND NOT isnan(oldpeak)
+"""
+
+_REASONS = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN '{c}:null' END" for c in RECORD_FIELDS if c != "output"]
+    + ["CASE WHEN isnan(oldpeak) THEN 'oldpeak:nan' END"]
+    + [f"CASE WHEN {c} NOT BETWEEN {lo} AND {hi} THEN '{c}:range' END" for c, (lo, hi) in _CODE_DOMAINS_SQL.items()]
+    + ["CASE WHEN output NOT IN (0, 1) THEN 'output:range' END"]
+)
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT record_id, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT record_id, list_sort(list_distinct(list_filter([{_REASONS}], lambda x: x IS NOT NULL))) AS reasons
+  FROM {_ONE_PER_RECORD})
+"""
+
+INDEX_CATEGORIES_SQL = f"""
+WITH r AS (SELECT record_id, lower(trim(site)) AS site_norm FROM {_ONE_PER_RECORD}),
+s AS (SELECT site_norm, CAST(row_number() OVER (ORDER BY site_norm) - 1 AS DOUBLE) AS site_index
+      FROM (SELECT DISTINCT site_norm FROM r WHERE site_norm IS NOT NULL))
+SELECT record_id, r.site_norm, s.site_index FROM r LEFT JOIN s USING (site_norm)
+"""
+
+FIND_REPEATED_RECORDS_SQL = f"""
+SELECT min(record_id) AS first_record_id, count(*) AS n_records, list_sort(list(record_id)) AS record_ids
+FROM {_ONE_PER_RECORD} GROUP BY {_FIELDS} HAVING count(*) >= 2
+"""
+
+SPLIT_LEAKAGE_CHECK_SQL = f"""
+SELECT min(record_id) AS first_record_id, count_if({_BUCKET} < 75) AS n_train, count_if({_BUCKET} >= 75) AS n_test
+FROM {_ONE_PER_RECORD} GROUP BY {_FIELDS} HAVING count_if({_BUCKET} < 75) > 0 AND count_if({_BUCKET} >= 75) > 0
+"""
+
+_NUMERICS = ["age", "trtbps", "chol", "thalachh", "oldpeak"]
+_CODES = list(_CODE_DOMAINS_SQL)
+_MEANS = ", ".join(f"avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) AS m_{c}" for c in _NUMERICS)
+_MODES = ", ".join(
+    f"(SELECT {c} FROM s WHERE is_train AND {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS m_{c}"
+    for c in _CODES
+)
+_FILLED = ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN m_{c} ELSE CAST({c} AS DOUBLE) END AS {c}"
+    if c in _NUMERICS else f"coalesce({c}, m_{c}) AS {c}"
+    for c in RECORD_FIELDS if c != "output"
+)
+
+IMPUTE_MISSING_SQL = f"""
+WITH s AS (SELECT *, {_BUCKET} < 75 AS is_train FROM {_ONE_PER_RECORD}),
+means AS (SELECT {_MEANS} FROM s WHERE is_train),
+modes AS (SELECT {_MODES})
+SELECT record_id, is_train, {_FILLED}, output AS label FROM s, means, modes
+"""
