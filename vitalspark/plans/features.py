@@ -76,3 +76,85 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(FT.layout_rows(stats), "slot int, field string, code bigint, name string")
 
 
+
+
+# DuckDB statements over the same tables, stating what the jobs above return.
+_CODES = list(DEFAULT_SPEC.categorical)
+_BUCKET = "CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100"
+_DOMAINS = {"sex": (0, 1), "cp": (0, 3), "fbs": (0, 1), "restecg": (0, 2), "slp": (0, 2), "exng": (0, 1), "caa": (0, 4), "thall": (0, 3)}
+_PRESENT_NUMERIC = " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FIELDS) + " AND NOT isnan(oldpeak)"
+_PRESENT_ALL = " AND ".join(f"{c} IS NOT NULL" for c in RECORD_FIELDS if c != "output") + " AND NOT isnan(oldpeak)"
+_IN_DOMAIN = " AND ".join(f"{c} BETWEEN {lo} AND {hi}" for c, (lo, hi) in _DOMAINS.items())
+_ONE = "(SELECT DISTINCT ON (record_id) * FROM heart_records)"
+
+
+def _scaled_list(stats: str) -> str:
+    parts = [
+        f"CASE WHEN {stats}.hi_{c} = {stats}.lo_{c} THEN 0.5 "
+        f"ELSE (CAST({c} AS DOUBLE) - {stats}.lo_{c}) / ({stats}.hi_{c} - {stats}.lo_{c}) END"
+        for c in NUMERIC_FIELDS
+    ]
+    return "[" + ", ".join(parts) + "]"
+
+
+_RANGES = ", ".join(f"CAST(min({c}) AS DOUBLE) AS lo_{c}, CAST(max({c}) AS DOUBLE) AS hi_{c}" for c in NUMERIC_FIELDS)
+_LEVELS = ", ".join(f"max({c}) + 1 AS n_{c}" for c in _CODES)
+_BELOW_LEVELS = " AND ".join(f"{c} < n_{c}" for c in _CODES)
+
+_FULL_ROWS = f"""
+u AS (SELECT *, {_BUCKET} < 75 AS is_train FROM {_ONE} WHERE output IN (0, 1) AND {_PRESENT_ALL} AND {_IN_DOMAIN}),
+st AS (SELECT {_RANGES}, {_LEVELS} FROM u WHERE is_train),
+k AS (SELECT u.*, st.* FROM u, st WHERE {_BELOW_LEVELS})
+"""
+
+
+def _onehot(c: str) -> str:
+    return f"list_transform(range(n_{c} - 1), lambda i: CASE WHEN {c} = i THEN 1.0 ELSE 0.0 END)"
+
+
+MINMAX_SCALE_NUMERIC_SQL = f"""
+WITH u AS (SELECT *, {_BUCKET} < 75 AS is_train FROM {_ONE} WHERE output IN (0, 1) AND {_PRESENT_NUMERIC}),
+st AS (SELECT {_RANGES} FROM u WHERE is_train)
+SELECT record_id, is_train, {_scaled_list("st")} AS scaled FROM u, st
+"""
+
+ASSEMBLE_NUMERIC_FEATURES_SQL = f"""
+SELECT record_id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in NUMERIC_FIELDS)}] AS features
+FROM {_ONE} WHERE {_PRESENT_NUMERIC}
+"""
+
+ONE_HOT_ENCODE_CODES_SQL = f"""
+WITH {_FULL_ROWS}
+SELECT record_id, unnest([{", ".join(repr(c) for c in _CODES)}]) AS field,
+       unnest([{", ".join(_onehot(c) for c in _CODES)}]) AS vector
+FROM k
+"""
+
+ASSEMBLE_FULL_FEATURES_SQL = f"""
+WITH {_FULL_ROWS}
+SELECT record_id, is_train, flatten([{", ".join(_onehot(c) for c in _CODES)}, {_scaled_list("k")}]) AS features
+FROM k
+"""
+
+FIT_FEATURE_STATS_SQL = f"""
+WITH {_FULL_ROWS}
+SELECT unnest([{", ".join(repr(c) for c in NUMERIC_FIELDS + _CODES)}]) AS field,
+       unnest([{", ".join(["'numeric'"] * len(NUMERIC_FIELDS) + ["'code'"] * len(_CODES))}]) AS role,
+       unnest([{", ".join([f"lo_{c}" for c in NUMERIC_FIELDS] + ["NULL"] * len(_CODES))}]) AS min,
+       unnest([{", ".join([f"hi_{c}" for c in NUMERIC_FIELDS] + ["NULL"] * len(_CODES))}]) AS max,
+       unnest([{", ".join(["NULL"] * len(NUMERIC_FIELDS) + [f"CAST(n_{c} AS BIGINT)" for c in _CODES])}]) AS levels
+FROM st
+"""
+
+FEATURE_LAYOUT_SQL = f"""
+WITH {_FULL_ROWS},
+slots AS (
+  SELECT unnest([{", ".join(f"{i}" for i in range(len(_CODES) + len(NUMERIC_FIELDS)))}]) AS pos,
+         unnest([{", ".join(repr(c) for c in _CODES + NUMERIC_FIELDS)}]) AS field,
+         unnest([{", ".join([f"range(n_{c} - 1)" for c in _CODES] + ["[NULL]"] * len(NUMERIC_FIELDS))}]) AS codes
+  FROM st
+), each AS (SELECT pos, field, unnest(codes) AS code FROM slots)
+SELECT CAST(row_number() OVER (ORDER BY pos, code) - 1 AS INTEGER) AS slot, field, CAST(code AS BIGINT) AS code,
+       CASE WHEN code IS NULL THEN field ELSE field || '=' || CAST(code AS VARCHAR) END AS name
+FROM each
+"""
