@@ -28,7 +28,6 @@ def test_decode_payload_replaces_invalid_utf8(spark, sf01, raw):
 
 
 def test_parse_message_json_matches_python(spark, sf01, raw):
-    got = {(r.partition, r.offset, i): r for i, r in enumerate([])}
     rows = PM.parse_message_json(spark, sf01).collect()
     want = {}
     for r in raw:
