@@ -83,3 +83,17 @@ def test_mode_imputation_takes_smallest_on_tie(spark):
     rows = [tuple(base + [c] * 8) for c in (2.0, 2.0, 1.0, 1.0, 3.0)]
     numeric, codes = R.fit_imputer(spark.createDataFrame(rows, cols))
     assert codes.surrogateDF.first()["sex"] == 1.0
+
+
+def test_scorers_in_several_passes_equal_one_pass(spark, sf001):
+    from vitalspark.operators import scorers as S
+
+    chosen = PS.scorers(spark, sf001)
+    records = spark.read.parquet(f"{sf001}/heart_records.parquet").dropDuplicates(["record_id"])
+    keep = ["record_id", *R.FEATURE_FIELDS]
+    one = S.score_with(records, chosen, keep)
+    groups = S.passes(chosen, limit=10)
+    assert len(groups) > 1 and sum(len(g) for g in groups) == len(chosen)
+    assert all(len(g) == 1 or sum(len(sc.slots) for sc in g) <= 10 for g in groups)
+    split = S.score_with(records, chosen, keep, slots_per_pass=10)
+    assert one.exceptAll(split).count() == 0 and split.exceptAll(one).count() == 0

@@ -19,6 +19,10 @@ from vitalspark.spec import DOUBLE_FIELDS
 # Upper bound on the slots held on the driver; a scorer table beyond it is not a model set.
 MAX_SLOTS = 100_000
 
+# Slots compiled into one projection. More scorers are applied in several passes, so the
+# generated code of each pass stays small.
+SLOTS_PER_PASS = 2_000
+
 
 @dataclass(frozen=True)
 class Slot:
@@ -105,11 +109,36 @@ def probability(scorer: Scorer) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(scorer)))
 
 
-def score_with(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFrame:
+def passes(scorers: list[Scorer], limit: int | None = None) -> list[list[Scorer]]:
+    """Cut the scorer list into groups of at most `limit` slots (at least one scorer each)."""
+    limit = limit or SLOTS_PER_PASS
+    out: list[list[Scorer]] = []
+    size = 0
+    for sc in scorers:
+        if not out or size + len(sc.slots) > limit:
+            out.append([])
+            size = 0
+        out[-1].append(sc)
+        size += len(sc.slots)
+    return out
+
+
+def score_with(
+    df: DataFrame, scorers: list[Scorer], keep: list[str], slots_per_pass: int | None = None
+) -> DataFrame:
     """model_id, the kept columns, score and prediction for every scorable (row, scorer).
 
-    Each input row yields one entry per scorer; unscorable entries are dropped.
+    Each input row yields one entry per scorer; unscorable entries are dropped. Scorers are
+    applied in passes of bounded size whose results are unioned.
     """
+    groups = passes(scorers, slots_per_pass)
+    out = _score_pass(df, groups[0], keep)
+    for group in groups[1:]:
+        out = out.unionByName(_score_pass(df, group, keep))
+    return out
+
+
+def _score_pass(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFrame:
     entries = [
         F.struct(
             F.lit(sc.model_id).cast("bigint").alias("model_id"),
