@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 from vitalspark.operators import records as R
 from vitalspark.plans import records as PR
 from vitalspark.plans import scoring as PS
@@ -96,4 +96,4 @@ def test_scorers_in_several_passes_equal_one_pass(spark, sf001):
     assert len(groups) > 1 and sum(len(g) for g in groups) == len(chosen)
     assert all(len(g) == 1 or sum(len(sc.slots) for sc in g) <= 10 for g in groups)
     split = S.score_with(records, chosen, keep, slots_per_pass=10)
-    assert one.exceptAll(split).count() == 0 and split.exceptAll(one).count() == 0
+    assert rows_of(one) == rows_of(split)
