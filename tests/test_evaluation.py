@@ -76,3 +76,9 @@ def test_positive_score_and_pairs(spark, sf01):
     from vitalspark.functions.vectors import positive_score
 
     assert [r[0] for r in df.select(positive_score(F.col("probability"))).collect()] == [0.8, None, None]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_calibration_matches_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(E.calibration_by_decile(spark, folder), folder, E.CALIBRATION_BY_DECILE_SQL)

@@ -100,3 +100,23 @@ def test_encode_then_decode_round_trip(spark, sf01):
     assert left.count() == 0
     sample = encoded.filter(F.col("json") != "{}").first()
     assert all(isinstance(v, str) for v in json.loads(sample.json).values())
+
+
+def test_gateway_quality_matches_python(spark, sf01, raw):
+    want = {}
+    seen = set()
+    for r in raw:
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        fields = ref.fields_of(ref.text(r["value"]))
+        why = ref.reasons(fields)
+        g = want.setdefault(ref.text(r["key"]), [0, 0, 0, 0])
+        g[0] += 1
+        g[1] += bool(why)
+        g[2] += why == ["body"]
+        g[3] += fields is None or ref.typed("output", fields["output"]) is None
+    got = {r.gateway: [r.n_messages, r.n_quarantined, r.n_bad_body, r.n_unlabelled]
+           for r in PM.gateway_message_quality(spark, sf01).collect()}
+    assert got == want

@@ -97,3 +97,9 @@ def test_scorers_in_several_passes_equal_one_pass(spark, sf001):
     assert all(len(g) == 1 or sum(len(sc.slots) for sc in g) <= 10 for g in groups)
     split = S.score_with(records, chosen, keep, slots_per_pass=10)
     assert rows_of(one) == rows_of(split)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_site_quality_matches_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(PR.site_quality_report(spark, folder), folder, PR.SITE_QUALITY_REPORT_SQL)

@@ -114,6 +114,20 @@ def compare_models_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("model_name", "n", "accuracy", "f1", "auc", rank.cast("int").alias("auc_rank"))
 
 
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, split and tenth of the class-1 score range ([0, 0.1), ..., [0.9, 1.0]):
+    rows, mean score and observed positive rate, to check that scores read as probabilities.
+
+    Rows need label 0 or 1 and a real score; scores outside [0, 1] join the end bins.
+    """
+    log = _scored_log(spark, tables_dir)
+    rows = log.filter(F.col("label").isin(0, 1) & F.col("score").isNotNull() & ~F.isnan("score"))
+    decile = F.least(F.greatest(F.floor(F.col("score") * 10), F.lit(0)), F.lit(9)).cast("int")
+    return rows.groupBy(*GROUP, decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("positive_rate")
+    )
+
+
 # DuckDB statements over the same tables, stating what the jobs above return.
 _VALID = "label IN (0, 1) AND prediction IN (0.0, 1.0)"
 
@@ -185,3 +199,11 @@ SELECT c.model_name, c.split, n, tp, fp, tn, fn,
        a.auc
 FROM ({CONFUSION_COUNTS_SQL}) c LEFT JOIN ({ROC_AUC_SQL}) a USING (model_name, split)
 """
+
+CALIBRATION_BY_DECILE_SQL = """
+SELECT model_name, split, CAST(least(greatest(floor(probability[2] * 10), 0), 9) AS INTEGER) AS decile,
+       count(*) AS n, avg(probability[2]) AS mean_score, avg(label) AS positive_rate
+FROM prediction_log
+WHERE label IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])
+GROUP BY ALL
+"""

@@ -88,6 +88,28 @@ def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def site_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collecting site (trimmed, lower case; NULL its own group): distinct records, how
+    many cannot be used and why that share is, unlabelled and positive counts.
+
+    One partial aggregation by site, so the largest site does not reach one task whole.
+    """
+    records = R.distinct_records(heart_records(spark, tables_dir).select("record_id", "site", *RECORD_FIELDS))
+    checked = records.select(
+        R.normalized_site(F.col("site")).alias("site_norm"), R.record_reasons().alias("reasons"), "output"
+    )
+    out = checked.groupBy("site_norm").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.size("reasons") > 0).alias("n_invalid"),
+        F.count_if(F.col("output").isNull()).alias("n_unlabelled"),
+        F.count_if(F.col("output") == 1).alias("n_positive"),
+    )
+    return out.select(
+        "site_norm", "n_records", "n_invalid",
+        (F.col("n_invalid") / F.col("n_records")).alias("invalid_share"), "n_unlabelled", "n_positive",
+    )
+
+
 # DuckDB statements over the same tables, stating what the jobs above return.
 _FIELDS = ", ".join(RECORD_FIELDS)
 _ONE_PER_RECORD = "(SELECT DISTINCT ON (record_id) * FROM heart_records)"
@@ -155,3 +177,11 @@ means AS (SELECT {_MEANS} FROM s WHERE is_train),
 modes AS (SELECT {_MODES})
 SELECT record_id, is_train, {_FILLED}, output AS label FROM s, means, modes
 """
+
+SITE_QUALITY_REPORT_SQL = f"""
+SELECT lower(trim(site)) AS site_norm, count(*) AS n_records,
+       count_if(len(list_filter([{_REASONS}], lambda x: x IS NOT NULL)) > 0) AS n_invalid,
+       count_if(len(list_filter([{_REASONS}], lambda x: x IS NOT NULL)) > 0) / count(*) AS invalid_share,
+       count_if(output IS NULL) AS n_unlabelled, count_if(output = 1) AS n_positive
+FROM {_ONE_PER_RECORD} GROUP BY lower(trim(site))
+"""
