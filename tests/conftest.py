@@ -47,6 +47,8 @@ def duck(tables_dir):
 
 
 def _norm(v):
+    if isinstance(v, bytearray):
+        return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

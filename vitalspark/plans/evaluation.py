@@ -207,3 +207,40 @@ FROM prediction_log
 WHERE label IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])
 GROUP BY ALL
 """
+
+SELECT_PREDICTIONS_SQL = "SELECT prediction_id, label, probability, prediction FROM prediction_log"
+
+POSITIVE_SCORE_SQL = "SELECT prediction_id, probability[2] AS score FROM prediction_log"
+
+PREDICTION_PAIRS_SQL = """
+SELECT prediction_id, prediction, CAST(label AS DOUBLE) AS label FROM prediction_log
+WHERE label IS NOT NULL AND prediction IS NOT NULL
+"""
+
+COMPARE_MODELS_REPORT_SQL = f"""
+WITH t AS (SELECT * FROM prediction_log WHERE split = 'test'),
+c AS (
+  SELECT model_name,
+         CAST(count_if({_VALID}) AS BIGINT) AS n,
+         count_if({_VALID} AND label = 1 AND prediction = 1.0) AS tp,
+         count_if({_VALID} AND label = 0 AND prediction = 1.0) AS fp,
+         count_if({_VALID} AND label = 0 AND prediction = 0.0) AS tn,
+         count_if({_VALID} AND label = 1 AND prediction = 0.0) AS fn
+  FROM t GROUP BY model_name
+), s AS (
+  SELECT model_name, probability[2] AS s, label FROM t
+  WHERE label IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])
+), k AS (
+  SELECT model_name, s, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM s GROUP BY model_name, s
+), w AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_name ORDER BY s
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM k
+), a AS (
+  SELECT model_name, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+  FROM w GROUP BY model_name
+), r AS (SELECT c.*, a.auc FROM c LEFT JOIN a USING (model_name))
+SELECT model_name, n, (tp + tn) / nullif(n, 0) AS accuracy, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1, auc,
+       CASE WHEN auc IS NOT NULL THEN CAST(rank() OVER (ORDER BY auc DESC NULLS LAST) AS INTEGER) END AS auc_rank
+FROM r
+"""

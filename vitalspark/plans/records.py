@@ -185,3 +185,5 @@ SELECT lower(trim(site)) AS site_norm, count(*) AS n_records,
        count_if(output IS NULL) AS n_unlabelled, count_if(output = 1) AS n_positive
 FROM {_ONE_PER_RECORD} GROUP BY lower(trim(site))
 """
+
+RENAME_LABEL_SQL = "SELECT * EXCLUDE (output), output AS label FROM heart_records"

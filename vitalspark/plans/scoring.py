@@ -95,3 +95,9 @@ k AS (SELECT model_id, count(*) AS n,
       FROM t GROUP BY model_id)
 SELECT model_id, n, tp, fp, tn, fn, (tp + tn) / n AS accuracy, auc FROM k JOIN a USING (model_id)
 """
+
+PREVIEW_SCORED_SQL = f"""
+SELECT record_id, label, score, prediction FROM ({BATCH_SCORE_LOGREG_SQL})
+WHERE model_id = (SELECT min(model_id) FROM scorer_models WHERE kind = 'logreg_numeric')
+ORDER BY record_id LIMIT 20
+"""
