@@ -91,3 +91,22 @@ def test_archive_is_partitioned_by_day(spark, sf001, tmp_path):
     got = ST.stream_archive_messages(spark, sf001, state_dir=state)
     assert got.filter(F.col("day") != F.to_date("timestamp")).count() == 0
     assert any(name.startswith("day=") for name in os.listdir(f"{state}/archive"))
+
+
+def test_saved_pipeline_scores_stream_like_batch(spark, sf001, tmp_path):
+    from vitalspark.operators import models as MD
+    from vitalspark.plans import training as T
+    from vitalspark.sources.topic import read_stream
+    from vitalspark.streaming import jobs as J
+
+    trained = T.fit_full_models(spark, sf001, ["logreg"], out_dir=str(tmp_path / "m"))["logreg"]
+    model = MD.load(trained.path)
+    out, bad, ck = (str(tmp_path / n) for n in ("out", "bad", "ck"))
+    J.score_with_model(read_stream(spark, ST.recorded_topic(sf001)), model, out, bad, ck).awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    decoded = MS.decode(MS.dedupe_positions(PM.heart_messages(spark, sf001)))
+    ok = decoded.filter(J.model_scorable(model)).withColumnRenamed("output", "label")
+    want = MD.score(model, ok, [*MS.POSITION, "label"])
+    assert rows_of(got) == rows_of(want)
+    quarantined = spark.read.parquet(bad).count()
+    assert quarantined + got.count() == decoded.count() and quarantined > 0

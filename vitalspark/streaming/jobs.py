@@ -6,16 +6,20 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.functions.text import utf8_text
 from vitalspark.operators import messages as MS
 from vitalspark.operators import scorers as S
+from vitalspark.operators.features import feature_stats
+from vitalspark.operators.models import score as score_model
+from vitalspark.operators.records import present
 from vitalspark.operators.rows import rows_where
 from vitalspark.sources.topic import Topic, as_messages
-from vitalspark.spec import FEATURE_FIELDS, LABEL
+from vitalspark.spec import DEFAULT_SPEC, FEATURE_FIELDS, LABEL, TableSpec
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -217,3 +221,64 @@ def replay(
     writer = writer.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": f"{seconds_per_trigger} seconds"} if rate else AVAILABLE_NOW
     return _start(writer, trigger)
+
+
+def model_scorable(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Column:
+    """Rows a fitted feature pipeline can encode: every feature present, codes within the
+    levels the model learned. Anything else would make the vector stages fail."""
+    cond = F.lit(True)
+    for c in spec.features:
+        cond = cond & present(c)
+    if spec.categorical:
+        stats = feature_stats(model, spec)
+        for c, n in zip(stats.categorical, stats.levels):
+            cond = cond & F.col(c).between(0, n - 1)
+    return cond
+
+
+def score_with_model(
+    stream: DataFrame,
+    model: PipelineModel,
+    out_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    spec: TableSpec = DEFAULT_SPEC,
+    trigger: dict | None = None,
+    horizon: str | None = None,
+    argmax: bool = False,
+) -> StreamingQuery:
+    """Apply a saved MLlib pipeline to each new message once.
+
+    Messages the pipeline cannot encode go to the quarantine folder with their reasons
+    instead of stopping the stream; the rest get label, score and prediction.
+    """
+    decoded = _decoded(stream, horizon).withColumn("_ok", model_scorable(model, spec))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = rows_where(batch, F.col("_ok")).withColumnRenamed(LABEL, "label")
+            scored = score_model(model, good, [*MS.POSITION, "label"], argmax)
+            scored.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+            bad = rows_where(batch.select(*MS.POSITION, "value_text", "reasons", "_ok"), ~F.col("_ok"))
+            bad.drop("_ok").write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+        finally:
+            batch.unpersist()
+
+    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, trigger)
+
+
+def append_files(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+) -> StreamingQuery:
+    """Append a stream to a folder of files, exactly once through the sink's commit log."""
+    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return _start(writer, trigger)
