@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.operators.prefix import sums_before, unit_bucket
+from vitalspark.operators.rows import rows_where
 
 
 def valid_pair(label: Column, prediction: Column) -> Column:
@@ -139,3 +140,53 @@ def roc_auc_binned(
     )
     out = auc_from_counts(binned, by, "_bin", F.floor(F.col("_bin") / 64).cast("int"))
     return out.withColumnRenamed("auc", "auc_binned")
+
+
+def outcomes(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
+             prediction: str = "prediction") -> DataFrame:
+    """Positive and negative label counts per group, score and predicted class.
+
+    The predicted class is a function of the score, so this table is hardly larger than
+    the distinct scores, and both the confusion counts and the exact AUC derive from it:
+    the input is read and aggregated once for every figure.
+    """
+    y = F.col(label)
+    # Plain sums rather than count_if: count_if is rewritten with generated alias names,
+    # which stop the two readers of this table from sharing one exchange.
+    return df.groupBy(*by, F.col(score).alias("_score"), F.col(prediction).alias("_pred")).agg(
+        F.sum(F.when(y == 1, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("pos"),
+        F.sum(F.when(y == 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("neg"),
+    )
+
+
+def evaluate(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
+             prediction: str = "prediction", keep_empty: bool = True) -> DataFrame:
+    """Confusion counts, rates and exact AUC per group in one pass over the input.
+
+    Counts use rows with label 0/1 and prediction 0.0/1.0; AUC uses rows with label 0/1 and
+    a real score. With `keep_empty`, every group with any row is reported.
+    """
+    table = outcomes(df, by, score, label, prediction)
+    p, pos, neg = F.col("_pred"), F.col("pos"), F.col("neg")
+    valid = p.isin(0.0, 1.0)
+
+    def total(cond: Column, col: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, col)), F.lit(0)).cast("bigint")
+
+    counts = table.groupBy(*by).agg(
+        total(valid, pos + neg).alias("n"),
+        total(valid & (p == 1.0), pos).alias("tp"),
+        total(valid & (p == 1.0), neg).alias("fp"),
+        total(valid & (p == 0.0), neg).alias("tn"),
+        total(valid & (p == 0.0), pos).alias("fn"),
+    )
+    if not keep_empty:
+        counts = counts.filter(F.col("n") > 0)
+    s = F.col("_score")
+    # Filtering through a generator keeps this filter above the shared aggregate, so both
+    # branches read one exchange instead of scanning and aggregating the input twice.
+    scored = rows_where(table, s.isNotNull() & ~F.isnan(s) & ((pos + neg) > 0)).groupBy(*by, "_score").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
+    auc = auc_from_counts(scored, by, "_score", unit_bucket(s)).select(*by, "auc")
+    return with_rates(counts).join(auc, by, "left")

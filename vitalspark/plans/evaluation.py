@@ -93,10 +93,8 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure in one row per model and split: counts, rates and AUC."""
-    log = _scored_log(spark, tables_dir)
-    counts = M.with_rates(M.confusion_counts(log, GROUP, keep_empty=True))
-    auc = M.roc_auc(log, GROUP).select(*GROUP, "auc")
-    return counts.join(auc, GROUP, "left").select(
+    report = M.evaluate(_scored_log(spark, tables_dir), GROUP)
+    return report.select(
         *GROUP, "n", "tp", "fp", "tn", "fn",
         "accuracy", "sensitivity", "specificity", "precision", "f1", "auc",
     )
@@ -105,10 +103,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model families on their test predictions, ranked by AUC (1 = best)."""
     log = _scored_log(spark, tables_dir).filter(F.col("split") == "test")
-    by = ["model_name"]
-    counts = M.with_rates(M.confusion_counts(log, by, keep_empty=True))
-    auc = M.roc_auc(log, by).select(*by, "auc")
-    report = counts.join(auc, by, "left")
+    report = M.evaluate(log, ["model_name"])
     # One row per model: the ranking window runs over the small aggregated table.
     rank = F.when(F.col("auc").isNotNull(), F.rank().over(Window.orderBy(F.col("auc").desc_nulls_last())))
     return report.select("model_name", "n", "accuracy", "f1", "auc", rank.cast("int").alias("auc_rank"))

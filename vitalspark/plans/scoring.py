@@ -22,8 +22,8 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_records(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
 
 
-def _scored(spark: SparkSession, tables_dir: str, chosen: list[S.Scorer]) -> DataFrame:
-    records = _records(spark, tables_dir).withColumnRenamed("output", "label")
+def _scored(spark: SparkSession, tables_dir: str, chosen: list[S.Scorer], records: DataFrame | None = None) -> DataFrame:
+    records = (records if records is not None else _records(spark, tables_dir)).withColumnRenamed("output", "label")
     return S.score_with(records, chosen, ["record_id", "label", *FEATURE_FIELDS]).select(
         "model_id", "record_id", "label", "score", "prediction"
     )
@@ -47,14 +47,12 @@ def preview_scored(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
 
 def score_and_evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scorer: confusion counts, accuracy and exact AUC on labelled held-out records."""
-    scored = _scored(spark, tables_dir, scorers(spark, tables_dir))
-    held_out = R.with_keyed_split(scored).filter(~F.col("is_train") & F.col("label").isin(0, 1))
-    by = ["model_id"]
-    counts = M.confusion_counts(held_out, by)
-    auc = M.roc_auc(held_out, by).select(*by, "auc")
-    return counts.join(auc, by, "left").select(
-        "model_id", "n", "tp", "fp", "tn", "fn", M.accuracy().alias("accuracy"), "auc"
-    )
+    # Select the labelled held-out records first, so only they are scored.
+    records = R.with_keyed_split(_records(spark, tables_dir))
+    held_out = records.filter(~F.col("is_train") & F.col("output").isin(0, 1))
+    scored = _scored(spark, tables_dir, scorers(spark, tables_dir), held_out)
+    report = M.evaluate(scored, ["model_id"], keep_empty=False)
+    return report.select("model_id", "n", "tp", "fp", "tn", "fn", "accuracy", "auc")
 
 
 # DuckDB statements over the same tables, stating what the jobs above return.

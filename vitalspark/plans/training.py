@@ -42,9 +42,7 @@ def report(trained: Trained) -> DataFrame:
     both = trained.train.withColumn("split", F.lit("train")).unionByName(
         trained.test.withColumn("split", F.lit("test"))
     )
-    counts = M.with_rates(M.confusion_counts(both, ["split"], keep_empty=True))
-    auc = M.roc_auc(both, ["split"]).select("split", "auc")
-    return counts.join(auc, "split", "left").withColumn("model_name", F.lit(trained.name))
+    return M.evaluate(both, ["split"]).withColumn("model_name", F.lit(trained.name))
 
 
 def _save_with_report(trained: Trained) -> Trained:
@@ -117,11 +115,7 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in trained.values():
         part = t.test.withColumn("model_name", F.lit(t.name))
         tests = part if tests is None else tests.unionByName(part)
-    counts = M.confusion_counts(tests, ["model_name"], keep_empty=True)
-    auc = M.roc_auc(tests, ["model_name"]).select("model_name", "auc")
-    return counts.join(auc, "model_name", "left").select(
-        "model_name", F.col("n").alias("n_test"), M.accuracy().alias("accuracy"), "auc"
-    )
+    return M.evaluate(tests, ["model_name"]).select("model_name", F.col("n").alias("n_test"), "accuracy", "auc")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
