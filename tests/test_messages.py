@@ -120,3 +120,16 @@ def test_gateway_quality_matches_python(spark, sf01, raw):
     got = {r.gateway: [r.n_messages, r.n_quarantined, r.n_bad_body, r.n_unlabelled]
            for r in PM.gateway_message_quality(spark, sf01).collect()}
     assert got == want
+
+
+def test_publish_messages_sends_every_row_as_strings(spark, sf01):
+    got = PM.publish_messages(spark, sf01).collect()
+    records = {r.record_id: r for r in spark.read.parquet(f"{sf01}/heart_records.parquet").collect()}
+    assert len(got) == spark.read.parquet(f"{sf01}/heart_records.parquet").count()
+    for r in got[:500]:
+        body = json.loads(r.value)
+        assert body.pop("rid") == str(r.record_id)
+        src = records[r.record_id]
+        want = {f: str(src[f]) if not (isinstance(src[f], float) and math.isnan(src[f])) else "NaN"
+                for f in ref.FIELDS if src[f] is not None}
+        assert body == want
