@@ -52,8 +52,10 @@ def load_record_files(lines: DataFrame, out_dir: str) -> DataFrame:
 
     Writes `out_dir/records` (replacing only the partitions of the files loaded now),
     `out_dir/rejected_files` and `out_dir/quarantine` (file, line, text and reasons), and
-    returns the loaded rows.
+    returns the loaded rows. `lines` has file_name, line_no and line (cleaned or not).
     """
+    if "text" not in lines.columns:
+        lines = L.clean(lines)
     # One small row per file, used by the rejection list and the accepted-lines join.
     head = L.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
     head.filter(F.col("status") != "ok").select(L.FILE, "header", "status").write.mode("overwrite").parquet(
