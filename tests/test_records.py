@@ -103,3 +103,10 @@ def test_scorers_in_several_passes_equal_one_pass(spark, sf001):
 def test_site_quality_matches_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     assert_same(PR.site_quality_report(spark, folder), folder, PR.SITE_QUALITY_REPORT_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (PS.batch_score_logreg, PS.score_and_evaluate_holdout)],
+                         ids=["batch_score_logreg", "score_and_evaluate_holdout"])
+def test_scorers_on_odd_tables(spark, data_root, job, sql):
+    odd = f"{data_root}/odd"
+    assert_same(job(spark, odd), odd, sql)

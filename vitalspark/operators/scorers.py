@@ -85,7 +85,9 @@ def scorable(scorer: Scorer) -> Column:
             cond = cond & ~F.isnan(v)
     for s in scorer.slots:
         if s.code is not None:
-            cond = cond & F.col(s.source).between(0, s.levels - 1)
+            # Without a level count the range cannot be checked, so the row is not scorable.
+            in_range = F.col(s.source).between(0, s.levels - 1) if s.levels is not None else F.lit(False)
+            cond = cond & in_range
     return cond
 
 
@@ -93,6 +95,9 @@ def slot_value(s: Slot) -> Column:
     v = F.col(s.source)
     if s.code is not None:
         return F.when(v == s.code, F.lit(1.0)).otherwise(F.lit(0.0))
+    if s.lo is None or s.hi is None:
+        # An unknown training range gives an unknown slot value, and so an unknown score.
+        return F.lit(None).cast("double")
     if s.hi == s.lo:
         return F.lit(0.5)
     return (v.cast("double") - F.lit(s.lo)) / F.lit(s.hi - s.lo)

@@ -67,13 +67,15 @@ x AS (
          CASE WHEN s.code IS NOT NULL THEN CASE WHEN v = s.code THEN 1.0 ELSE 0.0 END
               WHEN s.hi = s.lo THEN 0.5 ELSE (v - s.lo) / (s.hi - s.lo) END AS x,
          v IS NOT NULL AND NOT isnan(v) AND (s.code IS NULL OR (v >= 0 AND v <= s.levels - 1)) AS ok
-  FROM long JOIN scorer_slots s ON s.source = long.source
+  FROM long JOIN (SELECT DISTINCT * FROM scorer_slots) s ON s.source = long.source
 ), m AS (
-  SELECT x.model_id, record_id, any_value(label) AS label, bool_and(ok) AS ok,
-         1 / (1 + exp(-(any_value(sm.intercept) + sum(weight * x)))) AS score, any_value(sm.threshold) AS threshold
+  SELECT x.model_id, record_id, any_value(label) AS label, bool_and(coalesce(ok, false)) AS ok,
+         CASE WHEN count(x) = count(*)
+              THEN 1 / (1 + exp(-(any_value(sm.intercept) + sum(weight * x)))) END AS score,
+         any_value(sm.threshold) AS threshold
   FROM x JOIN scorer_models sm ON sm.model_id = x.model_id GROUP BY x.model_id, record_id
 )
-SELECT model_id, record_id, label, score, CASE WHEN score > threshold THEN 1.0 ELSE 0.0 END AS prediction
+SELECT model_id, record_id, label, score, CAST(CASE WHEN score > threshold THEN 1 ELSE 0 END AS DOUBLE) AS prediction
 FROM m WHERE ok
 """
 
@@ -81,7 +83,8 @@ SCORE_AND_EVALUATE_HOLDOUT_SQL = f"""
 WITH b AS ({BATCH_SCORE_LOGREG_SQL}),
 t AS (SELECT * FROM b WHERE label IN (0, 1)
       AND CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 >= 75),
-c AS (SELECT model_id, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM t GROUP BY model_id, score),
+c AS (SELECT model_id, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM t
+      WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY model_id, score),
 w AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id ORDER BY score
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c),
 a AS (SELECT model_id, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
@@ -91,7 +94,7 @@ k AS (SELECT model_id, count(*) AS n,
              count_if(label = 1 AND prediction = 1.0) AS tp, count_if(label = 0 AND prediction = 1.0) AS fp,
              count_if(label = 0 AND prediction = 0.0) AS tn, count_if(label = 1 AND prediction = 0.0) AS fn
       FROM t GROUP BY model_id)
-SELECT model_id, n, tp, fp, tn, fn, (tp + tn) / n AS accuracy, auc FROM k JOIN a USING (model_id)
+SELECT model_id, n, tp, fp, tn, fn, (tp + tn) / n AS accuracy, auc FROM k LEFT JOIN a USING (model_id)
 """
 
 PREVIEW_SCORED_SQL = f"""
