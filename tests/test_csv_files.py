@@ -40,6 +40,7 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
 
 
 def test_read_records_csv_binds_by_position(spark, tmp_path):
+    # A made-up upload for the test: one good line and one broken on purpose.
     header = "age,sex,cp,trtbps,chol,fbs,restecg,thalachh,exng,oldpeak,slp,caa,thall,output"
     (tmp_path / "a.csv").write_text(header + "\n57,1,2,130,250,0,1,150,0,1.5,1,0,2,1\nabc,1\n")
     rows = C.read_records_csv(spark, str(tmp_path)).orderBy(F.col("age").desc_nulls_last()).collect()
@@ -48,6 +49,7 @@ def test_read_records_csv_binds_by_position(spark, tmp_path):
 
 
 def test_read_records_csv_rejects_reordered_header(spark, tmp_path):
+    # A made-up upload for the test whose header swaps two names.
     header = "sex,age,cp,trtbps,chol,fbs,restecg,thalachh,exng,oldpeak,slp,caa,thall,output"
     (tmp_path / "b.csv").write_text(header + "\n1,57,2,130,250,0,1,150,0,1.5,1,0,2,1\n")
     with pytest.raises(Exception):

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference_decoding as ref
+from tests import plain_decoding as ref
 from vitalspark.plans import files as PF
 
 

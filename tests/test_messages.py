@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_decoding as ref
+from tests import plain_decoding as ref
 from vitalspark.operators import messages as MS
 from vitalspark.plans import messages as PM
 

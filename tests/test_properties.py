@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference_decoding as ref
+from tests import plain_decoding as ref
 from vitalspark.functions.text import csv_fields
 from vitalspark.operators import messages as MS
 from vitalspark.operators import metrics as M

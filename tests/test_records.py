@@ -65,6 +65,7 @@ def test_rename_label_keeps_rows_and_order(spark, sf01):
 
 def test_validate_edge_rows(spark):
     cols = "record_id bigint, " + ", ".join(f"{c} {'double' if c == 'oldpeak' else 'bigint'}" for c in R.RECORD_FIELDS)
+    # Made-up records for the test, one valid and two broken on purpose.
     good = [58, 1, 2, 114, 169, 0, 1, 103, 0, 0.1, 1, 2, 2, 0]
     rows = [
         (1, *good),

@@ -22,7 +22,7 @@ def _batch_scored(spark, tables):
 
 @pytest.fixture
 def cut_topic(spark, sf001, tmp_path):
-    """The recorded messages cut into eight files, written in two rounds."""
+    """The recorded messages cut into eight files, written a few at a time."""
     src = spark.read.parquet(f"{sf001}/heart_messages.parquet").withColumn("_part", F.pmod(F.col("offset"), 8))
     folder = str(tmp_path / "topic")
 
