@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark.operators import features as FT
 from vitalspark.operators import records as R
 from vitalspark.plans.records import heart_records, split_records
-from vitalspark.session import run_folder
+from vitalspark.session import materialize, run_folder
 from vitalspark.spec import DEFAULT_SPEC, NUMERIC_FIELDS, NUMERIC_SPEC, RECORD_FIELDS
 
 
@@ -37,13 +37,13 @@ def assemble_numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def minmax_scale_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numerics rescaled by the min and max of usable training rows, not clipped."""
-    rows = numeric_rows(spark, tables_dir)
+    rows = materialize(numeric_rows(spark, tables_dir), f"{run_folder(spark, 'minmax_scale_numeric')}/prepared")
     model = FT.fit_features(rows.filter("is_train"), NUMERIC_SPEC)
     return model.transform(rows).select("record_id", "is_train", FT.as_array(FT.FEATURES).alias("scaled"))
 
 
 def _full(spark: SparkSession, tables_dir: str):
-    rows = full_rows(spark, tables_dir)
+    rows = materialize(full_rows(spark, tables_dir), f"{run_folder(spark, 'full_features')}/prepared")
     model = FT.fit_features(rows.filter("is_train"), DEFAULT_SPEC)
     stats = FT.feature_stats(model)
     return model, stats, FT.within_levels(rows, stats)

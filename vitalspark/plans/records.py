@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import records as R
-from vitalspark.session import run_folder
+from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 from vitalspark.spec import RECORD_FIELDS
 
@@ -57,7 +57,7 @@ def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing features from training records: means for numerics, modes for codes."""
-    records = split_records(spark, tables_dir, RECORD_FIELDS)
+    records = materialize(split_records(spark, tables_dir, RECORD_FIELDS), f"{run_folder(spark, 'impute_missing')}/prepared")
     models = R.fit_imputer(records.filter("is_train"))
     return R.impute(records, models, ["record_id", "is_train"])
 
@@ -69,10 +69,11 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """site_norm (trimmed, lower case) and its 0-based alphabetical code per record."""
-    records = R.distinct_records(heart_records(spark, tables_dir).select("record_id", "site"))
-    normalized = records.select("record_id", R.normalized_site(F.col("site")).alias("site_norm"))
-    model = R.fit_site_indexer(normalized)
-    return R.index_sites(normalized, model).select("record_id", "site_norm", "site_index")
+    raw = heart_records(spark, tables_dir).select("record_id", R.normalized_site(F.col("site")).alias("site_norm"))
+    # The distinct site names do not depend on repeats, so the codes are fitted on the raw
+    # rows and only the output is reduced to one row per record.
+    model = R.fit_site_indexer(raw.select("site_norm"))
+    return R.index_sites(R.distinct_records(raw), model).select("record_id", "site_norm", "site_index")
 
 
 def find_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from vitalspark.operators import features as FT
 from vitalspark.operators import metrics as M
 from vitalspark.operators import models as MD
 from vitalspark.plans.features import full_rows, numeric_rows
-from vitalspark.session import run_folder
+from vitalspark.session import materialize, run_folder
 from vitalspark.spec import DEFAULT_SPEC, NUMERIC_SPEC
 
 KEEP = ["record_id", "label"]
@@ -35,6 +35,7 @@ class Trained:
     test: DataFrame
     train: DataFrame
     path: str
+    rows: DataFrame
 
 
 def report(trained: Trained) -> DataFrame:
@@ -56,13 +57,14 @@ def _labelled(df: DataFrame) -> DataFrame:
 
 
 def fit_numeric_logreg(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Trained:
-    rows = _labelled(numeric_rows(spark, tables_dir))
+    base = out_dir or run_folder(spark, "train_numeric_logreg")
+    rows = materialize(_labelled(numeric_rows(spark, tables_dir)), f"{base}/prepared")
     train, test = rows.filter("is_train"), rows.filter(~F.col("is_train"))
     features = FT.fit_features(train, NUMERIC_SPEC)
     model = MD.fit_on_features(features, train, ["logreg"])["logreg"]
-    base = out_dir or run_folder(spark, "train_numeric_logreg")
     return _save_with_report(
-        Trained("logreg_numeric", model, MD.score(model, test, KEEP), MD.score(model, train, KEEP), f"{base}/logreg_numeric")
+        Trained("logreg_numeric", model, MD.score(model, test, KEEP), MD.score(model, train, KEEP),
+                f"{base}/logreg_numeric", rows)
     )
 
 
@@ -70,20 +72,21 @@ def fit_full_models(
     spark: SparkSession, tables_dir: str, kinds: list[str], out_dir: str | None = None, job: str = "train_full"
 ) -> dict[str, Trained]:
     """Fit the feature stages once and every requested classifier on the same train rows."""
-    rows = _labelled(full_rows(spark, tables_dir))
+    base = out_dir or run_folder(spark, job)
+    rows = materialize(_labelled(full_rows(spark, tables_dir)), f"{base}/prepared")
     train = rows.filter("is_train")
     features = FT.fit_features(train, DEFAULT_SPEC)
     stats = FT.feature_stats(features)
     kept = FT.within_levels(rows, stats)
     test = kept.filter(~F.col("is_train"))
     fitted = MD.fit_on_features(features, train, kinds)
-    base = out_dir or run_folder(spark, job)
     out = {}
     for kind, model in fitted.items():
         argmax = kind == "mlp"
         name = FULL_NAMES[kind]
         out[kind] = _save_with_report(
-            Trained(name, model, MD.score(model, test, KEEP, argmax), MD.score(model, train, KEEP, argmax), f"{base}/{name}")
+            Trained(name, model, MD.score(model, test, KEEP, argmax), MD.score(model, train, KEEP, argmax),
+                    f"{base}/{name}", rows)
         )
     return out
 
@@ -122,8 +125,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score held-out rows with a fitted full logistic model and with its saved-and-loaded copy."""
     trained = fit_full_models(spark, tables_dir, ["logreg"], job="model_roundtrip")["logreg"]
     loaded = MD.load(trained.path)
-    rows = _labelled(full_rows(spark, tables_dir))
-    test = FT.within_levels(rows, FT.feature_stats(loaded)).filter(~F.col("is_train"))
+    test = FT.within_levels(trained.rows, FT.feature_stats(loaded)).filter(~F.col("is_train"))
     inputs = ["record_id", *DEFAULT_SPEC.features]
     fitted = MD.score(trained.model, test, inputs).withColumnsRenamed(
         {"score": "score_fitted", "prediction": "prediction_fitted"}

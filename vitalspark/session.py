@@ -53,3 +53,14 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what}: more than {max_rows} rows; too large to hold on the driver")
     return rows
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` once as Parquet at `path` (a folder this run owns) and read it back.
+
+    Jobs that pass over the same prepared rows several times (feature fits, model fits,
+    scoring both split sides) then read a compact table instead of repeating the shuffles
+    that prepared it, and a lost executor recomputes from the table, not from the source.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
