@@ -78,3 +78,21 @@ def test_overwrite_replaces_model(spark, sf01, full, tmp_path):
     trained["logreg"].model.write().overwrite().save(path)
     trained["random_forest"].model.write().overwrite().save(path)
     assert type(PipelineModel.load(path).stages[-1]).__name__ == "RandomForestClassificationModel"
+
+
+def test_metrics_agree_with_mllib_evaluators(spark, full):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    test = full[0]["logreg"].test.cache()
+    ours = M.evaluate(test.withColumn("all", F.lit(1)), ["all"]).first()
+    as_ml = test.select(
+        F.col("label").cast("double").alias("label"), "prediction",
+        array_to_vector(F.array(1 - F.col("score"), F.col("score"))).alias("rawPrediction"),
+    )
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(as_ml)
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(as_ml)
+    f1 = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0).evaluate(as_ml)
+    assert abs(ours.auc - auc) < 1e-9
+    assert abs(ours.accuracy - accuracy) < 1e-12
+    assert abs(ours.f1 - f1) < 1e-12

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.text import strip_space
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_DOUBLE_TEXT = r"^(?i)([+-]?nan|[+-]?infinity)$"
 
 
 def to_long(text: Column) -> Column:
