@@ -110,3 +110,23 @@ def test_saved_pipeline_scores_stream_like_batch(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(want)
     quarantined = spark.read.parquet(bad).count()
     assert quarantined + got.count() == decoded.count() and quarantined > 0
+
+
+def test_bounded_dedupe_state_keeps_late_messages_within_horizon(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+
+    # Arrival order: a message arrives with the latest timestamp seen so far in its topic
+    # partition, so late messages arrive among their neighbours; cut into four time ranges.
+    src = spark.read.parquet(f"{sf001}/heart_messages.parquet")
+    upto = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    src = src.withColumn("_arrival", F.max("timestamp").over(upto))
+    rank = F.percent_rank().over(Window.orderBy("_arrival"))
+    src = src.withColumn("_part", F.least(F.floor(rank * 4), F.lit(3))).drop("_arrival")
+    folder = str(tmp_path / "ordered")
+    topic = Topic("cardio-intake", path=folder, max_files_per_trigger=1)
+    state = str(tmp_path / "bounded")
+    for part in range(4):
+        src.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+        got = ST.stream_archive_messages(spark, sf001, topic=topic, state_dir=state, horizon="7 days")
+    whole = ST.stream_archive_messages(spark, sf001)
+    assert rows_of(got) == rows_of(whole)

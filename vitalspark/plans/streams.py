@@ -2,7 +2,8 @@
 consumed (`availableNow`), then read back from their sinks as batch results.
 
 Each run uses a fresh folder under the shared checkpoint folder; pass `state_dir` to resume
-an earlier run instead.
+an earlier run instead. `horizon` bounds the deduplication state (see
+`vitalspark.streaming.jobs.deduplicated`).
 """
 
 from __future__ import annotations
@@ -40,12 +41,16 @@ def read_message_topic(
 
 
 def stream_archive_messages(
-    spark: SparkSession, tables_dir: str, topic: Topic | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    topic: Topic | None = None,
+    state_dir: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """The day-partitioned archive holding each topic position once."""
     base = state_dir or run_folder(spark, "stream_archive_messages")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.archive(stream, f"{base}/archive", f"{base}/checkpoint"))
+    _run(J.archive(stream, f"{base}/archive", f"{base}/checkpoint", horizon=horizon))
     return spark.read.parquet(f"{base}/archive").select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "day"
     )
@@ -61,12 +66,13 @@ def stream_score_messages(
     scorer: S.Scorer | None = None,
     topic: Topic | None = None,
     state_dir: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Label, score and prediction of every scorable message, each position once."""
     base = state_dir or run_folder(spark, "stream_score_messages")
     chosen = _scorer(spark, tables_dir, scorer)
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.score(stream, chosen, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint"))
+    _run(J.score(stream, chosen, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint", horizon=horizon))
     return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
 
 
@@ -76,32 +82,41 @@ def stream_running_confusion(
     scorer: S.Scorer | None = None,
     topic: Topic | None = None,
     state_dir: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Running confusion counts and accuracy of the default scorer on the stream."""
     base = state_dir or run_folder(spark, "stream_running_confusion")
     chosen = _scorer(spark, tables_dir, scorer)
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.running_confusion(stream, chosen, f"{base}/result", f"{base}/checkpoint"))
+    _run(J.running_confusion(stream, chosen, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
     out = spark.read.parquet(f"{base}/result")
     accuracy = F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("n_labelled").cast("double"))
     return out.select("n_scored", "n_labelled", "tp", "fp", "tn", "fn", accuracy.alias("accuracy"))
 
 
 def stream_class_balance(
-    spark: SparkSession, tables_dir: str, topic: Topic | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    topic: Topic | None = None,
+    state_dir: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Running count of messages per decoded label."""
     base = state_dir or run_folder(spark, "stream_class_balance")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.class_balance(stream, f"{base}/result", f"{base}/checkpoint"))
+    _run(J.class_balance(stream, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
     return spark.read.parquet(f"{base}/result").select("label", "n")
 
 
 def stream_quarantine_counts(
-    spark: SparkSession, tables_dir: str, topic: Topic | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    topic: Topic | None = None,
+    state_dir: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Running count of quarantined messages per reason."""
     base = state_dir or run_folder(spark, "stream_quarantine_counts")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.quarantine_counts(stream, f"{base}/result", f"{base}/checkpoint"))
+    _run(J.quarantine_counts(stream, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
     return spark.read.parquet(f"{base}/result").select("reason", "n")

@@ -34,11 +34,15 @@ def deduplicated(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     Without `horizon` every position seen is kept in the checkpointed state, which is exact
     for any delay between a message and its copy. With a horizon such as "3 days", state is
     bounded by an event-time watermark on `timestamp`, and messages older than the watermark
-    are dropped, so choose it longer than any delivery delay.
+    are dropped, so choose it longer than any delivery delay. The watermark is global over
+    all topic partitions, so the horizon must also cover how far partitions lag each other.
     """
     if horizon is None:
         return MS.dedupe_positions(stream)
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MS.POSITION)
+    # Watermarks need a zoned timestamp; only delays between messages matter here.
+    timed = stream.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
+    deduped = timed.withWatermark("_event_time", horizon).dropDuplicatesWithinWatermark(MS.POSITION)
+    return deduped.drop("_event_time")
 
 
 def topic_text(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
