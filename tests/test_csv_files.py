@@ -60,3 +60,11 @@ def test_lines_from_files_feed_header_check(spark, upload_dir, sf001):
     from_files = L.check_headers(L.clean(C.read_lines(spark, upload_dir)))
     from_table = L.check_headers(L.clean(spark.read.parquet(f"{sf001}/record_lines.parquet")))
     assert rows_of(from_files) == rows_of(from_table)
+
+
+def test_read_records_csv_drops_extra_fields(spark, tmp_path):
+    # A made-up upload for the test with one field too many.
+    header = "age,sex,cp,trtbps,chol,fbs,restecg,thalachh,exng,oldpeak,slp,caa,thall,output"
+    (tmp_path / "c.csv").write_text(header + "\n57,1,2,130,250,0,1,150,0,1.5,1,0,2,1,99\n")
+    row = C.read_records_csv(spark, str(tmp_path)).first()
+    assert row.age == 57 and row.output == 1

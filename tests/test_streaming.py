@@ -130,3 +130,8 @@ def test_bounded_dedupe_state_keeps_late_messages_within_horizon(spark, sf001, t
         got = ST.stream_archive_messages(spark, sf001, topic=topic, state_dir=state, horizon="7 days")
     whole = ST.stream_archive_messages(spark, sf001)
     assert rows_of(got) == rows_of(whole)
+
+
+def test_unlabelled_messages_are_scored_with_null_label(spark, sf01):
+    got = ST.stream_score_messages(spark, sf01)
+    assert got.filter(F.col("label").isNull()).count() > 0

@@ -96,3 +96,22 @@ def test_metrics_agree_with_mllib_evaluators(spark, full):
     assert abs(ours.auc - auc) < 1e-9
     assert abs(ours.accuracy - accuracy) < 1e-12
     assert abs(ours.f1 - f1) < 1e-12
+
+
+def test_mlp_fits_narrower_vector_when_top_code_is_missing(spark):
+    from vitalspark.operators import features as FT
+    from vitalspark.operators import models as MD
+    from vitalspark.spec import TableSpec
+
+    # Made-up rows for the test: code 2 of `c` never occurs in training.
+    rows = [(i % 2, float(i % 7), float(i % 2)) for i in range(200)]
+    train = spark.createDataFrame(rows, "c bigint, x double, label double")
+    spec = TableSpec(numeric=["x"], categorical=["c"])
+    features = FT.fit_features(train, spec)
+    stats = FT.feature_stats(features, spec)
+    assert stats.width == 2
+    model = MD.fit_on_features(features, train, ["mlp"])["mlp"]
+    assert model.stages[-1].getLayers()[0] == 2
+    test = spark.createDataFrame([(0, 3.0), (1, 5.0), (2, 1.0)], "c bigint, x double")
+    scored = MD.score(model, FT.within_levels(test, stats), ["c"], argmax=True).collect()
+    assert sorted(r.c for r in scored) == [0, 1]
