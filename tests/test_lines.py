@@ -1,4 +1,5 @@
 import json
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -118,3 +119,17 @@ def test_replay_sends_each_line_once_after_restart(spark, sf01, tmp_path):
     sent = spark.read.parquet(f"{state}/topic")
     staged = spark.read.parquet(f"{state}/staged")
     assert sent.count() == staged.count()
+
+
+def test_replay_at_a_limited_rate(spark, sf001, tmp_path):
+    import time
+
+    state = str(tmp_path / "paced")
+    start = time.time()
+    sent = PF.replay_records_to_topic(spark, sf001, state_dir=state, rate=250, seconds_per_trigger=1.0)
+    elapsed = time.time() - start
+    n = sent.count()
+    files = [f for f in os.listdir(f"{state}/staged") if f.endswith(".parquet")]
+    assert len(files) == -(-n // 250)
+    assert spark.read.parquet(f"{state}/topic").count() == n
+    assert elapsed >= len(files) - 1

@@ -120,13 +120,19 @@ def replay_records_to_topic(
     topic: Topic | None = None,
     rate: float | None = None,
     state_dir: str | None = None,
+    seconds_per_trigger: float = 1.0,
 ) -> DataFrame:
-    """Publish each data line of the uploaded files once to the topic, at most `rate` per
+    """Publish each data line of the uploaded files once to the topic, about `rate` per
     second when a rate is given, and return the messages sent."""
     base = state_dir or run_folder(spark, "replay_records_to_topic")
     topic = topic or Topic(TOPIC, path=f"{base}/topic")
     staged = f"{base}/staged"
-    J.stage_messages(replay_messages(cleaned_lines(spark, tables_dir)), staged, rate)
-    query = J.replay(spark, staged, topic, f"{base}/checkpoint", rate)
-    query.awaitTermination()
+    J.stage_messages(replay_messages(cleaned_lines(spark, tables_dir)), staged, rate, seconds_per_trigger)
+    query = J.replay(spark, staged, topic, f"{base}/checkpoint", rate, seconds_per_trigger)
+    if rate:
+        # A paced query runs until stopped: send what is staged, one file per trigger, then stop.
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query.awaitTermination()
     return spark.read.parquet(staged).select(L.FILE, L.LINE_NO, "value")
