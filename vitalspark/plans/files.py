@@ -136,3 +136,26 @@ def replay_records_to_topic(
     else:
         query.awaitTermination()
     return spark.read.parquet(staged).select(L.FILE, L.LINE_NO, "value")
+
+
+# DuckDB statement over the same table, stating what the header check returns.
+_DECLARED = "[" + ", ".join(f"'{f}'" for f in RECORD_FIELDS) + "]"
+
+CHECK_CSV_HEADERS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+  FROM record_lines
+), h AS (
+  SELECT file_name, CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS header
+  FROM l WHERE line_no = 1
+), n AS (SELECT file_name, count_if(line_no > 1) AS n_data_lines FROM l GROUP BY file_name)
+SELECT file_name, header,
+       CASE WHEN header IS NULL THEN 'mismatch'
+            WHEN list_transform(string_split(header, ','), lambda x: lower(x)) = {_DECLARED} THEN 'ok'
+            WHEN list_sort(list_transform(string_split(header, ','), lambda x: lower(x))) = list_sort({_DECLARED})
+            THEN 'reordered'
+            ELSE 'mismatch' END AS status,
+       n_data_lines
+FROM n LEFT JOIN h USING (file_name)
+"""
