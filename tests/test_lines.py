@@ -133,3 +133,34 @@ def test_replay_at_a_limited_rate(spark, sf001, tmp_path):
     assert len(files) == -(-n // 250)
     assert spark.read.parquet(f"{state}/topic").count() == n
     assert elapsed >= len(files) - 1
+
+
+def test_score_record_files_matches_python_scoring(spark, sf01, tmp_path):
+    models = pq.read_table(f"{sf01}/scorer_models.parquet").to_pylist()
+    chosen = min((m for m in models if m["kind"] == "logreg_numeric"), key=lambda m: m["model_id"])
+    slots = sorted((s for s in pq.read_table(f"{sf01}/scorer_slots.parquet").to_pylist()
+                    if s["model_id"] == chosen["model_id"]), key=lambda s: s["slot"])
+    loaded = {(r.file_name, r.line_no): r for r in PF.ingest_record_files(spark, sf01, out_dir=str(tmp_path / "a")).collect()}
+    got = {(r.file_name, r.line_no): r for r in PF.score_record_files(spark, sf01, out_dir=str(tmp_path / "b")).collect()}
+    import math
+
+    want = {}
+    for key, r in loaded.items():
+        values = [r[s["source"]] for s in slots]
+        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in values):
+            continue
+        if any(s["code"] is not None and not 0 <= r[s["source"]] <= s["levels"] - 1 for s in slots):
+            continue
+        margin = chosen["intercept"]
+        for s, v in zip(slots, values):
+            if s["code"] is not None:
+                x = 1.0 if v == s["code"] else 0.0
+            else:
+                x = 0.5 if s["hi"] == s["lo"] else (v - s["lo"]) / (s["hi"] - s["lo"])
+            margin += s["weight"] * x
+        want[key] = 1 / (1 + math.exp(-margin))
+    assert got.keys() == want.keys()
+    for key, score in want.items():
+        assert abs(got[key].score - score) < 1e-12
+        assert got[key].prediction == (1.0 if score > chosen["threshold"] else 0.0)
+        assert got[key].label == loaded[key].output
