@@ -85,7 +85,7 @@ def test_metrics_agree_with_mllib_evaluators(spark, full):
     from pyspark.ml.functions import array_to_vector
 
     test = full[0]["logreg"].test.cache()
-    ours = M.evaluate(test.withColumn("all", F.lit(1)), ["all"]).first()
+    ours = M.evaluate(test, []).first()
     as_ml = test.select(
         F.col("label").cast("double").alias("label"), "prediction",
         array_to_vector(F.array(1 - F.col("score"), F.col("score"))).alias("rawPrediction"),

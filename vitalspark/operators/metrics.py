@@ -164,8 +164,12 @@ def evaluate(df: DataFrame, by: list[str], score: str = "score", label: str = "l
     """Confusion counts, rates and exact AUC per group in one pass over the input.
 
     Counts use rows with label 0/1 and prediction 0.0/1.0; AUC uses rows with label 0/1 and
-    a real score. With `keep_empty`, every group with any row is reported.
+    a real score. With `keep_empty`, every group with any row is reported. With no grouping
+    columns the result is one overall row.
     """
+    if not by:
+        overall = evaluate(df.withColumn("_all", F.lit(0)), ["_all"], score, label, prediction, keep_empty)
+        return overall.drop("_all")
     table = outcomes(df, by, score, label, prediction)
     p, pos, neg = F.col("_pred"), F.col("pos"), F.col("neg")
     valid = p.isin(0.0, 1.0)
