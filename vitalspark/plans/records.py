@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import records as R
+from vitalspark.operators.rows import rows_where
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 from vitalspark.spec import RECORD_FIELDS
@@ -42,11 +43,10 @@ def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per record: is_valid and every reason it cannot be used; invalid ones are quarantined."""
     records = R.distinct_records(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
-    checked = R.validate(records)
+    checked = records.select("*", R.record_reasons().alias("reasons"))
     target = quarantine_dir or f"{run_folder(spark, 'validate_records')}/quarantine"
-    invalid = records.join(checked.filter(~F.col("is_valid")), "record_id")
-    invalid.write.mode("overwrite").parquet(target)
-    return checked
+    rows_where(checked, F.size("reasons") > 0).write.mode("overwrite").parquet(target)
+    return checked.select("record_id", (F.size("reasons") == 0).alias("is_valid"), "reasons")
 
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
