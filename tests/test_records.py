@@ -111,3 +111,13 @@ def test_site_quality_matches_sql(spark, data_root, tables):
 def test_scorers_on_odd_tables(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
+    from vitalspark import cli
+
+    names = cli.jobs()
+    assert {"evaluation_report", "train_mlp", "stream_score_messages", "ingest_record_files"} <= set(names)
+    out = str(tmp_path / "balance")
+    cli.main(["class_balance", sf001, "--out", out])
+    assert spark.read.parquet(out).count() >= 2
