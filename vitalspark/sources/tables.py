@@ -18,17 +18,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return spread_rows(df) if spread else df
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
+def spread_rows(df: DataFrame, fan_out: int = 64) -> DataFrame:
     """Give per-row work at least one task per core.
 
     A large table scans as many splits and is returned unchanged. A table stored as a few
     large row groups scans as fewer splits than there are cores; it is then dealt round-robin
-    over the cores, so parsing is not left to a single task.
+    over the cores (at most `fan_out` tasks per split, so a small table is not cut into
+    thousands of pieces on a large cluster), and parsing is not left to a single task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, max(1, splits) * fan_out))
 
 
 def stream_glob(tables_dir: str, name: str) -> str:
