@@ -84,3 +84,14 @@ def test_positive_score_and_pairs(spark, sf01):
 def test_calibration_matches_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     assert_same(E.calibration_by_decile(spark, folder), folder, E.CALIBRATION_BY_DECILE_SQL)
+
+
+def test_max_before_matches_brute_force(spark):
+    from vitalspark.operators.prefix import max_before
+
+    rows = [("a", i, float((i * 37) % 11)) for i in range(300)] + [("b", 5, 1.0), ("b", 9, None), ("b", 12, 0.5)]
+    df = spark.createDataFrame(rows, "g string, o bigint, v double")
+    got = {(r.g, r.o): r.v_max_before for r in max_before(df, ["g"], "o", F.floor(F.col("o") / 16), "v").collect()}
+    for g, o, _ in rows:
+        prior = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
+        assert got[(g, o)] == (max(prior) if prior else None)

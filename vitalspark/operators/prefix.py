@@ -45,3 +45,20 @@ def unit_bucket(score: Column, buckets: int = 4096) -> Column:
     """Equal-width buckets over [0, 1]; values outside fall into the end buckets."""
     clipped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
     return F.floor(clipped * buckets).cast("int")
+
+
+def max_before(df: DataFrame, by: list[str], order: str, bucket: Column, value: str) -> DataFrame:
+    """Add `<value>_max_before`: the largest `value` over rows of the same group with a
+    smaller `order` (NULL for the first row), by the same bucket scheme as `sums_before`.
+
+    `order` must be distinct within a group and `bucket` non-decreasing in `order`.
+    """
+    df = df.withColumn("_bucket", bucket)
+    tops = df.groupBy(*by, "_bucket").agg(F.max(value).alias("_top"))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(*by, "_bucket", F.max("_top").over(earlier).alias("_offset_max"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.select("*", F.max(value).over(inside).alias("_inside_max"))
+    out = df.join(offsets, [*by, "_bucket"])
+    best = F.greatest(F.col("_offset_max"), F.col("_inside_max"))
+    return out.withColumn(f"{value}_max_before", best).drop("_bucket", "_offset_max", "_inside_max")
