@@ -111,6 +111,16 @@ def site_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def site_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised collecting site and validation reason: distinct records with that
+    reason, to see which field each site gets wrong. A record counts once per reason."""
+    records = R.distinct_records(heart_records(spark, tables_dir).select("record_id", "site", *RECORD_FIELDS))
+    reasons = records.select(
+        R.normalized_site(F.col("site")).alias("site_norm"), F.explode(R.record_reasons()).alias("reason")
+    )
+    return reasons.groupBy("site_norm", "reason").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 # DuckDB statements over the same tables, stating what the jobs above return.
 _FIELDS = ", ".join(RECORD_FIELDS)
 _ONE_PER_RECORD = "(SELECT DISTINCT ON (record_id) * FROM heart_records)"
@@ -188,3 +198,11 @@ FROM {_ONE_PER_RECORD} GROUP BY lower(trim(site))
 """
 
 RENAME_LABEL_SQL = "SELECT * EXCLUDE (output), output AS label FROM heart_records"
+
+SITE_REASON_COUNTS_SQL = f"""
+SELECT site_norm, reason, count(*) AS n_records FROM (
+  SELECT lower(trim(site)) AS site_norm,
+         unnest(list_distinct(list_filter([{_REASONS}], lambda x: x IS NOT NULL))) AS reason
+  FROM {_ONE_PER_RECORD})
+GROUP BY site_norm, reason
+"""
