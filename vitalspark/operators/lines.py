@@ -75,7 +75,7 @@ def accepted(lines: DataFrame, head: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(ok), FILE, "left_semi")
 
 
-def typed_by_position(fields: Column, trim: bool = True) -> list[Column]:
+def typed_by_position(fields: Column) -> list[Column]:
     """The 14 record columns from a field array by position; absent or bad fields are NULL."""
     out = []
     for i, f in enumerate(RECORD_FIELDS):
