@@ -41,8 +41,12 @@ def sums_before(
     return out.drop("_bucket", *[f"_offset_{v}" for v in values], *[f"_inside_{v}" for v in values])
 
 
-def unit_bucket(score: Column, buckets: int = 4096) -> Column:
-    """Equal-width buckets over [0, 1]; values outside fall into the end buckets."""
+def unit_bucket(score: Column, buckets: int = 65536) -> Column:
+    """Equal-width buckets over [0, 1]; values outside fall into the end buckets.
+
+    Only buckets that hold a score produce an offset row, so fine buckets cost nothing when
+    scores are few, and spread scores that crowd into a narrow band over many tasks.
+    """
     clipped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
     return F.floor(clipped * buckets).cast("int")
 
