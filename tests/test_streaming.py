@@ -135,3 +135,12 @@ def test_bounded_dedupe_state_keeps_late_messages_within_horizon(spark, sf001, t
 def test_unlabelled_messages_are_scored_with_null_label(spark, sf01):
     got = ST.stream_score_messages(spark, sf01)
     assert got.filter(F.col("label").isNull()).count() > 0
+
+
+def test_topic_view_resumes_from_checkpoint(spark, sf001, cut_topic, tmp_path):
+    got = _resumed(ST.read_message_topic, spark, sf001, cut_topic, tmp_path)
+    src = spark.read.parquet(f"{sf001}/heart_messages.parquet")
+    assert got.count() == src.count()
+    want = src.select("topic", "partition", "offset").groupBy("topic", "partition", "offset").count()
+    have = got.select("topic", "partition", "offset").groupBy("topic", "partition", "offset").count()
+    assert rows_of(have) == rows_of(want)
