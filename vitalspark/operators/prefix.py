@@ -1,8 +1,8 @@
-"""Running sums over an ordered column, spread over many tasks.
+"""Running sums and maxima over an ordered column, spread over many tasks.
 
 A window ordered over a whole group puts the group in one task. Here the order column is cut
-into coarse buckets: a running sum inside each (group, bucket) window, plus the total of all
-earlier buckets of the group, taken from a small per-bucket table. The small table has at most
+into buckets: a running aggregate inside each (group, bucket) window, plus the aggregate of
+all earlier buckets of the group, taken from a small per-bucket table. The small table has at most
 one row per group and bucket, and the join that adds it keeps the bucket partitioning of the
 large side, so adaptive execution broadcasts it when it is small.
 """
