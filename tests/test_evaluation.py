@@ -95,3 +95,18 @@ def test_max_before_matches_brute_force(spark):
     for g, o, _ in rows:
         prior = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
         assert got[(g, o)] == (max(prior) if prior else None)
+
+
+def test_binned_auc_close_to_mllib_binned(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    log = spark.read.parquet(f"{sf01}/prediction_log.parquet").filter(
+        F.col("label").isin(0, 1) & F.col("probability")[1].isNotNull() & ~F.isnan(F.col("probability")[1])
+    )
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=1000)
+    for r in E.roc_auc_binned(spark, sf01).collect():
+        group = log.filter((F.col("model_name") == r.model_name) & (F.col("split") == r.split)).select(
+            F.col("label").cast("double").alias("label"), array_to_vector("probability").alias("rawPrediction")
+        )
+        assert abs(evaluator.evaluate(group) - r.auc_binned) <= 0.005
