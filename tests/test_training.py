@@ -115,3 +115,24 @@ def test_mlp_fits_narrower_vector_when_top_code_is_missing(spark):
     test = spark.createDataFrame([(0, 3.0), (1, 5.0), (2, 1.0)], "c bigint, x double")
     scored = MD.score(model, FT.within_levels(test, stats), ["c"], argmax=True).collect()
     assert sorted(r.c for r in scored) == [0, 1]
+
+
+def test_exported_scorer_reproduces_pipeline(spark, sf01, full):
+    from vitalspark.operators import scorers as S
+
+    trained = full[0]["logreg"]
+    models, slots = S.export_logistic(spark, trained.model, 1, "logreg_full")
+    assert slots.count() == PF.feature_layout(spark, sf01).count()
+    scorer = S.load_scorers(models, slots)
+    test = trained.rows.filter(~F.col("is_train"))
+    from vitalspark.operators.features import feature_stats, within_levels
+
+    test = within_levels(test, feature_stats(trained.model))
+    from vitalspark.spec import FEATURE_FIELDS
+
+    via_tables = {r.record_id: r for r in S.score_with(test, scorer, ["record_id", *FEATURE_FIELDS]).collect()}
+    via_model = {r.record_id: r for r in trained.test.collect()}
+    assert via_tables.keys() == via_model.keys()
+    for k, r in via_model.items():
+        assert abs(via_tables[k].score - r.score) < 1e-9
+        assert via_tables[k].prediction == r.prediction

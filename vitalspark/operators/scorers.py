@@ -156,3 +156,41 @@ def _score_pass(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFr
     out = df.select(*keep, F.inline(F.array(*entries))).filter(F.col("_ok"))
     prediction = F.when(F.col("score") > F.col("_threshold"), F.lit(1.0)).otherwise(F.lit(0.0))
     return out.select("model_id", *keep, "score", prediction.alias("prediction"))
+
+
+def export_logistic(
+    spark, model, model_id: int, kind: str, spec=None, threshold: float = 0.5
+) -> tuple[DataFrame, DataFrame]:
+    """The scorer_models and scorer_slots rows of a trained logistic pipeline.
+
+    Slots follow the pipeline's own layout: one per code below each field's level count,
+    then the min-max scaled numerics with their training range, each with its coefficient.
+    Scoring with these rows reproduces the pipeline's class-1 probability.
+    """
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from vitalspark.operators.features import feature_stats, layout_rows
+    from vitalspark.spec import DEFAULT_SPEC
+
+    spec = spec or DEFAULT_SPEC
+    lr = [s for s in model.stages if isinstance(s, LogisticRegressionModel)][-1]
+    stats = feature_stats(model, spec)
+    weights = [float(w) for w in lr.coefficients.toArray()]
+    levels = dict(zip(stats.categorical, stats.levels))
+    ranges = {f: (lo, hi) for f, lo, hi in zip(stats.numeric, stats.lo, stats.hi)}
+    slot_rows = []
+    for slot, field, code, _ in layout_rows(stats):
+        if code is None:
+            lo, hi = ranges[field]
+            slot_rows.append((model_id, slot, field, None, None, lo, hi, weights[slot]))
+        else:
+            slot_rows.append((model_id, slot, field, code, levels[field], None, None, weights[slot]))
+    models = spark.createDataFrame(
+        [(model_id, kind, float(lr.intercept), threshold)],
+        "model_id bigint, kind string, intercept double, threshold double",
+    )
+    slots = spark.createDataFrame(
+        slot_rows,
+        "model_id bigint, slot int, source string, code bigint, levels bigint, lo double, hi double, weight double",
+    )
+    return models, slots
