@@ -62,7 +62,10 @@ def load_scorers(models: DataFrame, slots: DataFrame) -> list[Scorer]:
             Slot(r.slot, r.source, r.code, r.levels, r.lo, r.hi, r.weight)
         )
     return [
-        Scorer(m.model_id, m.kind, m.intercept, m.threshold, tuple(sorted(by_model.get(m.model_id, []), key=lambda s: s.slot)))
+        Scorer(
+            m.model_id, m.kind, m.intercept, m.threshold,
+            tuple(sorted(by_model.get(m.model_id, []), key=lambda s: s.slot)),
+        )
         for m in sorted(model_rows, key=lambda m: m.model_id)
     ]
 

@@ -15,7 +15,7 @@ from vitalspark.operators import features as FT
 from vitalspark.operators import records as R
 from vitalspark.plans.records import heart_records, split_records
 from vitalspark.session import materialize, run_folder
-from vitalspark.spec import DEFAULT_SPEC, NUMERIC_FIELDS, NUMERIC_SPEC, RECORD_FIELDS
+from vitalspark.spec import CODE_DOMAINS, DEFAULT_SPEC, NUMERIC_FIELDS, NUMERIC_SPEC, RECORD_FIELDS
 
 
 def numeric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements over the same tables, stating what the jobs above return.
 _CODES = list(DEFAULT_SPEC.categorical)
 _BUCKET = "CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100"
-_DOMAINS = {"sex": (0, 1), "cp": (0, 3), "fbs": (0, 1), "restecg": (0, 2), "slp": (0, 2), "exng": (0, 1), "caa": (0, 4), "thall": (0, 3)}
+_DOMAINS = CODE_DOMAINS
 _PRESENT_NUMERIC = " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FIELDS) + " AND NOT isnan(oldpeak)"
 _PRESENT_ALL = " AND ".join(f"{c} IS NOT NULL" for c in RECORD_FIELDS if c != "output") + " AND NOT isnan(oldpeak)"
 _IN_DOMAIN = " AND ".join(f"{c} BETWEEN {lo} AND {hi}" for c, (lo, hi) in _DOMAINS.items())

@@ -9,7 +9,7 @@ from vitalspark.operators import records as R
 from vitalspark.operators.rows import rows_where
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
-from vitalspark.spec import RECORD_FIELDS
+from vitalspark.spec import CODE_DOMAINS, RECORD_FIELDS
 
 
 def heart_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def site_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FIELDS = ", ".join(RECORD_FIELDS)
 _ONE_PER_RECORD = "(SELECT DISTINCT ON (record_id) * FROM heart_records)"
 _BUCKET = "CAST(CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 AS INTEGER)"
-_CODE_DOMAINS_SQL = {"sex": (0, 1), "cp": (0, 3), "fbs": (0, 1), "restecg": (0, 2), "slp": (0, 2), "exng": (0, 1), "caa": (0, 4), "thall": (0, 3)}
+_CODE_DOMAINS_SQL = CODE_DOMAINS
 
 KEYED_SPLIT_SQL = f"""
 SELECT record_id, {_BUCKET} AS bucket, {_BUCKET} < 75 AS is_train
