@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
-from vitalspark.llm.groups import runs
+from vitalspark.llm.groups import likely_in, runs
 from vitalspark.llm.words import Words, mix, pieces, shingle_sets
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
@@ -139,10 +139,11 @@ def link_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     classes = materialize(signed.where("id is not null and n_shingles > 0").groupBy("same").agg(F.min("id").alias("id"), F.any_value("buckets").alias("buckets")), f"{folder}/classes")
     spread = classes.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(spread.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), f"{folder}/buckets")
-    clusters = connected_components(spread.join(shared, "bucket").select("id", "first"))
+    clusters = connected_components(likely_in(spread, "bucket", shared).join(shared, "bucket").select("id", "first"))
     # the smallest document of a cluster is not linked to a smaller one
     members = clusters.select(F.col("component").alias("cluster"), F.col("node").alias("id")).union(clusters.select("component", "component")).distinct()
-    held = materialize(texts.join(members, "id").dropDuplicates(["id"]).select("cluster", "id", "text"), f"{folder}/texts")
+    members = materialize(members, f"{folder}/members")
+    held = materialize(likely_in(texts, "id", members).join(members, "id").dropDuplicates(["id"]).select("cluster", "id", "text"), f"{folder}/texts")
     sizes = held.groupBy("cluster").agg(F.count("*").alias("n"))
     hubs = held.select("cluster", "id").join(sizes, "cluster").where(F.pmod(F.xxhash64("id"), F.col("n")) < HUBS).select("id")
     hubs = materialize(hubs, f"{folder}/hubs")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
-from vitalspark.llm.groups import runs
+from vitalspark.llm.groups import likely_in, runs
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
@@ -119,7 +119,7 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     spread = signed.select("id", F.inline(bucket))
     shared = materialize(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/buckets")
     parts = F.ceil(F.col("n") / block).cast("int")
-    blocks = (spread.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    blocks = (likely_in(spread, "bucket", shared).join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .select("id", "in_table", "part", (F.col("other") != F.col("part")).alias("crossing"),
                       F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
