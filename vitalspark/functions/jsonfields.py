@@ -9,37 +9,21 @@ from pyspark.sql import types as T
 from vitalspark.spec import DOUBLE_FIELDS, RECORD_FIELDS
 
 
-# Name of the column that receives bodies the JSON parser rejects.
-_UNPARSED = "__unparsed_body"
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for NULL, other JSON values and bad text.
-
-    `json_object_keys` rejects malformed text and non-object values; the closing-brace test
-    rejects a valid object followed by trailing characters.
-    """
-    return (
-        text.isNotNull()
-        & F.json_object_keys(text).isNotNull()
-        & text.rlike(r"\}[ \t\n\r]*$")
-    )
-
-
 def text_fields(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Parse a JSON object, once, into a struct of the named fields as strings plus
     `_is_object`.
 
     Names match exactly (case-sensitive). A JSON string gives its text unchanged, a number
-    its literal text, null or an absent key gives NULL. If the text is not one JSON object
-    (the parser sets its corrupt-record column, or the text does not end the object), every
-    field is NULL and `_is_object` is false.
+    its text as Spark renders it, null or an absent key gives NULL. If the text is not exactly one
+    JSON object, every field is NULL and `_is_object` is false.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType(), True) for f in fields] + [T.StructField(_UNPARSED, T.StringType(), True)]
-    )
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
-    ok = parsed.isNotNull() & parsed[_UNPARSED].isNull() & text.rlike(r"\}[ \t\n\r]*$")
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+    # as the elements of an array, a second value or text after the object is an error or an element more
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(wrapped, schema, options)
+    parsed = F.get(found, F.lit(0))
+    ok = F.coalesce((F.size(found) == 1) & parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$"), F.lit(False))
     return F.when(
         ok, F.struct(*[parsed[f].alias(f) for f in fields], F.lit(True).alias("_is_object"))
     ).otherwise(

@@ -31,8 +31,8 @@ def drop_leading_bom(line: Column) -> Column:
 
 # One CSV field followed by its comma: a double-quoted field (quotes doubled inside) or any
 # run of non-comma characters. Matching against the line plus one extra comma yields every
-# field, empty ones included.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# field, empty ones included. Possessive runs match a field of any length without recursion.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 
 
 def csv_fields(line: Column) -> Column:
@@ -45,7 +45,7 @@ def csv_fields(line: Column) -> Column:
     quoted = F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^"(?:[^"]|"")*"$'),
+            f.rlike(r'^"(?:[^"]++|"")*+"$'),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
