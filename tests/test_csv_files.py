@@ -20,8 +20,23 @@ def upload_dir(sf001, tmp_path_factory):
     return str(folder)
 
 
+def base_name():
+    return F.element_at(F.split("file_name", "/"), -1)
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder, text in (("x", "a,b\n1,2\n3,4\n"), ("y", "b,a\n5,6\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "one.csv").write_text(text)
+    lines = C.read_lines(spark, f"{tmp_path}/*")
+    assert sorted((r.file_name.split("/")[-2], r.line_no, r.line) for r in lines.collect()) == [
+        ("x", 1, "a,b"), ("x", 2, "1,2"), ("x", 3, "3,4"), ("y", 1, "b,a"), ("y", 2, "5,6")]
+    fields = C.read_csv_strings(spark, f"{tmp_path}/*").where("field_name = 'a'")
+    assert sorted(r.field_value for r in fields.collect()) == ["1", "3", "6"]
+
+
 def test_read_lines_round_trip(spark, sf001, upload_dir):
-    got = C.read_lines(spark, upload_dir)
+    got = C.read_lines(spark, upload_dir).withColumn("file_name", base_name())
     want = spark.read.parquet(f"{sf001}/record_lines.parquet")
     assert rows_of(got) == rows_of(want)
 
@@ -57,7 +72,7 @@ def test_read_records_csv_rejects_reordered_header(spark, tmp_path):
 
 
 def test_lines_from_files_feed_header_check(spark, upload_dir, sf001):
-    from_files = L.check_headers(L.clean(C.read_lines(spark, upload_dir)))
+    from_files = L.check_headers(L.clean(C.read_lines(spark, upload_dir).withColumn("file_name", base_name())))
     from_table = L.check_headers(L.clean(spark.read.parquet(f"{sf001}/record_lines.parquet")))
     assert rows_of(from_files) == rows_of(from_table)
 

@@ -110,3 +110,18 @@ def test_binned_auc_close_to_mllib_binned(spark, sf01):
             F.col("label").cast("double").alias("label"), array_to_vector("probability").alias("rawPrediction")
         )
         assert abs(evaluator.evaluate(group) - r.auc_binned) <= 0.005
+
+
+def test_crowded_scores_spread_over_buckets_and_stay_exact(spark):
+    from vitalspark.operators import metrics as M
+    from vitalspark.operators.prefix import score_bucket
+
+    for score in ("id * id / 1e9", "1 - id * id / 1e9", "id * 37.0 - 9000"):
+        rows = spark.range(900).selectExpr("'m' AS model", "CAST(hash(id) % 3 = 0 AS int) AS label", f"CAST({score} AS double) AS score")
+        by_score = sorted((r.score, r.label) for r in rows.collect())
+        positives = [i for i, (_, label) in enumerate(by_score) if label]
+        below = sum(i - k for k, i in enumerate(positives))
+        auc = M.roc_auc(rows, ["model"]).first().auc
+        assert abs(auc - below / (len(positives) * (900 - len(positives)))) < 1e-12
+        buckets = [r[0] for r in rows.orderBy("score").select(score_bucket(rows.score)).collect()]
+        assert buckets == sorted(buckets) and len(set(buckets)) > 300

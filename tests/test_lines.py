@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_decoding as ref
 from vitalspark.plans import files as PF
@@ -97,6 +98,32 @@ def test_ingest_replaces_earlier_load_of_same_files(spark, sf01, tmp_path):
     assert first == again
 
 
+HEADER = ",".join(ref.FIELDS)
+GOOD = "57,1,2,130,250,0,1,150,0,1.5,1,0,2,1"
+
+
+def _load(spark, out, **files):
+    """Load invented uploads; an underscore before a name lets it start with a digit."""
+    rows = [(f.lstrip("_"), i, line) for f, lines in files.items() for i, line in enumerate(lines, 1)]
+    return PF.load_record_files(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), out)
+
+
+def test_reload_replaces_files_without_good_lines_or_header(spark, tmp_path):
+    out = str(tmp_path / "loads")
+    first = _load(spark, out, _007=[HEADER, GOOD], b=[HEADER, GOOD, GOOD], c=[HEADER, GOOD])
+    assert sorted((r.file_name, r.line_no) for r in first.collect()) == [("007", 2), ("b", 2), ("b", 3), ("c", 2)]
+    assert _load(spark, out, b=[HEADER, "broken"], c=["other,header", GOOD]).count() == 0
+    assert [r.file_name for r in PF.current_records(spark, out).collect()] == ["007"]
+    assert [(r.file_name, r.text, r.reasons) for r in PF.quarantined_lines(spark, out).collect()] == [("b", "broken", ["fields:1"])]
+    assert [r.file_name for r in PF.rejected_files(spark, out).collect()] == ["c"]
+
+
+def test_load_without_any_good_line(spark, tmp_path):
+    out = str(tmp_path / "loads")
+    assert _load(spark, out, a=["other,header", GOOD]).count() == 0
+    assert PF.current_records(spark, out).columns == ["file_name", "line_no", *ref.FIELDS]
+
+
 def test_replay_messages(spark, sf01, files, tmp_path):
     got = {(r.file_name, r.line_no): json.loads(r.value) for r in
            PF.replay_records_to_topic(spark, sf01, state_dir=str(tmp_path / "replay")).collect()}
@@ -130,7 +157,9 @@ def test_replay_at_a_limited_rate(spark, sf001, tmp_path):
     elapsed = time.time() - start
     n = sent.count()
     files = [f for f in os.listdir(f"{state}/staged") if f.endswith(".parquet")]
-    assert len(files) == -(-n // 250)
+    assert len(files) >= -(-n // 250)
+    name = F.col("_metadata.file_name")
+    assert spark.read.parquet(f"{state}/staged").groupBy(name).count().agg(F.max("count")).first()[0] <= 250
     assert spark.read.parquet(f"{state}/topic").count() == n
     assert elapsed >= len(files) - 1
 

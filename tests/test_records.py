@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, rows_of
 from vitalspark.operators import records as R
@@ -86,18 +87,22 @@ def test_mode_imputation_takes_smallest_on_tie(spark):
     assert codes.surrogateDF.first()["sex"] == 1.0
 
 
-def test_scorers_in_several_passes_equal_one_pass(spark, sf001):
+def test_thousands_of_slots_are_scored_in_one_pass(spark, sf001):
+    from dataclasses import replace
+
     from vitalspark.operators import scorers as S
 
-    chosen = PS.scorers(spark, sf001)
+    saved = PS.scorers(spark, sf001)
+    many = [replace(s, model_id=1000 * i + n) for i in range(100) for n, s in enumerate(saved)]
+    assert sum(len(s.slots) for s in many) > 2000
     records = spark.read.parquet(f"{sf001}/heart_records.parquet").dropDuplicates(["record_id"])
-    keep = ["record_id", *R.FEATURE_FIELDS]
-    one = S.score_with(records, chosen, keep)
-    groups = S.passes(chosen, limit=10)
-    assert len(groups) > 1 and sum(len(g) for g in groups) == len(chosen)
-    assert all(len(g) == 1 or sum(len(sc.slots) for sc in g) <= 10 for g in groups)
-    split = S.score_with(records, chosen, keep, slots_per_pass=10)
-    assert rows_of(one) == rows_of(split)
+    got = S.score_with(records, many, ["record_id"])
+    # The copies of a scorer agree with each other and with the scorer alone.
+    totals = {r.model_id: (r.n, r.total) for r in got.groupBy("model_id").agg(
+        F.count("*").alias("n"), F.round(F.sum("score"), 6).alias("total")).collect()}
+    for n, scorer in enumerate(saved):
+        alone = S.score_with(records, [scorer], ["record_id"]).agg(F.count("*"), F.round(F.sum("score"), 6)).first()
+        assert {totals.get(1000 * i + n, (0, None)) for i in range(100)} == {tuple(alone)}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

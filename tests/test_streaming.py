@@ -144,3 +144,21 @@ def test_topic_view_resumes_from_checkpoint(spark, sf001, cut_topic, tmp_path):
     want = src.select("topic", "partition", "offset").groupBy("topic", "partition", "offset").count()
     have = got.select("topic", "partition", "offset").groupBy("topic", "partition", "offset").count()
     assert rows_of(have) == rows_of(want)
+
+
+def test_every_unscorable_message_has_a_reason_and_its_bytes(spark, sf01):
+    from vitalspark.streaming import jobs as J
+
+    decoded = MS.with_reasons(MS.decode(MS.dedupe_positions(PM.heart_messages(spark, sf01))))
+    for scorer in PS.scorers(spark, sf01):
+        bad = J.unscorable_rows(decoded, scorer)
+        assert "value" in bad.columns and bad.where("size(reasons) = 0").count() == 0
+
+
+def test_saved_numeric_model_scores_stream(spark, sf01):
+    got = ST.stream_score_saved_model(spark, sf01)
+    fields = ["age", "trtbps", "chol", "thalachh", "oldpeak"]
+    decoded = MS.decode(MS.dedupe_positions(PM.heart_messages(spark, sf01)))
+    scorable = decoded.where(" AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in fields))
+    assert rows_of(got.select(*MS.POSITION)) == rows_of(scorable.select(*MS.POSITION))
+    assert got.where("label IN (0, 1)").agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] >= 0.6

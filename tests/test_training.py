@@ -136,3 +136,12 @@ def test_exported_scorer_reproduces_pipeline(spark, sf01, full):
     for k, r in via_model.items():
         assert abs(via_tables[k].score - r.score) < 1e-9
         assert via_tables[k].prediction == r.prediction
+
+
+def test_saved_models_are_evaluated_on_the_same_records(spark, data_root):
+    from vitalspark.plans import training as T
+
+    rows = {r.model: r for r in T.evaluate_saved_models(spark, f"{data_root}/sf0.01").collect()}
+    assert {"logreg_numeric", "logreg_full", "random_forest", "mlp"} < rows.keys()
+    assert len({(r.n, r.tp + r.fn) for r in rows.values()}) == 1
+    assert all(r.n == r.tp + r.fp + r.tn + r.fn for r in rows.values())

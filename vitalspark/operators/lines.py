@@ -2,7 +2,8 @@
 
 Line 1 of a file is its header. Each data line is split with double-quote quoting and its
 fields bound to columns by position. Header checks and the joins that bring a file's header
-to its lines run on one small row per file, broadcast when a count proves it small.
+to its lines run on one small row per file; adaptive execution broadcasts those rows when their
+measured size is small.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.casting import to_field_type
 from vitalspark.functions.text import csv_fields, drop_leading_bom, drop_trailing_cr, strip_space
-from vitalspark.session import broadcast_if_small
 from vitalspark.spec import DOUBLE_FIELDS, RECORD_FIELDS
 
 FILE = "file_name"
@@ -66,13 +66,13 @@ def data_lines(cleaned: DataFrame) -> DataFrame:
 
 def with_header(lines: DataFrame, head: DataFrame) -> DataFrame:
     """Join each line to its file's header row (one small row per file)."""
-    return lines.join(broadcast_if_small(head), FILE)
+    return lines.join(head, FILE)
 
 
 def accepted(lines: DataFrame, head: DataFrame) -> DataFrame:
     """Lines of files whose header is 'ok'."""
     ok = head.filter(F.col("status") == "ok").select(FILE)
-    return lines.join(broadcast_if_small(ok), FILE, "left_semi")
+    return lines.join(ok, FILE, "left_semi")
 
 
 def typed_by_position(fields: Column) -> list[Column]:

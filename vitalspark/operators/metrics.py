@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.operators.prefix import sums_before, unit_bucket
+from vitalspark.operators.prefix import sums_before, score_bucket
 from vitalspark.operators.rows import rows_where
 
 
@@ -93,8 +93,10 @@ def score_counts(df: DataFrame, by: list[str], score: str = "score", label: str
     """Positive and negative counts per group and distinct score, for rows that enter AUC."""
     y, s = F.col(label), F.col(score)
     rows = df.filter(y.isin(0, 1) & s.isNotNull() & ~F.isnan(s))
+    # Plain sums, so that both readers of these counts share one exchange (see `outcomes`).
     return rows.groupBy(*by, s.alias("_score")).agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
+        F.sum(F.when(y == 1, F.lit(1)).otherwise(F.lit(0))).alias("pos"),
+        F.sum(F.when(y == 0, F.lit(1)).otherwise(F.lit(0))).alias("neg"),
     )
 
 
@@ -118,7 +120,7 @@ def auc_from_counts(counts: DataFrame, by: list[str], order: str, bucket: Column
 def roc_auc(df: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC AUC per group of the class-1 score; rows with label 0/1 and a real score."""
     counts = score_counts(df, by, score, label)
-    return auc_from_counts(counts, by, "_score", unit_bucket(F.col("_score")))
+    return auc_from_counts(counts, by, "_score", score_bucket(F.col("_score")))
 
 
 def roc_auc_binned(
@@ -130,7 +132,7 @@ def roc_auc_binned(
     do, and scores in one run count as tied. n_pos and n_neg stay exact.
     """
     counts = score_counts(df, by, score, label).withColumn("_one", F.lit(1))
-    ranked = sums_before(counts, by, "_score", unit_bucket(F.col("_score")), ["_one"])
+    ranked = sums_before(counts, by, "_score", score_bucket(F.col("_score")), ["_one"])
     distinct = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct"))
     binned = (
         ranked.join(distinct, by)
@@ -192,5 +194,5 @@ def evaluate(df: DataFrame, by: list[str], score: str = "score", label: str = "l
     scored = rows_where(table, s.isNotNull() & ~F.isnan(s) & ((pos + neg) > 0)).groupBy(*by, "_score").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    auc = auc_from_counts(scored, by, "_score", unit_bucket(s)).select(*by, "auc")
+    auc = auc_from_counts(scored, by, "_score", score_bucket(s)).select(*by, "auc")
     return with_rates(counts).join(auc, by, "left")

@@ -41,14 +41,19 @@ def sums_before(
     return out.drop("_bucket", *[f"_offset_{v}" for v in values], *[f"_inside_{v}" for v in values])
 
 
-def unit_bucket(score: Column, buckets: int = 65536) -> Column:
-    """Equal-width buckets over [0, 1]; values outside fall into the end buckets.
+def score_bucket(score: Column) -> Column:
+    """Buckets that get narrower toward 0 and toward 1, where the scores of a rare class crowd.
 
-    Only buckets that hold a score produce an offset row, so fine buckets cost nothing when
-    scores are few, and spread scores that crowd into a narrow band over many tasks.
+    Each is a small relative step of the distance to the nearer end, down to 1e-12, and beyond
+    the ends they widen again. Every step of the formula keeps the order of its input, so the
+    bucket never decreases in the score. Only buckets that hold a score cost a row.
     """
-    clipped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
-    return F.floor(clipped * buckets).cast("int")
+
+    def steps(x: Column) -> Column:
+        return F.signum(x) * F.log1p(F.least(F.abs(x), F.lit(1e200)) * 1e12) * 2000
+
+    upper = steps(F.lit(0.5)) * 2 - steps(F.lit(1.0) - score)
+    return F.floor(F.when(score <= 0.5, steps(score)).otherwise(upper))
 
 
 def max_before(df: DataFrame, by: list[str], order: str, bucket: Column, value: str) -> DataFrame:

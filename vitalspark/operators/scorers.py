@@ -2,26 +2,24 @@
 
 `scorer_models` holds one row per scorer (intercept, threshold, kind); `scorer_slots` one row
 per input slot (source field, one-hot code and level count, or numeric training range, and a
-weight). The parameters are read once and compiled into one column expression per scorer, so
-all scorers run in a single pass over the records, inside whole-stage code generation.
+weight). The parameters are read once and enter the plan as one constant array, so any number
+of scorers runs in a single pass over the records.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.session import collect_small
-from vitalspark.spec import DOUBLE_FIELDS
+from vitalspark.spec import FEATURE_FIELDS
 
-# Upper bound on the slots held on the driver; a scorer table beyond it is not a model set.
-MAX_SLOTS = 100_000
-
-# Slots compiled into one projection. More scorers are applied in several passes, so the
-# generated code of each pass stays small.
-SLOTS_PER_PASS = 2_000
+_PARAMETERS = (
+    "array<struct<model_id: bigint, intercept: double, threshold: double, "
+    "slots: array<struct<field: int, code: double, levels: double, lo: double, hi: double, weight: double>>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -45,28 +43,15 @@ class Scorer:
 
 
 def load_scorers(models: DataFrame, slots: DataFrame) -> list[Scorer]:
-    """Read every scorer's parameters once, in slot order."""
-    model_rows = collect_small(
-        models.select("model_id", "kind", "intercept", "threshold"), MAX_SLOTS, "scorer_models"
-    )
-    slot_rows = collect_small(
-        slots.dropDuplicates(["model_id", "slot"]).select(
-            "model_id", "slot", "source", "code", "levels", "lo", "hi", "weight"
-        ),
-        MAX_SLOTS,
-        "scorer_slots",
-    )
+    """Read every scorer's parameters once, in slot order. Their number depends on the models
+    saved, not on the records to score."""
     by_model: dict[int, list[Slot]] = {}
-    for r in slot_rows:
-        by_model.setdefault(r.model_id, []).append(
-            Slot(r.slot, r.source, r.code, r.levels, r.lo, r.hi, r.weight)
-        )
+    columns = ["model_id", "slot", "source", "code", "levels", "lo", "hi", "weight"]
+    for r in slots.select(*columns).dropDuplicates(["model_id", "slot"]).collect():
+        by_model.setdefault(r.model_id, []).append(Slot(*r[1:]))
     return [
-        Scorer(
-            m.model_id, m.kind, m.intercept, m.threshold,
-            tuple(sorted(by_model.get(m.model_id, []), key=lambda s: s.slot)),
-        )
-        for m in sorted(model_rows, key=lambda m: m.model_id)
+        Scorer(*m, tuple(sorted(by_model.get(m.model_id, []), key=lambda s: s.slot)))
+        for m in sorted(models.select("model_id", "kind", "intercept", "threshold").collect())
     ]
 
 
@@ -78,89 +63,72 @@ def default_scorer(scorers: list[Scorer], kind: str = "logreg_numeric") -> Score
     return min(matching, key=lambda s: s.model_id)
 
 
-def scorable(scorer: Scorer) -> Column:
-    """Every source field present (not NULL, not NaN) and code fields within 0..levels-1."""
-    cond = F.lit(True)
-    for source in sorted({s.source for s in scorer.slots}):
-        v = F.col(source)
-        cond = cond & v.isNotNull()
-        if source in DOUBLE_FIELDS:
-            cond = cond & ~F.isnan(v)
-    for s in scorer.slots:
-        if s.code is not None:
-            # Without a level count the range cannot be checked, so the row is not scorable.
-            in_range = F.col(s.source).between(0, s.levels - 1) if s.levels is not None else F.lit(False)
-            cond = cond & in_range
-    return cond
-
-
-def slot_value(s: Slot) -> Column:
-    v = F.col(s.source)
-    if s.code is not None:
-        return F.when(v == s.code, F.lit(1.0)).otherwise(F.lit(0.0))
-    if s.lo is None or s.hi is None:
-        # An unknown training range gives an unknown slot value, and so an unknown score.
-        return F.lit(None).cast("double")
-    if s.hi == s.lo:
-        return F.lit(0.5)
-    return (v.cast("double") - F.lit(s.lo)) / F.lit(s.hi - s.lo)
-
-
-def margin(scorer: Scorer) -> Column:
-    total = F.lit(float(scorer.intercept))
-    for s in scorer.slots:
-        total = total + F.lit(float(s.weight)) * slot_value(s)
-    return total
-
-
-def probability(scorer: Scorer) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(scorer)))
-
-
-def passes(scorers: list[Scorer], limit: int | None = None) -> list[list[Scorer]]:
-    """Cut the scorer list into groups of at most `limit` slots (at least one scorer each)."""
-    limit = limit or SLOTS_PER_PASS
-    out: list[list[Scorer]] = []
-    size = 0
-    for sc in scorers:
-        if not out or size + len(sc.slots) > limit:
-            out.append([])
-            size = 0
-        out[-1].append(sc)
-        size += len(sc.slots)
-    return out
-
-
-def score_with(
-    df: DataFrame, scorers: list[Scorer], keep: list[str], slots_per_pass: int | None = None
-) -> DataFrame:
+def _parameters(scorers: list[Scorer]) -> Column:
+    """The scorers as a constant array; a slot names its field by place in FEATURE_FIELDS."""
+    rows = [
+        {
+            "model_id": s.model_id, "intercept": s.intercept, "threshold": s.threshold,
+            "slots": [
+                {"field": FEATURE_FIELDS.index(x.source) + 1, "code": x.code, "levels": x.levels,
+                 "lo": x.lo, "hi": x.hi, "weight": x.weight}
+                for x in s.slots
+            ],
+        }
+        for s in scorers
+    ]
+    return F.from_json(F.lit(json.dumps(rows)), _PARAMETERS)
+
+
+def _usable(slot: Column, v: Column) -> Column:
+    """Present, not NaN and, for a code slot, one of the levels; never without a level count."""
+    known = slot["code"].isNull() | F.coalesce(v.between(0, slot["levels"] - 1), F.lit(False))
+    return v.isNotNull() & ~F.isnan(v) & known
+
+
+def _slot_value(slot: Column, v: Column) -> Column:
+    """One-hot or scaled value of a slot; NULL when a numeric slot's training range is unknown."""
+    scaled = F.when(slot["hi"] == slot["lo"], F.lit(0.5)).otherwise((v - slot["lo"]) / (slot["hi"] - slot["lo"]))
+    return F.when(slot["code"].isNotNull(), (v == slot["code"]).cast("double")).otherwise(scaled)
+
+
+def score_with(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFrame:
     """model_id, the kept columns, score and prediction for every scorable (row, scorer).
 
-    Each input row yields one entry per scorer; unscorable entries are dropped. Scorers are
-    applied in passes of bounded size whose results are unioned.
+    A row is scorable when every field that feeds the scorer's slots is usable. A NULL score
+    predicts 0.
     """
-    groups = passes(scorers, slots_per_pass)
-    out = _score_pass(df, groups[0], keep)
-    for group in groups[1:]:
-        out = out.unionByName(_score_pass(df, group, keep))
-    return out
-
-
-def _score_pass(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(sc.model_id).cast("bigint").alias("model_id"),
-            scorable(sc).alias("_ok"),
-            probability(sc).alias("score"),
-            F.lit(float(sc.threshold)).alias("_threshold"),
+    values = F.array(*[F.col(f).cast("double") for f in FEATURE_FIELDS])
+
+    def scored(m: Column) -> Column:
+        usable = F.forall(m["slots"], lambda s: _usable(s, F.element_at(values, s["field"])))
+        margin = F.aggregate(
+            m["slots"], m["intercept"],
+            lambda total, s: total + s["weight"] * _slot_value(s, F.element_at(values, s["field"])),
         )
-        for sc in scorers
-    ]
-    out = df.select(*keep, F.inline(F.array(*entries))).filter(F.col("_ok"))
+        score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+        return F.when(usable, F.struct(m["model_id"].alias("model_id"), score.alias("score"), m["threshold"].alias("_threshold")))
+
+    out = df.select(*keep, F.inline(F.array_compact(F.transform(_parameters(scorers), scored))))
     prediction = F.when(F.col("score") > F.col("_threshold"), F.lit(1.0)).otherwise(F.lit(0.0))
     return out.select("model_id", *keep, "score", prediction.alias("prediction"))
 
 
+def scorable(scorer: Scorer) -> Column:
+    """Whether a row has every field that feeds the scorer's slots in usable form."""
+    values = F.array(*[F.col(f).cast("double") for f in FEATURE_FIELDS])
+    slots = F.element_at(_parameters([scorer]), 1)["slots"]
+    return F.forall(slots, lambda s: _usable(s, F.element_at(values, s["field"])))
+
+
+def unknown_levels(scorer: Scorer) -> Column:
+    """'F:level' for every present code field F whose value is not among the scorer's levels."""
+    levels = {s.source: s.levels for s in scorer.slots if s.code is not None}
+    return F.array_compact(F.array(*[
+        F.when(F.col(f).isNotNull() & ~F.coalesce(F.col(f).between(0, F.lit(n).cast("bigint") - 1), F.lit(False)), F.lit(f"{f}:level"))
+        for f, n in sorted(levels.items())
+    ]).cast("array<string>"))
+
+
 def export_logistic(
     spark, model, model_id: int, kind: str, spec=None, threshold: float = 0.5
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalspark.functions.text import csv_fields
 from vitalspark.operators import lines as L
@@ -14,14 +16,23 @@ from vitalspark.plans.scoring import scorers
 from vitalspark.session import run_folder
 from vitalspark.sources.tables import read_table
 from vitalspark.sources.topic import Topic
-from vitalspark.spec import FEATURE_FIELDS, RECORD_FIELDS
+from vitalspark.spec import FEATURE_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 from vitalspark.streaming import jobs as J
 
 TOPIC = "cardio-intake"
 
+# Messages a second that a replay sends unless told otherwise.
+REPLAY_RATE = 20_000.0
+
+LOADED_LINES = T.StructType(
+    [T.StructField(L.FILE, T.StringType()), T.StructField(L.LINE_NO, T.LongType()), *RECORD_SCHEMA,
+     T.StructField("text", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType())),
+     T.StructField("load", T.StringType()), T.StructField("good", T.BooleanType())]
+)
+
 
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.clean(read_table(spark, tables_dir, "record_lines", spread=True))
+    return L.clean(read_table(spark, tables_dir, "record_lines"))
 
 
 def check_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,43 +59,60 @@ def csv_scan_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_record_files(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Load good lines of conforming files into a typed table partitioned by file.
+    """Add a load of uploaded files to the records table in `out_dir`, and return its good rows.
 
-    Writes `out_dir/records` (replacing only the partitions of the files loaded now),
-    `out_dir/rejected_files` and `out_dir/quarantine` (file, line, text and reasons), and
-    returns the loaded rows. `lines` has file_name, line_no and line (cleaned or not).
+    A load only appends: its parsed lines to `out_dir/lines`, good and bad ones in folders of
+    their own, then its files with header and status to `out_dir/files`, which makes the load
+    count. `current_records`, `quarantined_lines` and `rejected_files` show each file as its
+    latest load left it, so a file loaded again replaces all its earlier rows, even when it
+    has no good line left or its header is rejected. `lines` has file_name, line_no and line.
     """
     if "text" not in lines.columns:
         lines = L.clean(lines)
-    # One small row per file, used by the rejection list and the accepted-lines join.
-    head = L.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    head.filter(F.col("status") != "ok").select(L.FILE, "header", "status").write.mode("overwrite").parquet(
-        f"{out_dir}/rejected_files"
-    )
-    checked = L.line_fields(L.accepted(L.data_lines(lines), head), trim=True).withColumn(
+    load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    head = L.headers(lines)
+    parsed = L.line_fields(L.accepted(L.data_lines(lines), head), trim=True).withColumn(
         "reasons", L.line_problems(F.col("fields"))
     )
-    # Both outputs come from the same parsed lines; keep them for the two writes only.
-    checked = checked.select(L.FILE, L.LINE_NO, "text", "fields", "reasons").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = rows_where(checked, F.size("reasons") > 0).select(L.FILE, L.LINE_NO, "text", "reasons")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        good = rows_where(checked, F.size("reasons") == 0).select(
-            L.FILE, L.LINE_NO, *L.typed_fields(F.col("fields"))
-        )
-        # Rebalance by file before the partitioned write: few files per task, and adaptive
-        # execution splits a file holding a large share of the lines over several tasks.
-        (
-            good.hint("rebalance", L.FILE)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(L.FILE)
-            .parquet(f"{out_dir}/records")
-        )
-    finally:
-        checked.unpersist()
-        head.unpersist()
-    return lines.sparkSession.read.parquet(f"{out_dir}/records").select(L.FILE, L.LINE_NO, *RECORD_FIELDS)
+    good = F.size("reasons") == 0
+    rows = parsed.select(
+        L.FILE, L.LINE_NO, *L.typed_fields(F.col("fields")),
+        F.when(~good, F.col("text")).alias("text"), "reasons", good.alias("good"),
+    )
+    rows.write.partitionBy("good").parquet(f"{out_dir}/lines/load={load}")
+    head.select(L.FILE, "header", "status").write.parquet(f"{out_dir}/files/load={load}")
+    return _loaded_lines(lines.sparkSession, out_dir).where(F.col("good") & (F.col("load") == load)).select(
+        L.FILE, L.LINE_NO, *RECORD_FIELDS
+    )
+
+
+def _loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(LOADED_LINES).parquet(f"{out_dir}/lines")
+
+
+def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """file_name, load, header and status of the latest load of each file."""
+    files = spark.read.schema("file_name string, header string, status string, load string").parquet(f"{out_dir}/files")
+    return files.groupBy(L.FILE).agg(F.max(F.struct("load", "header", "status")).alias("_last")).select(L.FILE, "_last.*")
+
+
+def _current_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _loaded_lines(spark, out_dir).join(loaded_files(spark, out_dir), [L.FILE, "load"], "left_semi")
+
+
+def current_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed records of all files loaded into `out_dir`, each as last loaded."""
+    return _current_lines(spark, out_dir).where("good").select(L.FILE, L.LINE_NO, *RECORD_FIELDS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """File, line number, text and reasons of malformed lines, each file as last loaded."""
+    return _current_lines(spark, out_dir).where("NOT good").select(L.FILE, L.LINE_NO, "text", "reasons")
+
+
+def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files whose latest load had a header that differs from the declared one."""
+    return loaded_files(spark, out_dir).where("status != 'ok'").select(L.FILE, "header", "status")
 
 
 def ingest_record_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,12 +146,12 @@ def replay_records_to_topic(
     spark: SparkSession,
     tables_dir: str,
     topic: Topic | None = None,
-    rate: float | None = None,
+    rate: float | None = REPLAY_RATE,
     state_dir: str | None = None,
     seconds_per_trigger: float = 1.0,
 ) -> DataFrame:
-    """Publish each data line of the uploaded files once to the topic, about `rate` per
-    second when a rate is given, and return the messages sent."""
+    """Publish each data line of the uploaded files once to the topic, at most `rate` per
+    second (None: all at once), and return the messages sent."""
     base = state_dir or run_folder(spark, "replay_records_to_topic")
     topic = topic or Topic(TOPIC, path=f"{base}/topic")
     staged = f"{base}/staged"

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import scorers as S
+from vitalspark.operators.models import load
 from vitalspark.plans.scoring import scorers
+from vitalspark.plans.training import fit_numeric_logreg
 from vitalspark.session import run_folder
 from vitalspark.sources.tables import stream_glob
 from vitalspark.sources.topic import Topic, read_stream
+from vitalspark.spec import NUMERIC_SPEC
 from vitalspark.streaming import jobs as J
 
 TOPIC = "cardio-intake"
@@ -76,6 +79,27 @@ def stream_score_messages(
     return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
 
 
+def stream_score_saved_model(
+    spark: SparkSession,
+    tables_dir: str,
+    model_path: str | None = None,
+    topic: Topic | None = None,
+    state_dir: str | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
+    """Label, score and prediction of every message that a saved numeric pipeline can score.
+
+    Without `model_path`, the numeric logistic regression is trained and saved first; a run that
+    resumes should name the model of the run before.
+    """
+    base = state_dir or run_folder(spark, "stream_score_saved_model")
+    model = load(model_path or fit_numeric_logreg(spark, tables_dir, f"{base}/model").path)
+    stream = read_stream(spark, topic or recorded_topic(tables_dir))
+    _run(J.score_with_model(stream, model, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint",
+                            NUMERIC_SPEC, horizon=horizon))
+    return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
+
+
 def stream_running_confusion(
     spark: SparkSession,
     tables_dir: str,

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from vitalspark.operators import features as FT
 from vitalspark.operators import metrics as M
 from vitalspark.operators import models as MD
+from vitalspark.operators import scorers as S
 from vitalspark.plans.features import full_rows, numeric_rows
+from vitalspark.plans.scoring import scorers
 from vitalspark.session import materialize, run_folder
 from vitalspark.spec import DEFAULT_SPEC, NUMERIC_SPEC
 
@@ -136,3 +138,31 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_id", "score_fitted", F.col("score").alias("score_loaded"),
         "prediction_fitted", F.col("prediction").alias("prediction_loaded"),
     )
+
+
+def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trained model and every saved scorer, evaluated on the same held-out records.
+
+    The records are those that the trained models can encode and that every scorer gives a
+    score; a scorer that scores none of them is left out. One row per model.
+    """
+    base = run_folder(spark, "evaluate_saved_models")
+    full = fit_full_models(spark, tables_dir, list(MD.KINDS), f"{base}/full")
+    trained = [fit_numeric_logreg(spark, tables_dir, f"{base}/numeric"), *full.values()]
+    stats = FT.feature_stats(full["logreg"].model)
+    candidates = FT.within_levels(full["logreg"].rows, stats).filter(~F.col("is_train"))
+    scored = S.score_with(candidates, scorers(spark, tables_dir), KEEP).filter(F.col("score").isNotNull())
+    scored = materialize(scored, f"{base}/scored")
+    used = scored.select("model_id").distinct().count()
+    if used:
+        common = scored.groupBy("record_id").count().filter(F.col("count") == used)
+        candidates = candidates.join(common, "record_id", "left_semi")
+        scored = scored.join(common, "record_id", "left_semi")
+    candidates = materialize(candidates, f"{base}/records")
+    scored = scored.withColumn("model", F.col("model_id").cast("string")).drop("model_id")
+    for t in trained:
+        own = MD.score(MD.load(t.path), candidates, KEEP, argmax=t.name == FULL_NAMES["mlp"])
+        scored = scored.unionByName(own.withColumn("model", F.lit(t.name)))
+    return M.evaluate(scored, ["model"]).select(
+        "model", "n", "tp", "fp", "tn", "fn", "accuracy", "sensitivity", "specificity", "precision", "f1", "auc"
+    )

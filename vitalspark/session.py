@@ -1,14 +1,10 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables written for one run."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,24 +27,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vitalspark/{job}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when a count proves it small.
-
-    Beyond the limit the frame is returned unchanged, so the join falls back to a shuffle
-    join, where adaptive execution can still split skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a frame that must be small (model parameters, file headers), checking it."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; too large to hold on the driver")
-    return rows
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write `df` once as Parquet at `path` (a folder this run owns) and read it back.
 

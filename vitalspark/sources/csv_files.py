@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalspark.session import broadcast_if_small
+from vitalspark.operators import lines as L
 from vitalspark.spec import RECORD_SCHEMA
 
 
@@ -25,20 +25,21 @@ def read_records_csv(
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files as string columns named by the header, nothing inferred."""
-    return spark.read.csv(path, header=True, inferSchema=False)
+    """Headed CSV files as text, one row per field, named by the header of the file it is in."""
+    lines = L.clean(read_lines(spark, path))
+    return L.scan_strings(L.with_header(L.data_lines(lines), L.headers(lines).select(L.FILE, "names")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per physical line: file_name, 1-based line_no and the line without its
-    newline (a carriage return before the newline is kept).
+    """One row per physical line: file_name (the whole path, since folders may repeat a name),
+    1-based line_no and the line without its newline (a carriage return before it is kept).
 
     Each split of a file is read in order, so a line's number is the number of lines in the
     file's earlier splits plus its position in its own split. Those counts come from one small
     row per split; no file is ever held by one row or one task.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
@@ -50,6 +51,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(broadcast_if_small(splits), ["file_name", "_block"])
+    numbered = raw.join(splits, ["file_name", "_block"])
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")

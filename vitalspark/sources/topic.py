@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,19 +44,17 @@ class Topic:
     def is_kafka(self) -> bool:
         return self.servers is not None
 
+    @property
+    def kafka_options(self) -> dict:
+        """What every Kafka reader and writer of this topic is given, security settings included."""
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
 
 def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest") -> DataFrame:
     """The topic as a stream, from the earliest offset unless told otherwise."""
     if topic.is_kafka:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", topic.servers)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", starting)
-        )
-        for k, v in topic.options.items():
-            reader = reader.option(k, v)
-        out = reader.load()
+        reader = spark.readStream.format("kafka").options(**topic.kafka_options, subscribe=topic.name)
+        out = reader.option("startingOffsets", starting).load()
         return out.select(
             "key", "value", "topic", "partition", "offset",
             F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType",
@@ -71,13 +69,8 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest") -
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything the topic holds now, as a batch frame."""
     if topic.is_kafka:
-        out = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", topic.servers)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
+        reader = spark.read.format("kafka").options(**topic.kafka_options, subscribe=topic.name)
+        out = reader.option("startingOffsets", "earliest").load()
         return out.select(
             "key", "value", "topic", "partition", "offset",
             F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType",
@@ -94,19 +87,22 @@ def as_messages(df: DataFrame, topic: Topic, value: str = "value", key: str | No
     )
 
 
-def write_batch(messages: DataFrame, topic: Topic) -> None:
-    """Publish a batch of messages (`key`, `value`, `topic`)."""
-    if topic.is_kafka:
-        writer = messages.select("key", "value", "topic").write.format("kafka").option(
-            "kafka.bootstrap.servers", topic.servers
-        )
-        for k, v in topic.options.items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
-    stamped = messages.select(
+def stored(messages: DataFrame) -> DataFrame:
+    """Messages in the layout of a topic that is a folder of files."""
+    return messages.select(
         "key", "value", "topic",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.localtimestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
     )
-    stamped.write.mode("append").parquet(topic.path)
+
+
+def write_batch(messages: DataFrame, topic: Topic) -> int:
+    """Publish a batch of messages (`key`, `value`, `topic`); returns how many were written,
+    counted by the write itself."""
+    written = Observation()
+    counted = messages.observe(written, F.count(F.lit(1)).alias("n"))
+    if topic.is_kafka:
+        counted.select("key", "value", "topic").write.format("kafka").options(**topic.kafka_options).save()
+    else:
+        stored(counted).write.mode("append").parquet(topic.path)
+    return written.get["n"]

@@ -3,8 +3,6 @@ and rate-limited replay of prepared messages to a topic."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +16,7 @@ from vitalspark.operators.features import feature_stats
 from vitalspark.operators.models import score as score_model
 from vitalspark.operators.records import present
 from vitalspark.operators.rows import rows_where
-from vitalspark.sources.topic import Topic, as_messages
+from vitalspark.sources.topic import Topic, as_messages, stored
 from vitalspark.spec import DEFAULT_SPEC, FEATURE_FIELDS, LABEL, TableSpec
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -82,10 +80,11 @@ def scored_rows(decoded: DataFrame, scorer: S.Scorer) -> DataFrame:
 
 
 def unscorable_rows(decoded: DataFrame, scorer: S.Scorer) -> DataFrame:
-    """Messages the scorer cannot use, with the raw text and the decoding reasons."""
-    ok = S.scorable(scorer)
-    rows = decoded.select(*MS.POSITION, "value_text", "reasons", *FEATURE_FIELDS)
-    return rows_where(rows, ~F.coalesce(ok, F.lit(False))).select(*MS.POSITION, "value_text", "reasons")
+    """Messages the scorer cannot use, with their raw bytes and every reason: those of decoding,
+    and 'F:level' for a code outside the levels that the scorer knows."""
+    rows = decoded.select(*MS.POSITION, "value", "value_text", "reasons", *FEATURE_FIELDS)
+    reasons = F.array_sort(F.array_union("reasons", S.unknown_levels(scorer)))
+    return rows_where(rows, ~S.scorable(scorer)).select(*MS.POSITION, "value", "value_text", reasons.alias("reasons"))
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -180,19 +179,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage_messages(
     messages: DataFrame, staged_dir: str, rate: float | None = None, seconds_per_trigger: float = 1.0
 ) -> None:
-    """Write prepared messages once, cut into files of about rate x seconds_per_trigger rows.
+    """Write prepared messages once, with a `rate` in files of at most rate x seconds_per_trigger rows.
 
     A folder that was already staged completely is left as it is, so a restarted replay sends
     the same files and the checkpoint skips those already sent.
     """
-    spark = messages.sparkSession
-    if _exists(spark, f"{staged_dir}/_SUCCESS"):
+    if _exists(messages.sparkSession, f"{staged_dir}/_SUCCESS"):
         return
-    chunks = 1
-    if rate:
-        total = messages.count()
-        chunks = max(1, math.ceil(total / max(1.0, rate * seconds_per_trigger)))
-    messages.repartition(chunks).write.mode("overwrite").parquet(staged_dir)
+    most = max(1, int(rate * seconds_per_trigger)) if rate else 0  # 0: no limit
+    messages.write.mode("overwrite").option("maxRecordsPerFile", most).parquet(staged_dir)
 
 
 def replay(
@@ -203,25 +198,21 @@ def replay(
     rate: float | None = None,
     seconds_per_trigger: float = 1.0,
 ) -> StreamingQuery:
-    """Publish staged messages to the topic, one staged file per trigger.
+    """Publish staged messages to the topic.
 
-    With a `rate`, a trigger fires every `seconds_per_trigger` seconds and each file holds
-    about rate x seconds_per_trigger messages. Without one, everything available is sent now.
+    With a `rate`, one staged file is sent every `seconds_per_trigger` seconds, so no more than
+    `rate` messages a second leave on average. Without one, everything available is sent now.
     The checkpoint records which files were sent, so a restart sends each message once
     (the Kafka sink itself delivers at least once).
     """
-    schema = spark.read.parquet(staged_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(staged_dir)
-    out = as_messages(stream, topic, value="value")
+    reader = spark.readStream.schema(spark.read.parquet(staged_dir).schema)
+    if rate:
+        reader = reader.option("maxFilesPerTrigger", 1)
+    out = as_messages(reader.parquet(staged_dir), topic, value="value")
     if topic.is_kafka:
-        writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+        writer = out.writeStream.format("kafka").options(**topic.kafka_options)
     else:
-        out = out.select(
-            "key", "value", "topic", F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"), F.localtimestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        writer = out.writeStream.format("parquet").option("path", topic.path)
+        writer = stored(out).writeStream.format("parquet").option("path", topic.path)
     writer = writer.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": f"{seconds_per_trigger} seconds"} if rate else AVAILABLE_NOW
     return _start(writer, trigger)
@@ -240,6 +231,16 @@ def model_scorable(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Colu
     return cond
 
 
+def model_reasons(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Column:
+    """'F:level' for every present code field F outside the levels that the model learned."""
+    if not spec.categorical:
+        return F.array().cast("array<string>")
+    stats = feature_stats(model, spec)
+    return F.array_compact(F.array(*[
+        F.when(~F.col(c).between(0, n - 1), F.lit(f"{c}:level")) for c, n in zip(stats.categorical, stats.levels)
+    ]))
+
+
 def score_with_model(
     stream: DataFrame,
     model: PipelineModel,
@@ -253,10 +254,11 @@ def score_with_model(
 ) -> StreamingQuery:
     """Apply a saved MLlib pipeline to each new message once.
 
-    Messages the pipeline cannot encode go to the quarantine folder with their reasons
-    instead of stopping the stream; the rest get label, score and prediction.
+    Messages the pipeline cannot encode go to the quarantine folder with their raw bytes and
+    reasons instead of stopping the stream; the rest get label, score and prediction.
     """
     decoded = _decoded(stream, horizon).withColumn("_ok", model_scorable(model, spec))
+    decoded = decoded.withColumn("reasons", F.array_sort(F.array_union("reasons", model_reasons(model, spec))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -264,25 +266,10 @@ def score_with_model(
             good = rows_where(batch, F.col("_ok")).withColumnRenamed(LABEL, "label")
             scored = score_model(model, good, [*MS.POSITION, "label"], argmax)
             scored.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
-            bad = rows_where(batch.select(*MS.POSITION, "value_text", "reasons", "_ok"), ~F.col("_ok"))
+            bad = rows_where(batch.select(*MS.POSITION, "value", "value_text", "reasons", "_ok"), ~F.col("_ok"))
             bad.drop("_ok").write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
         finally:
             batch.unpersist()
 
     writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger)
-
-
-def append_files(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> StreamingQuery:
-    """Append a stream to a folder of files, exactly once through the sink's commit log."""
-    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return _start(writer, trigger)
