@@ -148,23 +148,26 @@ def train_machine(fragments: np.ndarray, labels: np.ndarray, landmarks: np.ndarr
     np.add.at(table, (np.where(numbers >= 0, np.searchsorted(known, numbers), len(known)), column), weights)
 
     def kernel(rows: np.ndarray) -> np.ndarray:
-        out = []
-        for part in range(0, len(rows), 500):
-            numbers, weights = subsequences(rows[part : part + 500])
-            at = np.minimum(np.searchsorted(known, numbers), len(known) - 1)
-            out.append(np.einsum("nt,ntl->nl", np.where(known[at] == numbers, weights, 0).astype(np.float32), table[at], optimize=True))
-        return np.vstack(out).astype(np.float64)
-
-    values, vectors = np.linalg.eigh(kernel(landmarks))
+        numbers, weights = subsequences(rows)
+        at = np.minimum(np.searchsorted(known, numbers), len(known) - 1)
+        return np.einsum("nt,ntl->nl", np.where(known[at] == numbers, weights, 0).astype(np.float32), table[at], optimize=True).astype(np.float64)
+
+    parts = lambda n: (slice(i, i + 200) for i in range(0, n, 200))  # bounds the memory of a step
+    values, vectors = np.linalg.eigh(np.vstack([kernel(landmarks[part]) for part in parts(len(landmarks))]))
     kept = values > 1e-4 * values.max()
     nystroem = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.hstack([kernel(fragments) @ nystroem, np.ones((len(fragments), 1))])
+    x = np.ones((len(fragments), nystroem.shape[1] + 1))
+    for part in parts(len(x)):
+        x[part, :-1] = kernel(fragments[part]) @ nystroem
     y, w = np.where(labels, 1.0, -1.0), np.zeros(x.shape[1])
     cost = np.where(labels, len(labels) / max(1, labels.sum()), len(labels) / max(1, (~labels).sum())) / len(labels)
     for _ in range(25):  # Newton steps
-        wrong = y * (x @ w) < 1
-        part = x[wrong] * cost[wrong, None]
-        w = np.linalg.solve(part.T @ x[wrong] + 1e-3 * np.eye(len(w)), part.T @ y[wrong])
+        left, right = 1e-3 * np.eye(len(w)), np.zeros(len(w))
+        for part in parts(len(x)):
+            pull = np.where(y[part] * (x[part] @ w) < 1, cost[part], 0.0)
+            left += (x[part] * pull[:, None]).T @ x[part]
+            right += x[part].T @ (pull * y[part])
+        w = np.linalg.solve(left, right)
     return known, table[:-1] @ (nystroem @ w[:-1])
 
 
