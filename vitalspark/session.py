@@ -34,5 +34,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     scoring both split sides) then read a compact table instead of repeating the shuffles
     that prepared it, and a lost executor recomputes from the table, not from the source.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
