@@ -19,6 +19,7 @@ def tokens(text):
 def test_counts_equal_plain_ones_and_perplexity_falls(spark, data_root, monkeypatch):
     tables = f"{data_root}/sf0.1"
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 300_000)
+    monkeypatch.setattr(language_model, "COMMON", 5_000)
     scores = scored_texts(spark, tables)
     got = {r.doc_id: r for r in scores.collect()}
     texts = {r.doc_id: tokens(r.text) for r in read_table(spark, tables, "documents").collect()}

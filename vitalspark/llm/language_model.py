@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT = 4
 END = b""
 SWEEPS, AVERAGED = 3, 2
+# words of at least one training token in so many are common; there cannot be more of them than that
+COMMON, COMMON_BYTES = 1 << 19, 64
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -186,8 +189,8 @@ def parts(batch: pa.RecordBatch, size: int = 50_000) -> Iterator[pa.RecordBatch]
 
 
 def counts_of(batch: pa.RecordBatch) -> np.ndarray:
-    """The columns n0, n1, ... as a matrix; null, for a word that a context lacks, counts as 0."""
-    return np.column_stack([c.fill_null(0).to_numpy() for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "word"])
+    """The columns n0, n1, ... as a matrix."""
+    return np.column_stack([batch[name].to_numpy() for name in batch.schema.names if name.startswith("n")])
 
 
 def fit_models(words: DataFrame, totals: np.ndarray) -> list[Model]:
@@ -235,21 +238,50 @@ class Numbers(dict):
         return n
 
 
+WORDS = "array<struct<word: binary, contexts: long, place: int, n: array<int>>>"
+
+
+def _different_words(marked: list[bytes], counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different words among marked ones, and the new number of each marked one.
+
+    A word has a bit for each context in which it stands, its counts in these, and the number that it
+    has in the first of them; those of the others follow.
+    """
+    words = Numbers()
+    at = np.fromiter((words[m[1:]] for m in marked), np.int64, len(marked))
+    kind = np.fromiter((m[0] for m in marked), np.int64, len(marked))
+    order = np.lexsort((kind, at))
+    numbers = np.empty(len(marked), dtype=np.int32)
+    numbers[order] = np.arange(len(marked))
+    contexts = np.zeros(len(words), dtype=np.int64)
+    np.bitwise_or.at(contexts, at, 1 << kind)
+    place = np.searchsorted(at[order], np.arange(len(words) + 1)).astype(np.int32)
+    n = pa.ListArray.from_arrays(place, pa.array(counts[order].astype(np.int32)))
+    return pa.StructArray.from_arrays([pa.array(list(words), pa.binary()), pa.array(contexts), pa.array(place[:-1]), n], ["word", "contexts", "place", "n"]), numbers
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, all first bytes before all second ones: high bytes are mostly zero."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * n, "zstd"), dtype=np.uint8).reshape(4, n).T.copy().view(np.int32).ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(id, held_out, text) to blocks of texts: their different words, with counts in training, and all tokens as numbers.
 
-    A word here starts with a byte for the kind of text before it.
+    A token's number stands for its word together with the kind of text before it.
     """
     marks, block = np.array([bytes([k]) for k in range(len(kinds) + 1)], dtype=object), TaskContext.get().partitionId() << 32
-    kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
 
     def packed() -> pa.RecordBatch:
         training = np.concatenate([np.zeros(0, np.int32), *(t for t, out in zip(tokens, held, strict=True) if not out)])
-        counts = np.bincount(training, minlength=len(numbers))
-        words = pa.StructArray.from_arrays([pa.array(list(numbers), pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
-        data = np.concatenate(tokens).tobytes()
+        words, renumbered = _different_words(list(numbers), np.bincount(training, minlength=len(numbers)))
+        words = pa.ListArray.from_arrays([0, len(words)], words)
         return pa.record_batch([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())), pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())),
-                                pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary()), pa.ListArray.from_arrays([0, len(words)], words).cast(kind)],
+                                pa.array([_packed(renumbered[np.concatenate(tokens)])], pa.binary()), words],
                                names=["block", "ids", "held_out", "sizes", "tokens", "words"])
 
     ids, held, tokens, numbers, size = [], [], [], Numbers(), 0
@@ -277,22 +309,22 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
     lower-cased, and one end of text; a null text has only its end. `n_known` tokens occur in
     training. `base_score` takes each token at its training count plus one. Rows may repeat.
 
-    Texts are cut into blocks of BLOCK_BYTES. Only a block's different words travel to be counted and
-    scored, so a frequent word is one row for each block, and no task or executor holds all words.
+    Texts are cut into blocks of BLOCK_BYTES. A block's different words travel to be counted. Common
+    words, at most COMMON of up to COMMON_BYTES each, are then scored where the block lies; only its
+    other words travel again to get their scores. No task or executor holds all words.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), held.alias("held_out"), F.col(f"`{text_column}`").cast("binary").alias("text"))
     kinds = text_kinds(texts.where("NOT held_out"))
     contexts = [f"n{k}" for k in range(len(kinds) + 1)]
-    blocks = materialize(texts.mapInArrow(lambda batches: _blocks(batches, kinds), "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<struct<word: binary, n: long>>"), f"{folder}/blocks")
-    marked = F.col("word.word")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word")).select(
-        "block", "place", F.hex(F.substring(marked, 1, 1)).alias("mark"), F.substring(marked, 2, 1 << 30).alias("word"), "word.n")
-    in_context = [F.sum(F.when(F.col("mark") == f"{k:02X}", F.col("n"))).alias(n) for k, n in enumerate(contexts)]
-    counted = materialize(words.groupBy("word").agg(*in_context), f"{folder}/words")
-    known = sum((F.coalesce(n, F.lit(0)) for n in contexts), F.lit(0)) > 0
-    *totals, types = counted.agg(*(F.coalesce(F.sum(n), F.lit(0)) for n in contexts), F.count_if(known)).first()
+    blocks = materialize(texts.mapInArrow(lambda batches: _blocks(batches, kinds), "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words " + WORDS), f"{folder}/blocks")
+    words = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
+    own_count = lambda k: F.get("n", F.bit_count(F.col("contexts").bitwiseAND(F.lit((1 << k) - 1))))
+    in_context = [F.coalesce(F.sum(F.when(F.getbit("contexts", F.lit(k)) == 1, own_count(k))), F.lit(0)).alias(name) for k, name in enumerate(contexts)]
+    counted = materialize(words.groupBy("word").agg(F.bit_or("contexts").alias("contexts"), *in_context), f"{folder}/words")
+    all_counts = sum((F.col(n) for n in contexts), F.lit(0))
+    *totals, types = counted.agg(*(F.coalesce(F.sum(n), F.lit(0)) for n in contexts), F.count_if(all_counts > 0)).first()
     tokens, totals = sum(totals), np.array(totals)
     models = spark.sparkContext.broadcast(fit_models(counted, totals))
 
@@ -301,29 +333,59 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
         for batch in (part for whole in batches for part in parts(whole)):
             counts = counts_of(batch)
             scores = np.log10(np.mean([word_chances(batch["word"], counts, model, rng, totals)[0] for model in models.value], axis=0))
-            count = pa.array(counts.sum(axis=1))
-            for k, name in enumerate(contexts):  # only where some text has the word in this context
-                there = batch[name].is_valid()
-                rows = pa.record_batch([batch["word"], pa.array([f"{k:02X}"] * len(counts)), count, pa.array(scores[:, k])], names=["word", "mark", "count", "score"])
-                yield rows.filter(there)
-
-    scored = counted.mapInArrow(average, "word binary, mark string, count long, score double")
-    back = words.select("block", "place", "mark", "word").join(scored, ["word", "mark"]).select("block", "place", "count", "score")
+            elsewhere = (batch["contexts"].to_numpy()[:, None] >> np.arange(len(contexts)) & 1) == 0
+            scores = pa.array(scores.ravel().astype(np.float32), mask=elsewhere.ravel())
+            scores = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * len(contexts), scores)
+            yield pa.record_batch([batch["word"], pa.array(counts.sum(axis=1)), scores], names=["word", "count", "scores"])
+
+    scored = lambda rows: rows.mapInArrow(average, "word binary, count long, scores array<float>")
+    is_common = (all_counts > 0) & (all_counts * COMMON >= tokens) & (F.length("word") <= COMMON_BYTES)
+    common = spark.sparkContext.broadcast(scored(counted.where(is_common)).toArrow().combine_chunks())
+    # a block gets the scores of the contexts in which it has the word
+    own = F.filter("scores", lambda score, k: F.getbit("contexts", k) == 1)
+    rare = words.select("block", "place", "contexts", "word").join(F.broadcast(counted.where(is_common).select("word")), "word", "left_anti")
+    rare = rare.join(scored(counted.where(~is_common)), "word").select("block", "place", "count", own.alias("scores"))
+
+    def sums(numbers: np.ndarray, sizes: np.ndarray, count: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
+        """Of each text: known tokens, base score and score, from the count and the score of each number."""
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        each = (count > 0, np.log10((count + 1) / (tokens + types + 1)), score)
+        return [np.bincount(text, x[numbers], minlength=len(sizes)).astype(np.float64) for x in each]
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value
+        counts = np.append(known["count"].to_numpy(), 0)
+        scores = np.append(pc.list_flatten(known["scores"]).fill_null(0).to_numpy(), np.zeros(len(contexts), np.float32)).reshape(-1, len(contexts))
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            word, there = row["word"].flatten(), row["contexts"].flatten()
+            at = pc.index_in(word, value_set=known["word"]).fill_null(-1).to_numpy()
+            # in the order of the numbers: by word, then by context
+            place, context = np.nonzero(there.to_numpy()[:, None] >> np.arange(len(contexts)) & 1)
+            at, sizes = at[place], row["sizes"].flatten().to_numpy()
+            numbers = _unpacked(row["tokens"][0].as_py(), int(sizes.sum()))
+            is_rare = at[numbers] < 0
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            left = np.bincount(text[is_rare], minlength=len(sizes))
+            found = sums(numbers[~is_rare], sizes - left, counts[at], scores[at, context])
+            yield pa.record_batch([row["block"], row["ids"], row["held_out"], row["sizes"], pa.array([left]), pa.array([_packed(numbers[is_rare])], pa.binary()), *(pa.array([x]) for x in found)],
+                                  names=["block", "ids", "held_out", "sizes", "left", "tokens", "known", "base", "score"])
 
     def total(block: pa.Table, words: pa.Table) -> pa.Table:
-        place = words["place"].to_numpy()
-        count, score = np.zeros(len(place), dtype=np.int64), np.zeros(len(place))
-        count[place], score[place] = words["count"].to_numpy(), words["score"].to_numpy()
-        sizes = np.array(block["sizes"][0].as_py())
-        numbers = np.frombuffer(pa.decompress(block["tokens"][0].as_py(), int(4 * sizes.sum()), "zstd"), dtype=np.int32)
-        starts = np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(x[numbers], starts) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / (tokens + types + 1)), score)]
-        return pa.table([block["ids"].chunk(0).flatten(), block["held_out"].chunk(0).flatten(), pa.array(sizes), pa.array(sums[0]), pa.array(np.full(len(sizes), tokens)), *map(pa.array, sums[1:])],
+        scores = words["scores"].combine_chunks()
+        each = pc.list_value_length(scores).to_numpy(zero_copy_only=False).astype(np.int64)
+        place = np.repeat(words["place"].to_numpy() - np.cumsum(each) + each, each) + np.arange(each.sum())
+        count, score = (np.zeros(place.max(initial=-1) + 1, dtype=kind) for kind in (np.int64, np.float64))
+        count[place], score[place] = np.repeat(words["count"].to_numpy(), each), scores.flatten().to_numpy()
+        column = {name: pc.list_flatten(block[name]) for name in block.column_names if name not in ("block", "tokens")}
+        left = column["left"].to_numpy()
+        found = sums(_unpacked(block["tokens"][0].as_py(), int(left.sum())), left, count, score)
+        known, base, score = (column[name].to_numpy() + x for name, x in zip(("known", "base", "score"), found, strict=True))
+        return pa.table([column["ids"], column["held_out"], column["sizes"], pa.array(known.astype(np.int64)), pa.array(np.full(len(left), tokens)), pa.array(base), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # read again, so that both sides have columns of their own
-    texts = spark.read.parquet(f"{folder}/blocks").drop("words")
-    return (texts.groupBy("block").cogroup(back.groupBy("block"))
+    texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "sizes", "tokens", "words.word", "words.contexts").mapInArrow(score_common, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, left array<long>, tokens binary, known array<double>, base array<double>, score array<double>")
+    return (texts.groupBy("block").cogroup(rare.groupBy("block"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
