@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import features as FT
 from vitalspark.operators import records as R
-from vitalspark.plans.records import heart_records, split_records
+from vitalspark.plans.records import heart_records
 from vitalspark.session import materialize, run_folder
 from vitalspark.spec import CODE_DOMAINS, DEFAULT_SPEC, NUMERIC_FIELDS, NUMERIC_SPEC, RECORD_FIELDS
 
 
 def numeric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows of the numeric model with the keyed split."""
-    return R.usable_numeric(split_records(spark, tables_dir, RECORD_FIELDS))
+    # Repeats are exact copies, so unusable rows can go first, while the table is read.
+    rows = R.usable_numeric(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
+    return R.with_keyed_split(R.distinct_records(rows))
 
 
 def full_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows of the full model with the keyed split."""
-    return R.usable_full(split_records(spark, tables_dir, RECORD_FIELDS))
+    rows = R.usable_full(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
+    return R.with_keyed_split(R.distinct_records(rows))
 
 
 def assemble_numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:

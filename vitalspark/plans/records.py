@@ -51,8 +51,8 @@ def validate_records(spark: SparkSession, tables_dir: str, quarantine_dir: str |
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with all 14 fields present (NaN counts as missing), one per record_id."""
-    records = R.distinct_records(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
-    return R.complete(records)
+    # Repeats are exact copies, so incomplete rows can go first, while the table is read.
+    return R.distinct_records(R.complete(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS)))
 
 
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
