@@ -54,3 +54,15 @@ def test_decoding_is_the_best_of_all_labellings():
 def test_no_pages(spark):
     model = fit_on_marked_pages(spark.createDataFrame([], "html string"))
     assert model.decode(BlockReader(PAGE).blocks)[0] in (True, False)
+
+
+def test_every_table_teaches(spark):
+    """Invented pages: one among many copies, one with a long menu, and one without an article element."""
+    page = lambda i, menu=3: "<nav>" + "<p>Home</p>" * menu + f"</nav><article><h1>Title</h1><p>{LONG} {i}</p></article>"
+    copied = spark.range(20_000).selectExpr("id").crossJoin(spark.createDataFrame([(page(0),)], "html string")).select("html")
+    few = spark.createDataFrame([(page(i),) for i in range(1, 4)], "html string")
+    named = spark.createDataFrame([(page(0).replace("article>", "div>"),), (PAGE,)], "html string")
+    for table in (copied.union(few), spark.createDataFrame([(page(0, 400),)], "html string"), named):
+        model = fit_on_marked_pages(table)
+        for html, text in table.distinct().select("html", main_text(model, table.html)).collect():
+            assert LONG in text and "Home" not in text, html[:200]

@@ -135,11 +135,19 @@ class BlockLabels(NamedTuple):
         return labels[::-1]
 
 
+def labels_by_name() -> BlockLabels:
+    """Labels without learning: each block as its nearest named part; where none is known, more than ten words are main text."""
+    weights = np.zeros(N_FEATURES)
+    main, other, long, longer, always = (len(TAGS) + i for i in (0, 1, 5, 6, 12))
+    weights[[main, other, long, longer, always]] = 2, -4, 2, 2, -1
+    return BlockLabels(weights, np.zeros((2, 2)))
+
+
 def fit_labels(pages: list[tuple[list[Block], list[bool]]], *, steps: int = 300, penalty: float = 1e-3) -> BlockLabels:
     """Maximise the likelihood of the labels of whole pages by gradient steps (forward and backward sums)."""
     pages = [(b, y) for b, y in pages if b]
     if not pages:
-        return BlockLabels(np.zeros(N_FEATURES), np.zeros((2, 2)))
+        return labels_by_name()
     longest, n = max(len(b) for b, _ in pages), len(pages)
     x, y, there = np.zeros((n, longest, N_FEATURES)), np.zeros((n, longest), dtype=int), np.zeros((n, longest), dtype=bool)
     for i, (blocks, labels) in enumerate(pages):
@@ -200,14 +208,15 @@ def laid_out(main: list[str], other: list[str], rng: random.Random) -> tuple[lis
 
 
 def fit_on_marked_pages(pages: DataFrame, html_column: str = "html", seed: int = 2) -> BlockLabels:
-    """Learn from about TRAINING_PAGES pages, picked by hash, that mark their article by an element.
+    """Learn from about TRAINING_PAGES different pages, picked by hash, that mark their article by an element.
 
     Blocks whose nearest named part is main text are labelled so. Each page also teaches in other
-    layouts, which lack that mark or have parts that the given pages lack. Pages of more than
-    LONGEST_TRAINING blocks and pages without a marked article are not learned from.
+    layouts, which lack that mark or have parts that the given pages lack. A page of more than
+    LONGEST_TRAINING blocks teaches with so many around the start of its main text. If no page has a
+    marked article, blocks are labelled by the names of their parts.
     """
     marked = pages.select(F.col(f"`{html_column}`").alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
-    share = TRAINING_PAGES / max(1, marked.count())
+    share = TRAINING_PAGES / max(1, marked.select(F.xxhash64("html")).distinct().count())
     draw = F.pmod(F.xxhash64(F.lit("sample"), "html"), F.lit(1 << 30))
     rng, learned = random.Random(seed), []
 
@@ -215,7 +224,10 @@ def fit_on_marked_pages(pages: DataFrame, html_column: str = "html", seed: int =
         for batch in htmls:
             for html in batch["html"]:
                 blocks = BlockReader(html).blocks
-                if len(blocks) <= LONGEST_TRAINING:
+                first = next((i for i, b in enumerate(blocks) if b.features[len(TAGS)]), None)
+                if first is not None:
+                    start = max(0, min(first - LONGEST_TRAINING // 2, len(blocks) - LONGEST_TRAINING))
+                    blocks = blocks[start : start + LONGEST_TRAINING]
                     yield pd.DataFrame({"text": [[b.text for b in blocks]], "features": [[b.features.tobytes() for b in blocks]]})
 
     # sorted, so that the same pages give the same model
