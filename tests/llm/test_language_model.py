@@ -19,7 +19,6 @@ def tokens(text):
 def test_counts_equal_plain_ones_and_perplexity_falls(spark, data_root, monkeypatch):
     tables = f"{data_root}/sf0.1"
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 300_000)
-    monkeypatch.setattr(language_model, "COMMON", 5_000)
     scores = scored_texts(spark, tables)
     got = {r.doc_id: r for r in scores.collect()}
     texts = {r.doc_id: tokens(r.text) for r in read_table(spark, tables, "documents").collect()}
@@ -51,6 +50,14 @@ def test_seats():
     assert tables[customers == 2].mean() == pytest.approx(1 + 0.8 / 1.3, abs=0.12)
 
 
+def test_the_word_before_counts(spark):
+    """Invented texts: a passage that many texts share is known in its order only."""
+    passage = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(passage)) for i in range(50)] + [(50, " ".join(passage)), (51, " ".join(passage[::2] + passage[1::2]))]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 50).collect()}
+    assert got[50] > -5 and got[51] < got[50] - 40
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b"), (2, None), (2, None), (None, "a  A\x0b\x85"), (3, "x " * 50_000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("block", F.lit(1))

@@ -1,9 +1,9 @@
 """Text probabilities under a hierarchical Pitman-Yor model of words and their spelling.
 
-A word is a customer of the restaurant for its context, the kind of text that stands before it. These
-restaurants share a parent, the restaurant of all words, whose tables order words from the spelling
-model. There, every byte comes from the restaurant of the bytes before it, and restaurants of longer
-contexts share the parent of their shorter one. Seatings are sampled by Gibbs sweeps, and the
+A word is a customer of the restaurant for the word before it. These restaurants share a parent, the
+restaurant of all words, whose tables order words from the spelling model. There, every byte comes
+from the restaurant of the bytes before it, and restaurants of longer contexts share the parent of
+their shorter one. Gibbs sweeps draw the tables of each dish given those of the last sweep, and the
 predictive probabilities of several sweeps are averaged.
 """
 
@@ -24,15 +24,10 @@ from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
-KINDS = 12
-KIND_TEXTS = 4000
-STRETCH = 16
 DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT = 4
 END = b""
 SWEEPS, AVERAGED = 3, 2
-# words of at least one training token in so many are common; there cannot be more of them than that
-COMMON, COMMON_BYTES = 1 << 19, 64
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -51,53 +46,6 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-# groups of lower-cased bytes: letters, digits, single signs, and non-ASCII bytes by their last bits
-_GROUPS = np.array([b - 96 if 97 <= b <= 122 else 27 if 48 <= b <= 57 else 28 + b % 12 if b < 128 else 40 + b % 24 for b in range(256)])
-_GROUPS[32] = 0
-
-
-def kinds_before(words: list[bytes], kinds: np.ndarray) -> np.ndarray:
-    """The kind of text before each word, from the bytes of all words before its stretch of STRETCH words.
-
-    `kinds` has the roots of the shares of byte groups that are typical of each kind; the first
-    stretch has the kind after them all.
-    """
-    stretches = -(-len(words) // STRETCH)
-    if not len(kinds):
-        return np.zeros(len(words), dtype=np.int64)
-    text = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    starts = np.cumsum([0, *map(len, words)])[:-1][::STRETCH] + np.arange(stretches) * STRETCH
-    at = np.repeat(np.arange(stretches), np.diff([*starts, len(text)]))
-    seen = np.bincount(at * 64 + _GROUPS[text], minlength=stretches * 64).reshape(-1, 64)[:-1].cumsum(axis=0)
-    seen[:, 0] = 0
-    roots = np.sqrt(seen / np.maximum(1, seen.sum(axis=1, keepdims=True)))
-    return np.repeat(np.concatenate([[len(kinds)], (roots @ kinds.T).argmax(axis=1)]), STRETCH)[: len(words)]
-
-
-def text_kinds(texts: DataFrame) -> np.ndarray:
-    """Typical shares of byte groups of KINDS kinds of text, by k-means over about KIND_TEXTS texts picked by hash."""
-    texts = texts.select("text").where(F.length("text") > 0)
-    share = KIND_TEXTS / max(1, texts.count())
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.bincount(_GROUPS[np.frombuffer(t.lower(), dtype=np.uint8)], minlength=64).astype(float) for t in batch["text"].to_pylist()]
-            yield pa.record_batch([pa.array(rows, pa.list_(pa.float64()))], names=["seen"])
-
-    sample = texts.where(F.pmod(F.xxhash64(F.lit("kinds"), "text"), F.lit(1 << 30)) < share * (1 << 30)).mapInArrow(shares, "seen array<double>")
-    seen = np.array(sorted(r.seen for r in sample.collect())).reshape(-1, 64)
-    seen[:, 0] = 0
-    roots = np.unique(np.sqrt(seen / np.maximum(1, seen.sum(axis=1, keepdims=True))), axis=0)
-    kinds = roots[:1]
-    while 0 < len(kinds) < min(KINDS, len(roots)):  # start from texts far from each other
-        kinds = np.vstack([kinds, roots[(roots @ kinds.T).max(axis=1).argmin()]])
-    for _ in range(20 if len(kinds) else 0):
-        near = (roots @ kinds.T).argmax(axis=1)
-        kinds = np.array([roots[near == k].mean(axis=0) if (near == k).any() else kinds[k] for k in range(len(kinds))]).reshape(-1, 64)
-        kinds /= np.maximum(1e-9, np.linalg.norm(kinds, axis=1, keepdims=True))
-    return kinds
-
-
 class Spelling:
     """Probability of a byte after up to CONTEXT bytes: the last one, and the low five bits of those before.
 
@@ -158,76 +106,50 @@ def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Model(NamedTuple):
-    """Spelling, and the tables of the restaurant of all words and of those of each context."""
+    """Spelling, and the customers and tables of the restaurant of all words."""
 
     spelling: Spelling
-    all_tables: int
-    tables: np.ndarray
-
+    customers: int
+    tables: int
 
-def word_chances(words: pa.Array, counts: np.ndarray, model: Model, rng: np.random.Generator, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word: probability after each context, tables there, tables among all words, and the places of its bytes.
 
-    `counts` has a column for each context, `totals` their sums over all words.
-    """
+def word_chances(words: pa.Array, customers: np.ndarray, model: Model, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word: probability and tables in the restaurant of all words, and the places of its bytes."""
     places, starts = spelled(words)
-    base = np.exp(np.add.reduceat(np.log(model.spelling.chance(places)), starts))
-    pull = (STRENGTH + DISCOUNT * model.all_tables) * base
-    # the first guess of a word's chance among all words; the tables seated under it then give the real one
-    guess = (np.minimum(counts, 1).sum(axis=1) + pull) / (model.tables.sum() + STRENGTH)
-    pulls = (STRENGTH + DISCOUNT * model.tables) * guess[:, None]
-    tables = seat(counts.ravel(), pulls.ravel(), rng).reshape(counts.shape)
-    customers = tables.sum(axis=1)
-    among_all = seat(customers, pull, rng)
-    chance = (customers - DISCOUNT * among_all + pull) / (model.tables.sum() + STRENGTH)
-    after = (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * model.tables) * chance[:, None]) / (totals + STRENGTH)
-    return after, tables, among_all, places
+    pull = (STRENGTH + DISCOUNT * model.tables) * np.exp(np.add.reduceat(np.log(model.spelling.chance(places)), starts))
+    tables = seat(customers, pull, rng)
+    return (customers - DISCOUNT * tables + pull) / (model.customers + STRENGTH), tables, places
 
 
 def parts(batch: pa.RecordBatch, size: int = 50_000) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, size) for i in range(0, batch.num_rows, size))
 
 
-def counts_of(batch: pa.RecordBatch) -> np.ndarray:
-    """The columns n0, n1, ... as a matrix."""
-    return np.column_stack([batch[name].to_numpy() for name in batch.schema.names if name.startswith("n")])
-
+def fit_model(words: DataFrame, last: Model | None, sweep: int) -> Model:
+    """Seat all words (word, customers) under the last model, and spelling under the tables that this gives.
 
-def fit_models(words: DataFrame, totals: np.ndarray) -> list[Model]:
-    """The models of the last AVERAGED sweeps, from `words`, which have a count for each context.
-
-    A sweep seats all words in parallel under the last model, sums what their tables order by place,
-    and seats the spelling restaurants from those sums, whose number the contexts bound. Numbers
-    below 0 stand for the sums of tables of each context.
+    The words' tables are summed by place, whose number the contexts of bytes bound.
     """
-    context = words.sparkSession.sparkContext
-    models: list[Model] = []
-    for sweep in range(SWEEPS):
-        last = context.broadcast(models[-1]) if models else None
+    known = words.sparkSession.sparkContext.broadcast(last)
 
-        def orders(batches: Iterator[pa.RecordBatch], last=last, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
-            for batch in (part for whole in batches for part in parts(whole)):
-                counts = counts_of(batch)
-                batch, counts = batch.filter(pa.array(counts.any(axis=1))), counts[counts.any(axis=1)]
-                if not len(counts):
-                    continue
-                if last:
-                    _, tables, seated, places = word_chances(batch["word"], counts, last.value, rng, totals)
-                else:
-                    tables, seated, places = np.minimum(counts, 1), np.ones(len(counts), dtype=np.int64), spelled(batch["word"])[0]
-                starts = np.flatnonzero(np.concatenate([[True], places[:-1] & 255 == 32]))
-                found, at = np.unique(places, return_inverse=True)
-                ordered = np.bincount(at, np.repeat(seated, np.diff([*starts, len(places)]))).astype(np.int64)
-                yield pa.record_batch([pa.array(np.concatenate([found, -1 - np.arange(len(totals))])), pa.array(np.concatenate([ordered, tables.sum(axis=0)]))], names=["place", "n"])
-
-        ordered = words.mapInArrow(orders, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
-        places, n = ordered["place"].to_numpy(), ordered["n"].to_numpy()
-        tables = n[places < 0][::-1] if len(places) else np.zeros_like(totals)
-        places, n = places[places >= 0], n[places >= 0]
-        # the space that ends each word counts the tables among all words
-        models.append(Model(Spelling(places, n, sweep, models[-1].spelling if models else None), int(n[places & 255 == 32].sum()), tables))
-    return models[-AVERAGED:]
+    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in (part for whole in batches for part in parts(whole)):
+            if known.value:
+                _, tables, places = word_chances(batch["word"], batch["customers"].to_numpy(), known.value, rng)
+            else:
+                tables, places = np.ones(batch.num_rows, dtype=np.int64), spelled(batch["word"])[0]
+            starts = np.flatnonzero(np.concatenate([[True], places[:-1] & 255 == 32]))
+            found, at = np.unique(places, return_inverse=True)
+            ordered = np.bincount(at, np.repeat(tables, np.diff([*starts, len(places)]))).astype(np.int64)
+            yield pa.record_batch([pa.array(found), pa.array(ordered)], names=["place", "n"])
+
+    seated = words.where("customers > 0").select("word", "customers")
+    ordered = seated.mapInArrow(orders, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
+    places, n = ordered["place"].to_numpy(), ordered["n"].to_numpy()
+    customers = words.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
+    # the space that ends each word counts the tables among all words
+    return Model(Spelling(places, n, sweep, last.spelling if last else None), customers, int(n[places & 255 == 32].sum()))
 
 
 class Numbers(dict):
@@ -238,28 +160,6 @@ class Numbers(dict):
         return n
 
 
-WORDS = "array<struct<word: binary, contexts: long, place: int, n: array<int>>>"
-
-
-def _different_words(marked: list[bytes], counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The different words among marked ones, and the new number of each marked one.
-
-    A word has a bit for each context in which it stands, its counts in these, and the number that it
-    has in the first of them; those of the others follow.
-    """
-    words = Numbers()
-    at = np.fromiter((words[m[1:]] for m in marked), np.int64, len(marked))
-    kind = np.fromiter((m[0] for m in marked), np.int64, len(marked))
-    order = np.lexsort((kind, at))
-    numbers = np.empty(len(marked), dtype=np.int32)
-    numbers[order] = np.arange(len(marked))
-    contexts = np.zeros(len(words), dtype=np.int64)
-    np.bitwise_or.at(contexts, at, 1 << kind)
-    place = np.searchsorted(at[order], np.arange(len(words) + 1)).astype(np.int32)
-    n = pa.ListArray.from_arrays(place, pa.array(counts[order].astype(np.int32)))
-    return pa.StructArray.from_arrays([pa.array(list(words), pa.binary()), pa.array(contexts), pa.array(place[:-1]), n], ["word", "contexts", "place", "n"]), numbers
-
-
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers, all first bytes before all second ones: high bytes are mostly zero."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
@@ -269,20 +169,15 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, 4 * n, "zstd"), dtype=np.uint8).reshape(4, n).T.copy().view(np.int32).ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(id, held_out, text) to blocks of texts: their different words, with counts in training, and all tokens as numbers.
-
-    A token's number stands for its word together with the kind of text before it.
-    """
-    marks, block = np.array([bytes([k]) for k in range(len(kinds) + 1)], dtype=object), TaskContext.get().partitionId() << 32
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, held_out, text) to blocks of texts: their different words, with counts in training, and all tokens as numbers of words."""
+    block = TaskContext.get().partitionId() << 32
 
     def packed() -> pa.RecordBatch:
         training = np.concatenate([np.zeros(0, np.int32), *(t for t, out in zip(tokens, held, strict=True) if not out)])
-        words, renumbered = _different_words(list(numbers), np.bincount(training, minlength=len(numbers)))
-        words = pa.ListArray.from_arrays([0, len(words)], words)
-        return pa.record_batch([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())), pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())),
-                                pa.array([_packed(renumbered[np.concatenate(tokens)])], pa.binary()), words],
-                               names=["block", "ids", "held_out", "sizes", "tokens", "words"])
+        columns = {"block": [block], "ids": [ids], "held_out": [held], "sizes": [[len(t) for t in tokens]], "tokens": [_packed(np.concatenate(tokens))],
+                   "words": [list(numbers)], "n": [np.bincount(training, minlength=len(numbers))]}
+        return pa.record_batch([pa.array(columns[f.name], f.type) for f in BLOCK], schema=BLOCK)
 
     ids, held, tokens, numbers, size = [], [], [], Numbers(), 0
     for batch in batches:
@@ -291,8 +186,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa
             words.append(END)
             ids.append(key)
             held.append(out)
-            marked = map(bytes.__add__, marks[kinds_before(words, kinds)].tolist(), words)
-            tokens.append(np.fromiter(map(numbers.__getitem__, marked), np.int32, len(words)))
+            tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             size += len(text or b"") + 100
             if size >= BLOCK_BYTES:
                 yield packed()
@@ -301,6 +195,41 @@ def _blocks(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa
         yield packed()
 
 
+BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()),
+                   "tokens": pa.binary(), "words": pa.list_(pa.binary()), "n": pa.list_(pa.int64())})
+
+
+def _pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of a word and the one before it, and the pair of each token.
+
+    Every text ends with END, so that is what stands before a text, the first one included.
+    """
+    found, at = np.unique(np.roll(numbers, 1).astype(np.int64) << 32 | numbers, return_inverse=True)
+    return found >> 32, found & 0xFFFFFFFF, at
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of each block, with the keys of both words and counts in training."""
+    for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        sizes, keys = row["sizes"].flatten().to_numpy(), row["keys"].flatten().to_numpy()
+        before, word, at = _pairs(_unpacked(row["tokens"][0].as_py(), int(sizes.sum())))
+        learned = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), sizes)
+        n = np.bincount(at, learned, minlength=len(word)).astype(np.int64)
+        pairs = pa.record_batch([pa.array(np.full(len(word), row["block"][0].as_py())), pa.array(np.arange(len(word), dtype=np.int32)), pa.array(keys[before]), pa.array(keys[word]), pa.array(n)],
+                                names=["block", "place", "before", "key", "n"])
+        yield from parts(pairs)
+
+
+def _reseated(sweep: int):
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([SWEEPS, sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(batch["n"].to_numpy(), batch["pull"].to_numpy(), rng)
+            yield pa.record_batch([batch["before"], batch["key"], batch["n"], pa.array(tables), batch["seated"]], names=["before", "key", "n", "tables", "seated"])
+
+    return seats
+
+
 def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score all texts under a model of those that are not `held` out.
 
@@ -309,83 +238,80 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
     lower-cased, and one end of text; a null text has only its end. `n_known` tokens occur in
     training. `base_score` takes each token at its training count plus one. Rows may repeat.
 
-    Texts are cut into blocks of BLOCK_BYTES. A block's different words travel to be counted. Common
-    words, at most COMMON of up to COMMON_BYTES each, are then scored where the block lies; only its
-    other words travel again to get their scores. No task or executor holds all words.
+    Texts are cut into blocks of BLOCK_BYTES, whose different words and pairs of words travel to be
+    counted and again to get their scores. Pairs know their words by 64-bit hashes. A pair that occurs
+    once has one table, so sweeps only pass over the others. No task or executor holds all words.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), held.alias("held_out"), F.col(f"`{text_column}`").cast("binary").alias("text"))
-    kinds = text_kinds(texts.where("NOT held_out"))
-    contexts = [f"n{k}" for k in range(len(kinds) + 1)]
-    blocks = materialize(texts.mapInArrow(lambda batches: _blocks(batches, kinds), "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words " + WORDS), f"{folder}/blocks")
-    words = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
-    own_count = lambda k: F.get("n", F.bit_count(F.col("contexts").bitwiseAND(F.lit((1 << k) - 1))))
-    in_context = [F.coalesce(F.sum(F.when(F.getbit("contexts", F.lit(k)) == 1, own_count(k))), F.lit(0)).alias(name) for k, name in enumerate(contexts)]
-    counted = materialize(words.groupBy("word").agg(F.bit_or("contexts").alias("contexts"), *in_context), f"{folder}/words")
-    all_counts = sum((F.col(n) for n in contexts), F.lit(0))
-    *totals, types = counted.agg(*(F.coalesce(F.sum(n), F.lit(0)) for n in contexts), F.count_if(all_counts > 0)).first()
-    tokens, totals = sum(totals), np.array(totals)
-    models = spark.sparkContext.broadcast(fit_models(counted, totals))
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([SWEEPS, TaskContext.get().partitionId()])
-        for batch in (part for whole in batches for part in parts(whole)):
-            counts = counts_of(batch)
-            scores = np.log10(np.mean([word_chances(batch["word"], counts, model, rng, totals)[0] for model in models.value], axis=0))
-            elsewhere = (batch["contexts"].to_numpy()[:, None] >> np.arange(len(contexts)) & 1) == 0
-            scores = pa.array(scores.ravel().astype(np.float32), mask=elsewhere.ravel())
-            scores = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * len(contexts), scores)
-            yield pa.record_batch([batch["word"], pa.array(counts.sum(axis=1)), scores], names=["word", "count", "scores"])
-
-    scored = lambda rows: rows.mapInArrow(average, "word binary, count long, scores array<float>")
-    is_common = (all_counts > 0) & (all_counts * COMMON >= tokens) & (F.length("word") <= COMMON_BYTES)
-    common = spark.sparkContext.broadcast(scored(counted.where(is_common)).toArrow().combine_chunks())
-    # a block gets the scores of the contexts in which it has the word
-    own = F.filter("scores", lambda score, k: F.getbit("contexts", k) == 1)
-    rare = words.select("block", "place", "contexts", "word").join(F.broadcast(counted.where(is_common).select("word")), "word", "left_anti")
-    rare = rare.join(scored(counted.where(~is_common)), "word").select("block", "place", "count", own.alias("scores"))
-
-    def sums(numbers: np.ndarray, sizes: np.ndarray, count: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
-        """Of each text: known tokens, base score and score, from the count and the score of each number."""
+    blocks = materialize(texts.mapInArrow(_blocks, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, n array<long>"), f"{folder}/blocks")
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "n")).alias("place", "word")).select("block", "place", "word.words", "word.n")
+    links = (blocks.select("block", "sizes", "held_out", "tokens", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"))
+             .mapInArrow(_linked, "block long, place int, before long, key long, n long"))
+    pairs = materialize(links.where("n > 0").groupBy("before", "key").agg(F.sum("n").alias("n")), f"{folder}/pairs")
+
+    once = F.count_if(F.col("n") == 1)
+    counted = words.groupBy(F.col("words").alias("word")).agg(F.sum("n").alias("count")).withColumn("key", F.xxhash64("word"))
+    counted = materialize(counted.join(pairs.groupBy("key").agg(once.alias("once_after")), "key", "left")
+                          .join(pairs.groupBy(F.col("before").alias("key")).agg(once.alias("once_before")), "key", "left").fillna(0), f"{folder}/words")
+    tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+
+    # `seated` sums the tables of the sweeps that are averaged
+    repeated = pairs.where("n > 1").select("before", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("seated"))
+    model, averaged = None, counted.select("key", "count")
+    for sweep in range(SWEEPS):
+        if sweep >= SWEEPS - AVERAGED:
+            repeated = repeated.withColumn("seated", F.col("seated") + F.col("tables"))
+        now = (counted.join(repeated.groupBy("key").agg(F.sum("tables").alias("after")), "key", "left")
+               .join(repeated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("before")), "key", "left").fillna(0)
+               .select("word", "key", (F.col("once_after") + F.col("after")).alias("customers"), (F.col("once_before") + F.col("before")).alias("tables")))
+        now = materialize(now, f"{folder}/seated{sweep}")
+        model = fit_model(now, model, sweep)
+        known = spark.sparkContext.broadcast(model)
+
+        def chances(batches: Iterator[pa.RecordBatch], known=known, sweep=sweep) -> Iterator[pa.RecordBatch]:
+            rng = np.random.default_rng([sweep, 1, TaskContext.get().partitionId()])
+            for batch in (part for whole in batches for part in parts(whole)):
+                chance = word_chances(batch["word"], batch["customers"].to_numpy(), known.value, rng)[0]
+                yield pa.record_batch([batch["key"], pa.array(chance), pa.array(STRENGTH + DISCOUNT * batch["tables"].to_numpy())], names=["key", "chance", "pull"])
+
+        found = materialize(now.mapInArrow(chances, "key long, chance double, pull double"), f"{folder}/chances{sweep}")
+        if sweep >= SWEEPS - AVERAGED:
+            averaged = averaged.join(found.select("key", F.col("chance").alias(f"chance{sweep}"), F.col("pull").alias(f"pull{sweep}")), "key")
+        if sweep < SWEEPS - 1:
+            pulled = repeated.join(found.select("key", "chance"), "key").join(found.select(F.col("key").alias("before"), "pull"), "before")
+            pulled = pulled.select("before", "key", "n", (F.col("pull") * F.col("chance")).alias("pull"), "seated")
+            repeated = materialize(pulled.mapInArrow(_reseated(sweep), "before long, key long, n long, tables long, seated long"), f"{folder}/repeated{sweep}")
+
+    kept = pairs.where("n = 1").select("before", "key", F.lit(1 - DISCOUNT).alias("kept")).union(
+        repeated.select("before", "key", F.col("n") - F.col("seated") * (DISCOUNT / AVERAGED)))
+    kept = links.select("block", "place", "before", "key").join(kept, ["before", "key"]).select("block", "place", F.col("kept").cast("float"))
+    sweeps = range(SWEEPS - AVERAGED, SWEEPS)
+    numbers = ["place", "count", *(f"chance{i}" for i in sweeps), *(f"pull{i}" for i in sweeps)]
+    known_words = words.select("block", "place", F.xxhash64("words").alias("key")).join(averaged, "key").groupBy("block").agg(F.collect_list(F.struct(*numbers)).alias("known"))
+
+    def total(block: pa.Table, kept: pa.Table) -> pa.Table:
+        known = block["known"].combine_chunks().flatten()
+        order = np.argsort(known.field("place").to_numpy())
+        count, *rest = (known.field(name).to_numpy()[order] for name in numbers[1:])
+        column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes")}
+        sizes = column["sizes"].to_numpy()
+        before, word, at = _pairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())))
+        chance = np.zeros(len(word))
+        chance[kept["place"].to_numpy()] = kept["kept"].to_numpy()
+        chance += np.mean([pull[before] * of_word[word] for of_word, pull in zip(rest[:AVERAGED], rest[AVERAGED:], strict=True)], axis=0)
+        # each token has a follower, so a word has as many customers after it as it has tokens
+        chance /= count[before] + STRENGTH
         text = np.repeat(np.arange(len(sizes)), sizes)
-        each = (count > 0, np.log10((count + 1) / (tokens + types + 1)), score)
-        return [np.bincount(text, x[numbers], minlength=len(sizes)).astype(np.float64) for x in each]
-
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
-        counts = np.append(known["count"].to_numpy(), 0)
-        scores = np.append(pc.list_flatten(known["scores"]).fill_null(0).to_numpy(), np.zeros(len(contexts), np.float32)).reshape(-1, len(contexts))
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            word, there = row["word"].flatten(), row["contexts"].flatten()
-            at = pc.index_in(word, value_set=known["word"]).fill_null(-1).to_numpy()
-            # in the order of the numbers: by word, then by context
-            place, context = np.nonzero(there.to_numpy()[:, None] >> np.arange(len(contexts)) & 1)
-            at, sizes = at[place], row["sizes"].flatten().to_numpy()
-            numbers = _unpacked(row["tokens"][0].as_py(), int(sizes.sum()))
-            is_rare = at[numbers] < 0
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            left = np.bincount(text[is_rare], minlength=len(sizes))
-            found = sums(numbers[~is_rare], sizes - left, counts[at], scores[at, context])
-            yield pa.record_batch([row["block"], row["ids"], row["held_out"], row["sizes"], pa.array([left]), pa.array([_packed(numbers[is_rare])], pa.binary()), *(pa.array([x]) for x in found)],
-                                  names=["block", "ids", "held_out", "sizes", "left", "tokens", "known", "base", "score"])
-
-    def total(block: pa.Table, words: pa.Table) -> pa.Table:
-        scores = words["scores"].combine_chunks()
-        each = pc.list_value_length(scores).to_numpy(zero_copy_only=False).astype(np.int64)
-        place = np.repeat(words["place"].to_numpy() - np.cumsum(each) + each, each) + np.arange(each.sum())
-        count, score = (np.zeros(place.max(initial=-1) + 1, dtype=kind) for kind in (np.int64, np.float64))
-        count[place], score[place] = np.repeat(words["count"].to_numpy(), each), scores.flatten().to_numpy()
-        column = {name: pc.list_flatten(block[name]) for name in block.column_names if name not in ("block", "tokens")}
-        left = column["left"].to_numpy()
-        found = sums(_unpacked(block["tokens"][0].as_py(), int(left.sum())), left, count, score)
-        known, base, score = (column[name].to_numpy() + x for name, x in zip(("known", "base", "score"), found, strict=True))
-        return pa.table([column["ids"], column["held_out"], column["sizes"], pa.array(known.astype(np.int64)), pa.array(np.full(len(left), tokens)), pa.array(base), pa.array(score)],
+        each = (count > 0)[word], np.log10((count + 1) / (tokens + types + 1))[word], np.log10(chance)
+        n_known, base, score = (np.bincount(text, x[at], minlength=len(sizes)) for x in each)
+        return pa.table([column["ids"], column["held_out"], column["sizes"], pa.array(n_known.astype(np.int64)), pa.array(np.full(len(sizes), tokens)), pa.array(base), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # read again, so that both sides have columns of their own
-    texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "sizes", "tokens", "words.word", "words.contexts").mapInArrow(score_common, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, left array<long>, tokens binary, known array<double>, base array<double>, score array<double>")
-    return (texts.groupBy("block").cogroup(rare.groupBy("block"))
+    texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "sizes", "tokens").join(known_words, "block")
+    return (texts.groupBy("block").cogroup(kept.groupBy("block"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
