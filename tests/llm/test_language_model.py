@@ -48,6 +48,9 @@ def test_seats():
     assert (tables[customers == 0] == 0).all() and (tables[customers == 1] == 1).all() and (tables <= customers).all()
     # exact mean of two customers: the second one opens a table with chance 0.8 / 1.3
     assert tables[customers == 2].mean() == pytest.approx(1 + 0.8 / 1.3, abs=0.12)
+    # three customers: one, two and three tables weigh 0.75 * 0.8, 1.5 * 0.8 ** 2 and 0.8 ** 3
+    drawn = seat(np.full(200_000, 3), np.full(200_000, 0.8), np.random.default_rng(0))
+    assert np.bincount(drawn)[1:] / len(drawn) == pytest.approx([0.2896, 0.4633, 0.2471], abs=0.005)
 
 
 def test_the_word_before_counts(spark):

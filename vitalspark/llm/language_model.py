@@ -24,6 +24,7 @@ from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
+# the draw of tables holds for this discount only
 DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT = 4
 END = b""
@@ -31,18 +32,29 @@ SWEEPS, AVERAGED = 3, 2
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish, seating its customers in turn; `pull` is the weight of a new table.
+    """Draw the number of tables of each dish given its customers; `pull` is the weight of a new table.
 
-    The first nine customers are seated one by one, later ones in steps of an eighth of those seated.
+    With a discount of one half, t + 1 tables are 4 * pull * (n - t) / (t * (2 * n - t - 1)) times as
+    likely as t. Numbers more than eight deviations from the likeliest one are left out.
     """
     tables = (customers > 0).astype(np.int64)
-    left, n = np.flatnonzero(customers > 1), 1
-    while len(left):
-        step = max(1, n // 8)
-        chance = pull[left] / (n - DISCOUNT * tables[left] + pull[left])
-        tables[left] += rng.binomial(np.minimum(step, customers[left] - n), np.clip(chance, 0, 1))
-        n += step
-        left = left[customers[left] > n]
+    many = np.flatnonzero(customers > 1)
+    n, pull = customers[many].astype(np.float64), pull[many]
+    b = 2 * n - 1 + 4 * pull
+    likeliest = 8 * pull * n / (b + np.sqrt(np.maximum(0, b * b - 16 * pull * n)))
+    reach = 8 * np.sqrt(likeliest) + 16
+    low, high = np.maximum(1, np.floor(likeliest - reach)), np.minimum(n, np.ceil(likeliest + reach))
+    order, done = np.argsort(low - high), 0
+    while done < len(order):
+        width = int(high[order[done]] - low[order[done]]) + 1
+        part = order[done : done + max(1, (1 << 20) // width)]
+        t, size, last = low[part, None] + np.arange(width - 1), n[part, None], high[part, None]
+        more = np.where(t < last, 4 * pull[part, None] * (size - t) / (t * np.maximum(1, 2 * size - t - 1)), 1)
+        chance = np.cumsum(np.where(t < last, np.log(more), -np.inf), axis=1)
+        chance = np.column_stack([np.zeros(len(part)), chance])
+        chance = np.exp(chance - chance.max(axis=1, keepdims=True)).cumsum(axis=1)
+        tables[many[part]] = low[part] + (chance < rng.random((len(part), 1)) * chance[:, -1:]).sum(axis=1)
+        done += len(part)
     return tables
 
 
