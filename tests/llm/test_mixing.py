@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from vitalspark.llm.mixing import fit_rates, mix_documents
+from vitalspark.llm import mixing
+from vitalspark.llm.mixing import domain_posteriors, fit_rates, mix_documents
 
 
 def test_rates_reach_the_targets(spark):
@@ -29,6 +30,19 @@ def test_mix_of_invented_languages(spark):
     assert min(got[i].copies for i in range(400)) >= 0 and got[400].tokens == 0
 
 
+def test_rare_domain_is_kept(spark, monkeypatch):
+    """Invented languages, one of them in two rows of 3,002."""
+    monkeypatch.setattr(mixing, "TRAINING_ROWS", 300)
+    rng = random.Random(2)
+    spoken = {"x": "aba ubu oba".split(), "y": "kik tek kot".split(), "z": "sso sse ssi".split()}
+    rows = [(i, " ".join(rng.choices(spoken[d], k=30)), d) for i, d in enumerate(["x", "y"] * 1500 + ["z"] * 2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    domains, scored = domain_posteriors(documents, documents)
+    assert domains == ["x", "y", "z"]
+    rare = {r.doc_id: r.posterior[2] for r in scored.collect()}
+    assert min(rare[3000], rare[3001]) > 10 * max(rare[i] for i in range(3000))
+
+
 def test_nothing_to_mix(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labelled = spark.createDataFrame([], "text string, domain string")

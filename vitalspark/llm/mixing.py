@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS, DOMAIN_TEXTS = 20_000, 200
 FEATURES = 4096
 STEPS_AT_ONCE = 8
 
@@ -21,20 +21,24 @@ def domain_posteriors(texts: DataFrame, labelled: DataFrame) -> tuple[list[str],
     """The domains, and for each row of `texts` (id, text, ...) also `tokens` and `posterior`.
 
     A logistic regression on the shares of hashed words learns from about TRAINING_ROWS rows, picked
-    by hash, of `labelled` (text, domain), rows without either left out. `posterior` has one
+    by hash, of `labelled` (text, domain), rows without either left out. A rare domain teaches with about
+    DOMAIN_TEXTS different texts, or all it has, at a weight that keeps its share. `posterior` has one
     probability for each domain in order. Tokens are words between white space.
     """
     known = labelled.select("text", "domain").dropna()
-    share = TRAINING_ROWS / max(1, known.count())
-    sample = known.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < share * (1 << 30))
-    domains = [r.domain for r in sample.select("domain").distinct().sort("domain").collect()]
+    copies_of = known.groupBy("domain", F.xxhash64("text")).count()
+    found = copies_of.groupBy("domain").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).sort("domain").collect()
+    domains, share = [r.domain for r in found], min(1.0, TRAINING_ROWS / max(1, sum(r.rows for r in found)))
     words = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+")
     features = [HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES), Normalizer(inputCol="_counts", outputCol="_features", p=1.0)]
     rows = texts.withColumn("text", F.coalesce("text", F.lit("")))
     if len(domains) > 1:
+        shares = F.create_map(*(F.lit(x) for r in found for x in (r.domain, min(1.0, max(share, DOMAIN_TEXTS / r.texts)))))
+        sample = known.withColumn("_share", shares[F.col("domain")]).withColumn("_weight", share / F.col("_share"))
+        sample = sample.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
         model = Pipeline(stages=[
             words, *features, StringIndexer(inputCol="domain", outputCol="_label", stringOrderType="alphabetAsc"),
-            LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability", maxIter=30, regParam=1e-5, standardization=False)]).fit(sample)
+            LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_probability", maxIter=30, regParam=1e-5, standardization=False)]).fit(sample)
         for stage in (*model.stages[:3], model.stages[4]):
             rows = stage.transform(rows)
         posterior = vector_to_array("_probability")
