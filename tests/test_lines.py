@@ -156,12 +156,33 @@ def test_replay_at_a_limited_rate(spark, sf001, tmp_path):
     sent = PF.replay_records_to_topic(spark, sf001, state_dir=state, rate=250, seconds_per_trigger=1.0)
     elapsed = time.time() - start
     n = sent.count()
-    files = [f for f in os.listdir(f"{state}/staged") if f.endswith(".parquet")]
-    assert len(files) >= -(-n // 250)
-    name = F.col("_metadata.file_name")
-    assert spark.read.parquet(f"{state}/staged").groupBy(name).count().agg(F.max("count")).first()[0] <= 250
+    assert elapsed >= n / 250 - 1
+    assert max(_sent_by_trigger(spark, f"{state}/topic")) <= 250
     assert spark.read.parquet(f"{state}/topic").count() == n
-    assert elapsed >= len(files) - 1
+
+
+def _sent_by_trigger(spark, topic_dir):
+    """Messages that each trigger added to a topic folder, from the sink's own log."""
+    counts = []
+    for name in os.listdir(f"{topic_dir}/_spark_metadata"):
+        if name.isdigit():
+            with open(f"{topic_dir}/_spark_metadata/{name}") as log:
+                paths = [json.loads(line)["path"] for line in log.read().splitlines()[1:]]
+            counts.append(spark.read.parquet(*paths).count() if paths else 0)
+    return counts
+
+
+def test_many_small_files_leave_together(spark, tmp_path):
+    from vitalspark.sources.topic import Topic
+    from vitalspark.streaming.outbox import publish
+
+    rows = spark.range(400).selectExpr("cast(id as string) AS value")
+    topic = Topic("t", path=str(tmp_path / "topic"))
+    rows.repartition(100).write.parquet(str(tmp_path / "out" / "staged"))
+    for _ in range(2):
+        assert publish(rows, topic, str(tmp_path / "out"), rate=100_000) == 400
+    assert sorted(_sent_by_trigger(spark, topic.path))[-1] == 400
+    assert spark.read.parquet(topic.path).count() == 400
 
 
 def test_score_record_files_matches_python_scoring(spark, sf01, tmp_path):

@@ -6,6 +6,9 @@ classifier, so saving, loading and scoring need nothing but MLlib.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
@@ -39,25 +42,36 @@ def classifier(kind: str, width: int | None = None, label: str = "label", **over
     raise ValueError(f"unknown model kind {kind!r}")
 
 
+@contextmanager
+def _encoded(features: PipelineModel, train: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Encoded training rows, persisted while classifiers iterate over them, so that the feature
+    stages run once for all models."""
+    rows = features.transform(train).select(FEATURES, F.col(label).cast("double").alias(label))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def fit_on_features(
     features: PipelineModel, train: DataFrame, kinds: list[str], label: str = "label", **overrides
 ) -> dict[str, PipelineModel]:
-    """Fit classifiers of each kind on one set of encoded training rows.
+    """Fit classifiers of each kind on one set of encoded training rows."""
+    with _encoded(features, train, label) as rows:
+        width = vector_width(rows)
+        models = {kind: classifier(kind, width, label, **overrides.get(kind, {})).fit(rows) for kind in kinds}
+    return {kind: PipelineModel(stages=[*features.stages, model]) for kind, model in models.items()}
 
-    The encoded rows are persisted while the classifiers iterate over them and released
-    afterwards, so the feature stages run once for all models.
-    """
-    encoded = features.transform(train).select(FEATURES, F.col(label).cast("double").alias(label))
-    width = vector_width(encoded)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {}
-        for kind in kinds:
-            model = classifier(kind, width=width, label=label, **overrides.get(kind, {})).fit(encoded)
-            out[kind] = PipelineModel(stages=[*features.stages, model])
-        return out
-    finally:
-        encoded.unpersist()
+
+def fit_settings(
+    features: PipelineModel, train: DataFrame, settings: dict[str, dict], kind: str = "logreg", label: str = "label"
+) -> dict[str, PipelineModel]:
+    """Fit one kind of classifier with each named set of parameters on the same encoded rows."""
+    with _encoded(features, train, label) as rows:
+        width = vector_width(rows)
+        models = {name: classifier(kind, width, label, **params).fit(rows) for name, params in settings.items()}
+    return {name: PipelineModel(stages=[*features.stages, model]) for name, model in models.items()}
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str], argmax: bool = False) -> DataFrame:
@@ -81,3 +95,13 @@ def save(model: PipelineModel, path: str) -> str:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a trained pipeline to `path` and give the copy that the folder holds.
+
+    A fitted classifier carries a summary of its training, and with it the session. Tasks can then
+    not be sent its model if the session holds anything that cannot be serialized, such as an
+    `Observation`. A loaded copy has no summary.
+    """
+    return load(save(model, path))

@@ -17,7 +17,7 @@ from vitalspark.session import run_folder
 from vitalspark.sources.tables import read_table
 from vitalspark.sources.topic import Topic
 from vitalspark.spec import FEATURE_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
-from vitalspark.streaming import jobs as J
+from vitalspark.streaming.outbox import publish
 
 TOPIC = "cardio-intake"
 
@@ -154,16 +154,8 @@ def replay_records_to_topic(
     second (None: all at once), and return the messages sent."""
     base = state_dir or run_folder(spark, "replay_records_to_topic")
     topic = topic or Topic(TOPIC, path=f"{base}/topic")
-    staged = f"{base}/staged"
-    J.stage_messages(replay_messages(cleaned_lines(spark, tables_dir)), staged, rate, seconds_per_trigger)
-    query = J.replay(spark, staged, topic, f"{base}/checkpoint", rate, seconds_per_trigger)
-    if rate:
-        # A paced query runs until stopped: send what is staged, one file per trigger, then stop.
-        query.processAllAvailable()
-        query.stop()
-    else:
-        query.awaitTermination()
-    return spark.read.parquet(staged).select(L.FILE, L.LINE_NO, "value")
+    publish(replay_messages(cleaned_lines(spark, tables_dir)), topic, base, rate, seconds_per_trigger)
+    return spark.read.parquet(f"{base}/staged").select(L.FILE, L.LINE_NO, "value")
 
 
 # DuckDB statement over the same table, stating what the header check returns.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,32 +23,42 @@ FOLDS = 3
 SOURCES = ["records", "lines", "messages"]
 
 
+def _accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return MD.score(model, rows, ["label"]).agg(F.avg(right)).first()[0]
+
+
 def tune_numeric_logreg(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Cross-validated accuracy of each iteration limit and penalty of the numeric model.
 
     Folds are runs of 25 buckets of the training side, so test records take no part in the
     choice. The best settings are fitted again on the whole training side, measured on the
-    test side and saved to `model_dir`.
+    test side and saved to `model_dir`. Features are fitted once for each fold.
     """
     base = run_folder(spark, "tune_numeric_logreg")
     rows = numeric_rows(spark, tables_dir).withColumnRenamed(LABEL, "label")
     rows = materialize(rows.withColumn("fold", F.floor(F.col("bucket") / 25).cast("int")), f"{base}/prepared")
     train, test = rows.filter("is_train"), rows.filter("NOT is_train")
-    model = MD.classifier("logreg")
-    search = CrossValidator(
-        estimator=Pipeline(stages=[*FT.feature_stages(NUMERIC_SPEC), model]),
-        estimatorParamMaps=[{model.maxIter: n, model.regParam: penalty} for n, penalty in SETTINGS],
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
-        numFolds=FOLDS, foldCol="fold",
-    ).fit(train)
-    MD.save(search.bestModel, model_dir or f"{base}/best")
-    right = (F.col("prediction") == F.col("label")).cast("double")
-    accuracy = MD.score(search.bestModel, test, ["label"]).agg(F.avg(right)).first()[0]
-    n_train, n_test = train.count(), test.count()
-    best = search.avgMetrics.index(max(search.avgMetrics))
+    named = {f"logreg-{n}-{penalty}": {"maxIter": n, "regParam": penalty} for n, penalty in SETTINGS}
+
+    def fitted(part: DataFrame, settings: dict[str, dict], folder: str) -> dict[str, PipelineModel]:
+        features = FT.fit_features(part, NUMERIC_SPEC)
+        models = MD.fit_settings(features, part, settings)
+        return {name: MD.saved(model, f"{folder}/{name}") for name, model in models.items()}
+
+    found: dict[str, list[float]] = {name: [] for name in named}
+    for fold in range(FOLDS):
+        models = fitted(train.filter(F.col("fold") != fold), named, f"{base}/fold-{fold}")
+        for name, model in models.items():
+            found[name].append(_accuracy(model, train.filter(F.col("fold") == fold)) or 0.0)
+    means = {name: sum(values) / FOLDS for name, values in found.items()}
+    best = max(means, key=means.get)
+    model = fitted(train, {best: named[best]}, f"{base}/best")[best]
+    MD.save(model, model_dir or f"{base}/chosen")
+    n_train, n_test, accuracy = train.count(), test.count(), _accuracy(model, test)
     out = [
-        (n, penalty, n_train, n_test, float(found), k == best, accuracy if k == best else None)
-        for k, ((n, penalty), found) in enumerate(zip(SETTINGS, search.avgMetrics, strict=True))
+        (n, penalty, n_train, n_test, means[name], name == best, accuracy if name == best else None)
+        for (n, penalty), name in zip(SETTINGS, named, strict=True)
     ]
     return spark.createDataFrame(
         out, "max_iter int, reg_param double, n_train bigint, n_test bigint, cv_accuracy double, "
@@ -87,7 +95,10 @@ def retrain_on_all_labels(spark: SparkSession, tables_dir: str, model_dir: str |
     added = materialize(added_rows(spark, tables_dir, test), f"{base}/added")
     train = {"records": records, "all": records.unionByName(added)}
     features["all"] = FT.fit_features(train["all"])
-    models = {name: MD.fit_on_features(features[name], train[name], ["logreg"])["logreg"] for name in train}
+    models = {
+        name: MD.saved(MD.fit_on_features(features[name], train[name], ["logreg"])["logreg"], f"{base}/{name}")
+        for name in train
+    }
 
     scored = [MD.score(model, test, ["label"]).withColumn("model", F.lit(name)) for name, model in models.items()]
     found = {r.model: r for r in M.evaluate(scored[0].unionByName(scored[1]), ["model"]).collect()}

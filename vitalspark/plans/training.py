@@ -30,9 +30,13 @@ FULL_NAMES = {"logreg": "logreg_full", "random_forest": "random_forest", "mlp":
 
 @dataclass
 class Trained:
-    """A fitted pipeline with its held-out predictions and where it was saved."""
+    """A saved pipeline with its held-out predictions and where it was saved.
+
+    `fitted` is the pipeline as training left it; `model`, its saved copy, does the scoring.
+    """
 
     name: str
+    fitted: PipelineModel
     model: PipelineModel
     test: DataFrame
     train: DataFrame
@@ -48,9 +52,15 @@ def report(trained: Trained) -> DataFrame:
     return M.evaluate(both, ["split"]).withColumn("model_name", F.lit(trained.name))
 
 
-def _save_with_report(trained: Trained) -> Trained:
-    MD.save(trained.model, trained.path)
-    report(trained).write.mode("overwrite").parquet(f"{trained.path}-report")
+def _saved_with_report(
+    name: str, fitted: PipelineModel, path: str, rows: DataFrame, test: DataFrame, train: DataFrame
+) -> Trained:
+    """Save a fitted pipeline, score both sides with the saved copy and write the report."""
+    model, argmax = MD.saved(fitted, path), name == FULL_NAMES["mlp"]
+    trained = Trained(
+        name, fitted, model, MD.score(model, test, KEEP, argmax), MD.score(model, train, KEEP, argmax), path, rows
+    )
+    report(trained).write.mode("overwrite").parquet(f"{path}-report")
     return trained
 
 
@@ -64,10 +74,7 @@ def fit_numeric_logreg(spark: SparkSession, tables_dir: str, out_dir: str | None
     train, test = rows.filter("is_train"), rows.filter(~F.col("is_train"))
     features = FT.fit_features(train, NUMERIC_SPEC)
     model = MD.fit_on_features(features, train, ["logreg"])["logreg"]
-    return _save_with_report(
-        Trained("logreg_numeric", model, MD.score(model, test, KEEP), MD.score(model, train, KEEP),
-                f"{base}/logreg_numeric", rows)
-    )
+    return _saved_with_report("logreg_numeric", model, f"{base}/logreg_numeric", rows, test, train)
 
 
 def fit_full_models(
@@ -82,15 +89,10 @@ def fit_full_models(
     kept = FT.within_levels(rows, stats)
     test = kept.filter(~F.col("is_train"))
     fitted = MD.fit_on_features(features, train, kinds)
-    out = {}
-    for kind, model in fitted.items():
-        argmax = kind == "mlp"
-        name = FULL_NAMES[kind]
-        out[kind] = _save_with_report(
-            Trained(name, model, MD.score(model, test, KEEP, argmax), MD.score(model, train, KEEP, argmax),
-                    f"{base}/{name}", rows)
-        )
-    return out
+    return {
+        kind: _saved_with_report(FULL_NAMES[kind], model, f"{base}/{FULL_NAMES[kind]}", rows, test, train)
+        for kind, model in fitted.items()
+    }
 
 
 def train_numeric_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,10 +128,10 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score held-out rows with a fitted full logistic model and with its saved-and-loaded copy."""
     trained = fit_full_models(spark, tables_dir, ["logreg"], job="model_roundtrip")["logreg"]
-    loaded = MD.load(trained.path)
+    loaded = trained.model
     test = FT.within_levels(trained.rows, FT.feature_stats(loaded)).filter(~F.col("is_train"))
     inputs = ["record_id", *DEFAULT_SPEC.features]
-    fitted = MD.score(trained.model, test, inputs).withColumnsRenamed(
+    fitted = MD.score(trained.fitted, test, inputs).withColumnsRenamed(
         {"score": "score_fitted", "prediction": "prediction_fitted"}
     )
     # The loaded copy scores the same rows in the same pass: no join is needed.
@@ -161,7 +163,7 @@ def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = materialize(candidates, f"{base}/records")
     scored = scored.withColumn("model", F.col("model_id").cast("string")).drop("model_id")
     for t in trained:
-        own = MD.score(MD.load(t.path), candidates, KEEP, argmax=t.name == FULL_NAMES["mlp"])
+        own = MD.score(t.model, candidates, KEEP, argmax=t.name == FULL_NAMES["mlp"])
         scored = scored.unionByName(own.withColumn("model", F.lit(t.name)))
     return M.evaluate(scored, ["model"]).select(
         "model", "n", "tp", "fp", "tn", "fn", "accuracy", "sensitivity", "specificity", "precision", "f1", "auc"

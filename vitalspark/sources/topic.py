@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,15 +50,24 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def utc(timestamp: Column) -> Column:
+    """The UTC clock time of a moment, whatever the session's time zone."""
+    seconds = (F.unix_micros(timestamp) / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def _delivered(messages: DataFrame) -> DataFrame:
+    """Kafka's columns with times in UTC, as stored topics hold them."""
+    return messages.select(
+        "key", "value", "topic", "partition", "offset", utc(F.col("timestamp")).alias("timestamp"), "timestampType"
+    )
+
+
 def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest") -> DataFrame:
     """The topic as a stream, from the earliest offset unless told otherwise."""
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**topic.kafka_options, subscribe=topic.name)
-        out = reader.option("startingOffsets", starting).load()
-        return out.select(
-            "key", "value", "topic", "partition", "offset",
-            F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType",
-        )
+        return _delivered(reader.option("startingOffsets", starting).load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
@@ -70,11 +79,7 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything the topic holds now, as a batch frame."""
     if topic.is_kafka:
         reader = spark.read.format("kafka").options(**topic.kafka_options, subscribe=topic.name)
-        out = reader.option("startingOffsets", "earliest").load()
-        return out.select(
-            "key", "value", "topic", "partition", "offset",
-            F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType",
-        )
+        return _delivered(reader.option("startingOffsets", "earliest").load())
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic.path).filter(F.col("topic") == topic.name)
 
 
@@ -92,17 +97,5 @@ def stored(messages: DataFrame) -> DataFrame:
     return messages.select(
         "key", "value", "topic",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.localtimestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        utc(F.current_timestamp()).alias("timestamp"), F.lit(0).alias("timestampType"),
     )
-
-
-def write_batch(messages: DataFrame, topic: Topic) -> int:
-    """Publish a batch of messages (`key`, `value`, `topic`); returns how many were written,
-    counted by the write itself."""
-    written = Observation()
-    counted = messages.observe(written, F.count(F.lit(1)).alias("n"))
-    if topic.is_kafka:
-        counted.select("key", "value", "topic").write.format("kafka").options(**topic.kafka_options).save()
-    else:
-        stored(counted).write.mode("append").parquet(topic.path)
-    return written.get["n"]

@@ -1,11 +1,10 @@
-"""Streaming jobs: archive, plain-text view, scoring with quarantine, running aggregates,
-and rate-limited replay of prepared messages to a topic."""
+"""Streaming jobs: archive, plain-text view, scoring with quarantine and running aggregates."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +15,6 @@ from vitalspark.operators.features import feature_stats
 from vitalspark.operators.models import score as score_model
 from vitalspark.operators.records import present
 from vitalspark.operators.rows import rows_where
-from vitalspark.sources.topic import Topic, as_messages, stored
 from vitalspark.spec import DEFAULT_SPEC, FEATURE_FIELDS, LABEL, TableSpec
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -170,54 +168,6 @@ def quarantine_counts(
     return _complete(counts, out_dir, checkpoint, trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def stage_messages(
-    messages: DataFrame, staged_dir: str, rate: float | None = None, seconds_per_trigger: float = 1.0
-) -> None:
-    """Write prepared messages once, with a `rate` in files of at most rate x seconds_per_trigger rows.
-
-    A folder that was already staged completely is left as it is, so a restarted replay sends
-    the same files and the checkpoint skips those already sent.
-    """
-    if _exists(messages.sparkSession, f"{staged_dir}/_SUCCESS"):
-        return
-    most = max(1, int(rate * seconds_per_trigger)) if rate else 0  # 0: no limit
-    messages.write.mode("overwrite").option("maxRecordsPerFile", most).parquet(staged_dir)
-
-
-def replay(
-    spark: SparkSession,
-    staged_dir: str,
-    topic: Topic,
-    checkpoint: str,
-    rate: float | None = None,
-    seconds_per_trigger: float = 1.0,
-) -> StreamingQuery:
-    """Publish staged messages to the topic.
-
-    With a `rate`, one staged file is sent every `seconds_per_trigger` seconds, so no more than
-    `rate` messages a second leave on average. Without one, everything available is sent now.
-    The checkpoint records which files were sent, so a restart sends each message once
-    (the Kafka sink itself delivers at least once).
-    """
-    reader = spark.readStream.schema(spark.read.parquet(staged_dir).schema)
-    if rate:
-        reader = reader.option("maxFilesPerTrigger", 1)
-    out = as_messages(reader.parquet(staged_dir), topic, value="value")
-    if topic.is_kafka:
-        writer = out.writeStream.format("kafka").options(**topic.kafka_options)
-    else:
-        writer = stored(out).writeStream.format("parquet").option("path", topic.path)
-    writer = writer.option("checkpointLocation", checkpoint)
-    trigger = {"processingTime": f"{seconds_per_trigger} seconds"} if rate else AVAILABLE_NOW
-    return _start(writer, trigger)
-
-
 def model_scorable(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Column:
     """Rows a fitted feature pipeline can encode: every feature present, codes within the
     levels the model learned. Anything else would make the vector stages fail."""
