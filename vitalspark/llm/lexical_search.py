@@ -49,11 +49,12 @@ def signature_rows(terms: np.ndarray, level: int, rows: int) -> np.ndarray:
 
 def _index_block(rows: int, held: list[tuple]) -> pa.RecordBatch:
     bits = np.zeros((rows, -(-len(held) // 8) * 8), dtype=bool)
-    for place, (_, terms, counts) in enumerate(held):
-        for level in range(LEVELS):
-            often = terms if level == 0 else terms[counts >= 2**level]
-            bits[signature_rows(often, level, rows), place] = True
-    terms, counts = np.unique(np.concatenate([t for _, t, _ in held]), return_counts=True)
+    all_terms, all_counts = np.concatenate([t for _, t, _ in held]), np.concatenate([c for _, _, c in held])
+    places = np.repeat(np.arange(len(held)), [len(t) for _, t, _ in held])
+    for level in range(LEVELS):
+        often = all_counts >= 2**level
+        bits[signature_rows(all_terms[often], level, rows), places[often]] = True
+    terms, counts = np.unique(all_terms, return_counts=True)
     lengths = np.array([c.sum() for _, _, c in held], dtype=np.int64)
     values = [len(held), np.array([i for i, _, _ in held], dtype=np.int64).tobytes(), lengths.tobytes(), rows,
               np.packbits(bits, axis=1).tobytes(), terms.tobytes(), counts.astype(np.int32).tobytes()]
@@ -131,13 +132,13 @@ class Queries:
         # the last factor makes up for what single precision may round off
         return np.array([(weights[p] @ worth[p]).astype(float) * (1 + 2e-7 * (len(p) + LEVELS)) for p in self.places]).reshape(-1, len(lengths))
 
-    def scores(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The exact score of a document for every query."""
+    def scores(self, terms: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The exact scores of a document for the wanted queries."""
         factor = 50 + 50 * int(counts.sum()) * self.documents // self.tokens
         at = np.minimum(np.searchsorted(terms, self.terms), max(len(terms) - 1, 0))
         found = np.where(terms[at] == self.terms, counts[at], 0) if len(terms) else np.zeros(len(self.terms), np.int64)
         parts = self.weights * (1_000_000_000 * found // (1000 * found + 20 * factor))
-        return np.array([parts[places].sum() for places in self.places], dtype=np.int64)
+        return np.array([parts[self.places[i]].sum() for i in wanted], dtype=np.int64)
 
 
 def _bounded(queries, keep: int | None, needed=None):
@@ -183,7 +184,7 @@ def _scored(queries):
             items, ids, scores = [], [], []
             for doc_id, wanted, (terms, counts) in zip(batch["id"].to_pylist(), batch["items"], term_counts(batch["text"]), strict=True):
                 wanted = wanted.values.to_numpy()
-                found = held.scores(terms, counts)[wanted]
+                found = held.scores(terms, counts, wanted)
                 items.append(held.items[wanted[found > 0]])
                 scores.append(found[found > 0])
                 ids.append(np.full(len(items[-1]), doc_id))
@@ -226,8 +227,9 @@ def search(documents: DataFrame, items: DataFrame, k: int = 50, id_column: str =
     asked = items.select(F.col(f"`{item_id_column}`").alias("item_id"), F.col(f"`{item_text_column}`").cast("binary").alias("text")).where("length(text) > 0")
     asked = materialize(asked.withColumn("item", F.monotonically_increasing_id()), f"{folder}/items")
     blocks = max(1, math.ceil((asked.agg(F.sum(F.length("text"))).first()[0] or 0) / QUERY_BYTES))
-    nothing = "item long, rank int, doc_id long, score long"
-    spark.createDataFrame([], nothing).write.parquet(f"{folder}/found/block=-1")
+    columns = "item long, rank int, doc_id long, score long"
+    # with no block to search, the result is this empty part
+    asked.limit(0).select("item", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in columns.split(", ")[1:])).write.parquet(f"{folder}/found/block=-1")
     for block in range(blocks if sizes[0] else 0):
         held = asked.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).select("item", "text").toArrow()
         terms = [t for column in held["text"].chunks for t, _ in term_counts(column)]
@@ -246,7 +248,7 @@ def search(documents: DataFrame, items: DataFrame, k: int = 50, id_column: str =
         found = _ranked(_exact(texts, materialize(candidates, f"{folder}/candidates-{block}"), shared), k)
         found.select("item", "rank", "doc_id", "score").write.parquet(f"{folder}/found/block={block}")
         shared.destroy()
-    found = spark.read.schema(nothing).parquet(f"{folder}/found")
+    found = spark.read.schema(columns).parquet(f"{folder}/found")
     return found.join(asked.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
 
 
