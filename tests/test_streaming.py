@@ -10,6 +10,7 @@ from vitalspark.plans import messages as PM
 from vitalspark.plans import scoring as PS
 from vitalspark.plans import streams as ST
 from vitalspark.sources.topic import Topic
+from vitalspark.streaming.ledger import latest
 
 
 def _batch_scored(spark, tables):
@@ -90,7 +91,7 @@ def test_archive_is_partitioned_by_day(spark, sf001, tmp_path):
     state = str(tmp_path / "archive")
     got = ST.stream_archive_messages(spark, sf001, state_dir=state)
     assert got.filter(F.col("day") != F.to_date("timestamp")).count() == 0
-    assert any(name.startswith("day=") for name in os.listdir(f"{state}/archive"))
+    assert any(name.startswith("day=") for name in os.listdir(f"{state}/archive/messages/batch=0"))
 
 
 def test_saved_pipeline_scores_stream_like_batch(spark, sf001, tmp_path):
@@ -112,24 +113,38 @@ def test_saved_pipeline_scores_stream_like_batch(spark, sf001, tmp_path):
     assert quarantined + got.count() == decoded.count() and quarantined > 0
 
 
-def test_bounded_dedupe_state_keeps_late_messages_within_horizon(spark, sf001, tmp_path):
-    from pyspark.sql import Window
-
-    # Arrival order: a message arrives with the latest timestamp seen so far in its topic
-    # partition, so late messages arrive among their neighbours; cut into four time ranges.
+def test_kept_state_follows_gaps_and_not_messages(spark, sf001, tmp_path):
+    """Messages in order of their offsets leave one range for each topic partition, late ones included."""
     src = spark.read.parquet(f"{sf001}/heart_messages.parquet")
-    upto = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    src = src.withColumn("_arrival", F.max("timestamp").over(upto))
-    rank = F.percent_rank().over(Window.orderBy("_arrival"))
-    src = src.withColumn("_part", F.least(F.floor(rank * 4), F.lit(3))).drop("_arrival")
-    folder = str(tmp_path / "ordered")
-    topic = Topic("cardio-intake", path=folder, max_files_per_trigger=1)
-    state = str(tmp_path / "bounded")
-    for part in range(4):
-        src.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(folder)
-        got = ST.stream_archive_messages(spark, sf001, topic=topic, state_dir=state, horizon="7 days")
-    whole = ST.stream_archive_messages(spark, sf001)
-    assert rows_of(got) == rows_of(whole)
+    topic = Topic("cardio-intake", path=str(tmp_path / "ordered"), max_files_per_trigger=1)
+    state = str(tmp_path / "state")
+    half = src.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    for part in (F.col("offset") <= half, F.col("offset") > half, F.col("offset") == half):
+        src.filter(part).coalesce(1).write.mode("append").parquet(topic.path)
+        got = ST.stream_archive_messages(spark, sf001, topic=topic, state_dir=state)
+    assert rows_of(got) == rows_of(ST.stream_archive_messages(spark, sf001))
+    seen = latest(spark, f"{state}/archive/seen")
+    gaps = src.select(*MS.POSITION).distinct().groupBy("topic", "partition").agg(
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"))
+    assert seen.count() <= gaps.agg(F.sum("missing") + F.count("*")).first()[0]
+    assert seen.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] == src.select(*MS.POSITION).distinct().count()
+
+
+def test_archive_writes_a_file_for_each_day(spark, sf01, tmp_path):
+    got = ST.stream_archive_messages(spark, sf01, state_dir=str(tmp_path))
+    files = got.select("day", F.col("_metadata.file_path").alias("f")).distinct()
+    assert files.count() == got.select("day").distinct().count()
+
+
+def test_messages_without_position_all_stay(spark):
+    from vitalspark.streaming.ledger import merged, offset_ranges, unseen
+
+    rows = [("t", 0, n, n) for n in (5000, 1, 2, 3, 9, 3, 4095, 4096)] + [("t", None, None, 0)] * 2
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value int")
+    seen = merged(offset_ranges(messages))
+    assert rows_of(seen) == [("t", 0, 1, 3), ("t", 0, 4095, 4096), ("t", 0, 5000, 5000), ("t", 0, 9, 9)]
+    assert unseen(messages, None).count() == 9
+    assert rows_of(unseen(messages, seen.where("first < 4095")).select("offset")) == [(4095,), (4096,), (5000,), (None,), (None,)]
 
 
 def test_unlabelled_messages_are_scored_with_null_label(spark, sf01):

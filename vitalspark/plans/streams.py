@@ -2,8 +2,8 @@
 consumed (`availableNow`), then read back from their sinks as batch results.
 
 Each run uses a fresh folder under the shared checkpoint folder; pass `state_dir` to resume
-an earlier run instead. `horizon` bounds the deduplication state (see
-`vitalspark.streaming.jobs.deduplicated`).
+an earlier run instead. Except for the plain text view, each message counts once, however often it
+was delivered (see `vitalspark.streaming.ledger`).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from vitalspark.sources.tables import stream_glob
 from vitalspark.sources.topic import Topic, read_stream
 from vitalspark.spec import NUMERIC_SPEC
 from vitalspark.streaming import jobs as J
+from vitalspark.streaming.ledger import latest
 
 TOPIC = "cardio-intake"
 
@@ -48,13 +49,12 @@ def stream_archive_messages(
     tables_dir: str,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """The day-partitioned archive holding each topic position once."""
     base = state_dir or run_folder(spark, "stream_archive_messages")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.archive(stream, f"{base}/archive", f"{base}/checkpoint", horizon=horizon))
-    return spark.read.parquet(f"{base}/archive").select(
+    _run(J.archive(stream, f"{base}/archive", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/archive/messages").select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "day"
     )
 
@@ -69,13 +69,12 @@ def stream_score_messages(
     scorer: S.Scorer | None = None,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Label, score and prediction of every scorable message, each position once."""
     base = state_dir or run_folder(spark, "stream_score_messages")
     chosen = _scorer(spark, tables_dir, scorer)
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.score(stream, chosen, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint", horizon=horizon))
+    _run(J.score(stream, chosen, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
 
 
@@ -85,7 +84,6 @@ def stream_score_saved_model(
     model_path: str | None = None,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Label, score and prediction of every message that a saved numeric pipeline can score.
 
@@ -96,7 +94,7 @@ def stream_score_saved_model(
     model = load(model_path or fit_numeric_logreg(spark, tables_dir, f"{base}/model").path)
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
     _run(J.score_with_model(stream, model, f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint",
-                            NUMERIC_SPEC, horizon=horizon))
+                            NUMERIC_SPEC))
     return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
 
 
@@ -106,14 +104,13 @@ def stream_running_confusion(
     scorer: S.Scorer | None = None,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Running confusion counts and accuracy of the default scorer on the stream."""
     base = state_dir or run_folder(spark, "stream_running_confusion")
     chosen = _scorer(spark, tables_dir, scorer)
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.running_confusion(stream, chosen, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
-    out = spark.read.parquet(f"{base}/result")
+    _run(J.running_confusion(stream, chosen, f"{base}/result", f"{base}/checkpoint"))
+    out = latest(spark, f"{base}/result/totals")
     accuracy = F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("n_labelled").cast("double"))
     return out.select("n_scored", "n_labelled", "tp", "fp", "tn", "fn", accuracy.alias("accuracy"))
 
@@ -123,13 +120,12 @@ def stream_class_balance(
     tables_dir: str,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Running count of messages per decoded label."""
     base = state_dir or run_folder(spark, "stream_class_balance")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.class_balance(stream, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
-    return spark.read.parquet(f"{base}/result").select("label", "n")
+    _run(J.class_balance(stream, f"{base}/result", f"{base}/checkpoint"))
+    return latest(spark, f"{base}/result/totals").select("label", "n")
 
 
 def stream_quarantine_counts(
@@ -137,10 +133,9 @@ def stream_quarantine_counts(
     tables_dir: str,
     topic: Topic | None = None,
     state_dir: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Running count of quarantined messages per reason."""
     base = state_dir or run_folder(spark, "stream_quarantine_counts")
     stream = read_stream(spark, topic or recorded_topic(tables_dir))
-    _run(J.quarantine_counts(stream, f"{base}/result", f"{base}/checkpoint", horizon=horizon))
-    return spark.read.parquet(f"{base}/result").select("reason", "n")
+    _run(J.quarantine_counts(stream, f"{base}/result", f"{base}/checkpoint"))
+    return latest(spark, f"{base}/result/totals").select("reason", "n")

@@ -31,7 +31,8 @@ class Topic:
     """Where messages of one topic live.
 
     `servers` selects Kafka (bootstrap servers); otherwise `path` is a folder, or a glob,
-    of Parquet files in the message layout.
+    of Parquet files in the message layout. A stream takes a backlog in batches of at most
+    `max_messages_per_trigger` (Kafka) or `max_files_per_trigger` (folder).
     """
 
     name: str
@@ -39,6 +40,7 @@ class Topic:
     path: str | None = None
     options: dict = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    max_messages_per_trigger: int = 10_000_000
 
     @property
     def is_kafka(self) -> bool:
@@ -67,6 +69,7 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest") -
     """The topic as a stream, from the earliest offset unless told otherwise."""
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**topic.kafka_options, subscribe=topic.name)
+        reader = reader.option("maxOffsetsPerTrigger", topic.max_messages_per_trigger)
         return _delivered(reader.option("startingOffsets", starting).load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.max_files_per_trigger:

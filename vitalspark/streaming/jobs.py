@@ -16,29 +16,10 @@ from vitalspark.operators.models import score as score_model
 from vitalspark.operators.records import present
 from vitalspark.operators.rows import rows_where
 from vitalspark.spec import DEFAULT_SPEC, FEATURE_FIELDS, LABEL, TableSpec
+from vitalspark.streaming.ledger import AVAILABLE_NOW, batch_folder, each_once, running_totals
 
-AVAILABLE_NOW = {"availableNow": True}
-
-
-def _start(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
-
-
-def deduplicated(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each topic position once.
-
-    Without `horizon` every position seen is kept in the checkpointed state, which is exact
-    for any delay between a message and its copy. With a horizon such as "3 days", state is
-    bounded by an event-time watermark on `timestamp`, and messages older than the watermark
-    are dropped, so choose it longer than any delivery delay. The watermark is global over
-    all topic partitions, so the horizon must also cover how far partitions lag each other.
-    """
-    if horizon is None:
-        return MS.dedupe_positions(stream)
-    # Watermarks need a zoned timestamp; only delays between messages matter here.
-    timed = stream.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", horizon).dropDuplicatesWithinWatermark(MS.POSITION)
-    return deduped.drop("_event_time")
+# Messages of the archive that share a file, counted by offsets.
+FILE_OFFSETS = 1_000_000
 
 
 def topic_text(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -48,25 +29,28 @@ def topic_text(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict |
         utf8_text(F.col("key")).alias("key_text"), utf8_text(F.col("value")).alias("value_text"),
     )
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
-    return _start(writer, trigger)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def archive(
-    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Append each topic position once to a folder partitioned by the message's day."""
-    rows = deduplicated(stream, horizon).withColumn("day", F.to_date(F.col("timestamp")))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_dir)
-        .partitionBy("day")
-    )
-    return _start(writer, trigger)
+def archive(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each topic position once to a folder partitioned by batch and the message's day.
+
+    A batch writes one file for each day, and more only for days with very many messages.
+    """
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        rows = messages.withColumn("day", F.to_date(F.col("timestamp")))
+        # without a position, a message may go with any others
+        run = F.coalesce(F.floor(F.col("offset") / FILE_OFFSETS), F.lit(0))
+        rows.repartition("day", run).write.mode("overwrite").partitionBy("day").parquet(
+            batch_folder(f"{out_dir}/messages", batch_id)
+        )
 
+    return each_once(stream, f"{out_dir}/seen", checkpoint, write, trigger)
 
-def _decoded(stream: DataFrame, horizon: str | None) -> DataFrame:
-    return MS.with_reasons(MS.decode(deduplicated(stream, horizon)))
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    return MS.with_reasons(MS.decode(messages))
 
 
 def scored_rows(decoded: DataFrame, scorer: S.Scorer) -> DataFrame:
@@ -85,10 +69,6 @@ def unscorable_rows(decoded: DataFrame, scorer: S.Scorer) -> DataFrame:
     return rows_where(rows, ~S.scorable(scorer)).select(*MS.POSITION, "value", "value_text", reasons.alias("reasons"))
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
-
-
 def score(
     stream: DataFrame,
     scorer: S.Scorer,
@@ -96,76 +76,60 @@ def score(
     quarantine_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    horizon: str | None = None,
 ) -> StreamingQuery:
     """Score each new message once; unscorable messages go to the quarantine folder.
 
     The scorer's parameters are read before the stream starts and compiled into the plan.
     """
-    decoded = _decoded(stream, horizon)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = _decoded(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scored_rows(batch, scorer).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
-            unscorable_rows(batch, scorer).write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+            scored_rows(batch, scorer).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+            unscorable_rows(batch, scorer).write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id))
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _start(writer, trigger)
+    return each_once(stream, f"{checkpoint}-seen", checkpoint, write, trigger)
 
 
-def _complete(result: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Keep the full current result of a running aggregate in `out_dir`."""
+def running_confusion(
+    stream: DataFrame, scorer: S.Scorer, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running confusion counts of the scorer against arriving labels."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+    def count(messages: DataFrame) -> DataFrame:
+        y, p = F.col("label"), F.col("prediction")
+        labelled = y.isin(0, 1)
+        return scored_rows(_decoded(messages), scorer).agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count_if(labelled).alias("n_labelled"),
+            F.count_if(labelled & (y == 1) & (p == 1.0)).alias("tp"),
+            F.count_if(labelled & (y == 0) & (p == 1.0)).alias("fp"),
+            F.count_if(labelled & (y == 0) & (p == 0.0)).alias("tn"),
+            F.count_if(labelled & (y == 1) & (p == 0.0)).alias("fn"),
+        )
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _start(writer, trigger)
+    return running_totals(stream, out_dir, checkpoint, count, [], trigger)
 
 
-def running_confusion(
-    stream: DataFrame,
-    scorer: S.Scorer,
-    out_dir: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    horizon: str | None = None,
-) -> StreamingQuery:
-    """Running confusion counts and accuracy of the scorer against arriving labels."""
-    scored = scored_rows(_decoded(stream, horizon), scorer)
-    y, p = F.col("label"), F.col("prediction")
-    labelled = y.isin(0, 1)
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.count_if(labelled).alias("n_labelled"),
-        F.count_if(labelled & (y == 1) & (p == 1.0)).alias("tp"),
-        F.count_if(labelled & (y == 0) & (p == 1.0)).alias("fp"),
-        F.count_if(labelled & (y == 0) & (p == 0.0)).alias("tn"),
-        F.count_if(labelled & (y == 1) & (p == 0.0)).alias("fn"),
-    )
-    return _complete(counts, out_dir, checkpoint, trigger)
+def class_balance(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running count of messages per decoded label, unlabelled ones as NULL."""
 
+    def count(messages: DataFrame) -> DataFrame:
+        return MS.decode(messages).groupBy(F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
-def class_balance(
-    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Running count of messages per decoded label, unlabelled ones as NULL."""
-    labels = MS.decode(deduplicated(stream, horizon)).groupBy(F.col(LABEL).alias("label")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _complete(labels, out_dir, checkpoint, trigger)
+    return running_totals(stream, out_dir, checkpoint, count, ["label"], trigger)
 
 
-def quarantine_counts(
-    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def quarantine_counts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running count of messages per quarantine reason; a message counts once per reason."""
-    reasons = _decoded(stream, horizon).select(F.explode("reasons").alias("reason"))
-    counts = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return _complete(counts, out_dir, checkpoint, trigger)
+
+    def count(messages: DataFrame) -> DataFrame:
+        reasons = _decoded(messages).select(F.explode("reasons").alias("reason"))
+        return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+    return running_totals(stream, out_dir, checkpoint, count, ["reason"], trigger)
 
 
 def model_scorable(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Column:
@@ -199,27 +163,28 @@ def score_with_model(
     checkpoint: str,
     spec: TableSpec = DEFAULT_SPEC,
     trigger: dict | None = None,
-    horizon: str | None = None,
     argmax: bool = False,
+    keep: list[str] = MS.POSITION,
 ) -> StreamingQuery:
     """Apply a saved MLlib pipeline to each new message once.
 
     Messages the pipeline cannot encode go to the quarantine folder with their raw bytes and
-    reasons instead of stopping the stream; the rest get label, score and prediction.
+    reasons instead of stopping the stream; the rest get label, score and prediction beside the
+    columns to `keep`.
     """
-    decoded = _decoded(stream, horizon).withColumn("_ok", model_scorable(model, spec))
-    decoded = decoded.withColumn("reasons", F.array_sort(F.array_union("reasons", model_reasons(model, spec))))
+    scorable, reasons = model_scorable(model, spec), model_reasons(model, spec)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = _decoded(messages).withColumn("_ok", scorable)
+        batch = batch.withColumn("reasons", F.array_sort(F.array_union("reasons", reasons)))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = rows_where(batch, F.col("_ok")).withColumnRenamed(LABEL, "label")
-            scored = score_model(model, good, [*MS.POSITION, "label"], argmax)
-            scored.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
-            bad = rows_where(batch.select(*MS.POSITION, "value", "value_text", "reasons", "_ok"), ~F.col("_ok"))
-            bad.drop("_ok").write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+            scored = score_model(model, good, [*keep, "label"], argmax)
+            scored.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+            bad = rows_where(batch.select(*keep, "value", "value_text", "reasons", "_ok"), ~F.col("_ok"))
+            bad.drop("_ok").write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id))
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _start(writer, trigger)
+    return each_once(stream, f"{checkpoint}-seen", checkpoint, write, trigger)
