@@ -9,17 +9,29 @@ from pyspark.sql import types as T
 from vitalspark.spec import DOUBLE_FIELDS, RECORD_FIELDS
 
 
+# The text before a JSON number that is a member's or an element's value, and the number. The text
+# holds whole strings and no digits outside them. Possessive runs match any length without recursion.
+_BEFORE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)(?=[ \t\r\n]*[,\]}])'
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with each number written as a string of the same characters."""
+    some = text.rlike(r"[:,\[][ \t\r\n]*[0-9\-]")
+    return F.when(some, F.regexp_replace(text, f"(?s){_BEFORE_NUMBER}{_NUMBER}", '$1"$2"')).otherwise(text)
+
+
 def text_fields(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Parse a JSON object, once, into a struct of the named fields as strings plus
     `_is_object`.
 
     Names match exactly (case-sensitive). A JSON string gives its text unchanged, a number
-    its text as Spark renders it, null or an absent key gives NULL. If the text is not exactly one
+    its literal text, null or an absent key gives NULL. If the text is not exactly one
     JSON object, every field is NULL and `_is_object` is false.
     """
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
     # as the elements of an array, a second value or text after the object is an error or an element more
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    wrapped = F.concat(F.lit("["), quoted_numbers(text), F.lit("]"))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     found = F.from_json(wrapped, schema, options)
     parsed = F.get(found, F.lit(0))
@@ -32,8 +44,15 @@ def text_fields(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
 
 
 def double_text(value: Column) -> Column:
-    """The shortest decimal text of a double with at least one digit after the point."""
-    return value.cast("string")
+    """The shortest decimal text of a double with at least one digit after the point.
+
+    Values from 1e20 on, or with more than 18 decimals, keep an exponent.
+    """
+    text = value.cast("string")
+    digits = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    same = plain.try_cast("double") == value
+    return F.when(text.contains("E") & same, plain).otherwise(text)
 
 
 def field_text(name: str, value: Column) -> Column:

@@ -6,12 +6,13 @@ A record table has a key (`record_id` by default), the 13 feature fields and the
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Imputer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Imputer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.hashing import split_bucket
 from vitalspark.functions.text import strip_space
+from vitalspark.session import materialize
 from vitalspark.spec import (
     CODE_DOMAINS,
     CODE_FIELDS,
@@ -124,11 +125,15 @@ def fit_imputer(train: DataFrame) -> "tuple":
     return numeric.fit(cast), codes.fit(cast)
 
 
+def fill_values(models: tuple) -> tuple[dict, dict]:
+    """The fitted means of numeric fields and most frequent codes of code fields."""
+    numeric, codes = models
+    return numeric.surrogateDF.first().asDict(), codes.surrogateDF.first().asDict()
+
+
 def impute(df: DataFrame, models: tuple, keep: list[str]) -> DataFrame:
     """Fill missing feature values with fitted values; numerics become DOUBLE, codes stay BIGINT."""
-    numeric, codes = models
-    means = numeric.surrogateDF.first().asDict()
-    modes = codes.surrogateDF.first().asDict()
+    means, modes = fill_values(models)
     out = [F.col(c) for c in keep]
     for c in FEATURE_FIELDS:
         v = F.col(c).cast("double")
@@ -151,19 +156,21 @@ def normalized_site(site: Column) -> Column:
     return F.lower(strip_space(site))
 
 
-def fit_site_indexer(df: DataFrame, column: str = "site_norm"):
-    """Fit codes for the distinct non-NULL site names in ascending text order."""
-    indexer = StringIndexer(
-        inputCol=column, outputCol="_site_index", stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    return indexer.fit(df.filter(F.col(column).isNotNull()))
-
+def site_codes(sites: DataFrame, column: str, folder: str) -> DataFrame:
+    """The distinct non-NULL names in `column` with their 0-based place in ascending text order.
 
-def index_sites(df: DataFrame, model, column: str = "site_norm") -> DataFrame:
-    out = model.transform(df)
-    return out.withColumn(
-        "site_index", F.when(F.col(column).isNotNull(), F.col("_site_index"))
-    ).drop("_site_index")
+    Names are sorted in ranges, one for each task, and a range starts where those before it end.
+    They are written to `folder`, so that the ranges stay as they are.
+    """
+    names = sites.select(column).where(F.col(column).isNotNull()).distinct()
+    names = names.repartitionByRange(column).sortWithinPartitions(column)
+    # the number of a row is its range, shifted, plus its place in the range
+    ranked = materialize(names.withColumn("_number", F.monotonically_increasing_id()), folder)
+    ranked = ranked.withColumn("_range", F.shiftright("_number", 33))
+    ranges = ranked.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_number").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("_range", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return ranked.join(ranges, "_range").select(column, (F.col("_number") + F.col("_shift")).cast("double").alias("site_index"))
 
 
 def equal_fields() -> list[Column]:

@@ -120,6 +120,18 @@ def scorable(scorer: Scorer) -> Column:
     return F.forall(slots, lambda s: _usable(s, F.element_at(values, s["field"])))
 
 
+def usable_fields(scorer: Scorer) -> dict[str, Column]:
+    """Whether a row has each field that feeds the scorer's slots in usable form, by field."""
+    values = F.array(*[F.col(f).cast("double") for f in FEATURE_FIELDS])
+    slots = F.element_at(_parameters([scorer]), 1)["slots"]
+
+    def usable(field: str) -> Column:
+        place = FEATURE_FIELDS.index(field) + 1
+        return F.forall(slots, lambda s: (s["field"] != place) | _usable(s, F.element_at(values, place)))
+
+    return {f: usable(f) for f in sorted({s.source for s in scorer.slots})}
+
+
 def unknown_levels(scorer: Scorer) -> Column:
     """'F:level' for every present code field F whose value is not among the scorer's levels."""
     levels = {s.source: s.levels for s in scorer.slots if s.code is not None}

@@ -8,6 +8,7 @@ reached.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,28 +46,35 @@ def minmax_scale_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(rows).select("record_id", "is_train", FT.as_array(FT.FEATURES).alias("scaled"))
 
 
-def _full(spark: SparkSession, tables_dir: str):
+def _full(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Fitted feature stages and the rows they can encode."""
     rows = materialize(full_rows(spark, tables_dir), f"{run_folder(spark, 'full_features')}/prepared")
     model = FT.fit_features(rows.filter("is_train"), DEFAULT_SPEC)
-    stats = FT.feature_stats(model)
-    return model, stats, FT.within_levels(rows, stats)
+    return model, FT.within_levels(rows, FT.feature_stats(model))
+
+
+def _fitted(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The feature stages alone. Repeated records change no range or level, so all rows may stay."""
+    rows = R.usable_full(heart_records(spark, tables_dir).select("record_id", *RECORD_FIELDS))
+    return FT.fit_features(R.with_keyed_split(rows).filter("is_train"), DEFAULT_SPEC)
 
 
 def one_hot_encode_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per kept record and code field with its drop-last one-hot vector."""
-    model, _, kept = _full(spark, tables_dir)
+    model, kept = _full(spark, tables_dir)
     return FT.one_hot_rows(model.transform(kept), "record_id")
 
 
 def assemble_full_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot code blocks followed by the scaled numerics, per kept record."""
-    model, _, kept = _full(spark, tables_dir)
+    model, kept = _full(spark, tables_dir)
     return model.transform(kept).select("record_id", "is_train", FT.as_array(FT.FEATURES).alias("features"))
 
 
 def fit_feature_stats(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scaling range per numeric field and level count per code field, saved as a stage."""
-    model, stats, _ = _full(spark, tables_dir)
+    model = _fitted(spark, tables_dir)
+    stats = FT.feature_stats(model)
     model.write().overwrite().save(model_dir or f"{run_folder(spark, 'fit_feature_stats')}/features")
     rows = [(f, "numeric", lo, hi, None) for f, lo, hi in zip(stats.numeric, stats.lo, stats.hi)]
     rows += [(f, "code", None, None, n) for f, n in zip(stats.categorical, stats.levels)]
@@ -75,7 +83,7 @@ def fit_feature_stats(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every slot of the full vector with its field, code and name."""
-    _, stats, _ = _full(spark, tables_dir)
+    stats = FT.feature_stats(_fitted(spark, tables_dir))
     return spark.createDataFrame(FT.layout_rows(stats), "slot int, field string, code bigint, name string")
 
 

@@ -1,16 +1,19 @@
-"""Jobs that follow patients over time by their scored records."""
+"""Jobs that follow up patients: by their scored records over time, and by incomplete messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalspark.operators import messages as MS
 from vitalspark.operators import records as R
 from vitalspark.operators import scorers as S
-from vitalspark.plans.records import heart_records
+from vitalspark.operators.rows import rows_where
+from vitalspark.plans.messages import heart_messages
+from vitalspark.plans.records import heart_records, split_records
 from vitalspark.plans.scoring import BATCH_SCORE_LOGREG_SQL, scorers
 from vitalspark.session import materialize, run_folder
-from vitalspark.spec import FEATURE_FIELDS
+from vitalspark.spec import FEATURE_FIELDS, LABEL, RECORD_FIELDS
 
 VISIT = ["recorded_at", "record_id", "score", "prediction"]
 
@@ -41,6 +44,27 @@ def latest_patient_risk(spark: SparkSession, tables_dir: str, scorer: S.Scorer |
     )
 
 
+def score_incomplete_messages(spark: SparkSession, tables_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
+    """Scores of messages that lack some of a scorer's fields, with the gaps filled from training records.
+
+    `filled` names the fields that were missing or that the scorer cannot use. Messages without any
+    usable field are left out, as are complete ones, which the scoring jobs already cover.
+    """
+    chosen = scorer or S.default_scorer(scorers(spark, tables_dir), "logreg_full")
+    base = run_folder(spark, "score_incomplete_messages")
+    train = materialize(split_records(spark, tables_dir, RECORD_FIELDS).filter("is_train"), f"{base}/train")
+    means, modes = R.fill_values(R.fit_imputer(train))
+    fill = {f: F.lit(v).cast("double") for f, v in {**means, **modes}.items()}
+    usable = S.usable_fields(chosen)
+    filled = F.array_compact(F.array(*[F.when(~ok, F.lit(f)) for f, ok in usable.items()]))
+    decoded = MS.decode(MS.dedupe_positions(heart_messages(spark, tables_dir)))
+    rows = decoded.select(*MS.POSITION, F.col(LABEL).alias("label"), *FEATURE_FIELDS, filled.alias("filled"))
+    rows = rows_where(rows, F.size("filled").between(1, len(usable) - 1))
+    values = [F.when(F.array_contains("filled", f), fill[f]).otherwise(F.col(f).cast("double")).alias(f) for f in FEATURE_FIELDS]
+    keep = [*MS.POSITION, "label", "filled"]
+    return S.score_with(rows.select(*keep, *values), [chosen], [*keep, *FEATURE_FIELDS]).select(*keep, "score", "prediction")
+
+
 # DuckDB statement over the same tables, stating what the job above returns.
 LATEST_PATIENT_RISK_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (record_id) record_id, patient_id, recorded_at FROM heart_records),

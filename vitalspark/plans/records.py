@@ -70,10 +70,10 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """site_norm (trimmed, lower case) and its 0-based alphabetical code per record."""
     raw = heart_records(spark, tables_dir).select("record_id", R.normalized_site(F.col("site")).alias("site_norm"))
-    # The distinct site names do not depend on repeats, so the codes are fitted on the raw
-    # rows and only the output is reduced to one row per record.
-    model = R.fit_site_indexer(raw.select("site_norm"))
-    return R.index_sites(R.distinct_records(raw), model).select("record_id", "site_norm", "site_index")
+    # The distinct site names do not depend on repeats, so the codes come from the raw rows and
+    # only the output is reduced to one row per record.
+    codes = R.site_codes(raw, "site_norm", f"{run_folder(spark, 'index_categories')}/codes")
+    return R.distinct_records(raw).join(codes, "site_norm", "left").select("record_id", "site_norm", "site_index")
 
 
 def find_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:

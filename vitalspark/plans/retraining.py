@@ -14,12 +14,14 @@ from vitalspark.operators import records as R
 from vitalspark.plans.features import full_rows, numeric_rows
 from vitalspark.plans.files import ingest_record_files
 from vitalspark.plans.messages import heart_messages
+from vitalspark.plans.records import index_categories
 from vitalspark.session import materialize, run_folder
 from vitalspark.spec import FEATURE_FIELDS, LABEL, NUMERIC_SPEC, RECORD_FIELDS
 
 # In order of preference: of settings with equal accuracy, the first one wins.
 SETTINGS = [(10, 0.01), (10, 0.1), (1, 0.01), (1, 0.1)]
 FOLDS = 3
+SITE_FOLDS = 5
 SOURCES = ["records", "lines", "messages"]
 
 
@@ -66,6 +68,32 @@ def tune_numeric_logreg(spark: SparkSession, tables_dir: str, model_dir: str | N
     )
 
 
+def validate_on_unseen_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the full logistic model does on the records of each site when no record of that site taught it.
+
+    Sites are dealt into SITE_FOLDS groups in alphabetical order, and each group is scored by a model
+    trained on all others.
+    """
+    base = run_folder(spark, "validate_on_unseen_sites")
+    sites = index_categories(spark, tables_dir).where("site_norm IS NOT NULL")
+    fold = (F.col("site_index") % SITE_FOLDS).cast("int").alias("fold")
+    rows = full_rows(spark, tables_dir).withColumnRenamed(LABEL, "label").join(sites.select("record_id", F.col("site_norm").alias("site"), fold), "record_id")
+    rows = materialize(rows, f"{base}/prepared")
+    counts = {(r.fold, r.label): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
+    keep = ["site", "fold", "n_train", "label"]
+    scored = rows.limit(0).select("site", "fold", F.lit(0).cast("long").alias("n_train"), "label", F.lit(0.0).alias("score"), F.lit(0.0).alias("prediction"))
+    for k in range(SITE_FOLDS):
+        taught = {label: sum(n for (f, y), n in counts.items() if f != k and y == label) for label in (0, 1)}
+        if not all(taught.values()):
+            continue
+        train = rows.where(F.col("fold") != k)
+        features = FT.fit_features(train)
+        model = MD.saved(MD.fit_on_features(features, train, ["logreg"])["logreg"], f"{base}/fold-{k}")
+        test = FT.within_levels(rows.where(F.col("fold") == k), FT.feature_stats(model))
+        scored = scored.unionByName(MD.score(model, test.withColumn("n_train", F.lit(sum(taught.values())).cast("long")), keep))
+    return M.evaluate(scored, ["site", "fold", "n_train"]).select("site", "fold", "n_train", F.col("n").alias("n_test"), "accuracy", "auc")
+
+
 def added_rows(spark: SparkSession, tables_dir: str, test: DataFrame) -> DataFrame:
     """Labelled rows of uploaded files and messages that a full model can train on.
 

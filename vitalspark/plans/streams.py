@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import scorers as S
 from vitalspark.operators.models import load
+from vitalspark.plans.files import cleaned_lines, replay_messages
 from vitalspark.plans.scoring import scorers
 from vitalspark.plans.training import fit_numeric_logreg
-from vitalspark.session import run_folder
+from vitalspark.session import path_exists, run_folder
 from vitalspark.sources.tables import stream_glob
-from vitalspark.sources.topic import Topic, read_stream
+from vitalspark.sources.topic import Topic, header, read_stream
 from vitalspark.spec import NUMERIC_SPEC
 from vitalspark.streaming import jobs as J
 from vitalspark.streaming.ledger import latest
+from vitalspark.streaming.outbox import publish
 
 TOPIC = "cardio-intake"
 
@@ -98,6 +100,23 @@ def stream_score_saved_model(
     return spark.read.parquet(f"{base}/scored").select("topic", "partition", "offset", "label", "score", "prediction")
 
 
+def train_replay_and_score(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Train and save the numeric model, send uploaded lines to a topic, and score them from there.
+
+    Each message tells in its headers which line it came from. A run that is given the `state_dir` of
+    an earlier one uses its model, and sends and scores only what is still missing.
+    """
+    base = state_dir or run_folder(spark, "train_replay_and_score")
+    path = f"{base}/training/logreg_numeric"
+    if not path_exists(spark, f"{path}-report/_SUCCESS"):
+        fit_numeric_logreg(spark, tables_dir, f"{base}/training")
+    topic, line = Topic(TOPIC, path=f"{base}/topic"), ["file_name", "line_no"]
+    publish(replay_messages(cleaned_lines(spark, tables_dir)), topic, f"{base}/replay", headers=line)
+    stream = read_stream(spark, topic).select("*", header("file_name").alias("file_name"), header("line_no").cast("bigint").alias("line_no"))
+    _run(J.score_with_model(stream, load(path), f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint", NUMERIC_SPEC, keep=line))
+    return spark.read.parquet(f"{base}/scored").select(*line, "label", "score", "prediction")
+
+
 def stream_running_confusion(
     spark: SparkSession,
     tables_dir: str,

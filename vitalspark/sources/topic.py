@@ -1,7 +1,7 @@
 """Message topics: Kafka, or a folder of Parquet files with the columns Kafka delivers.
 
 Both transports expose the same frame (`key`, `value`, `topic`, `partition`, `offset`,
-`timestamp`, `timestampType`), so decoding and scoring code never knows which one it reads.
+`timestamp`, `timestampType`, `headers`), so decoding and scoring code never knows which one it reads.
 The Kafka transport needs the `spark-sql-kafka-0-10` package on the classpath.
 """
 
@@ -22,6 +22,7 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
         T.StructField("timestamp", T.TimestampNTZType()),
         T.StructField("timestampType", T.IntegerType()),
+        T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
     ]
 )
 
@@ -49,7 +50,7 @@ class Topic:
     @property
     def kafka_options(self) -> dict:
         """What every Kafka reader and writer of this topic is given, security settings included."""
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
 
 def utc(timestamp: Column) -> Column:
@@ -61,7 +62,7 @@ def utc(timestamp: Column) -> Column:
 def _delivered(messages: DataFrame) -> DataFrame:
     """Kafka's columns with times in UTC, as stored topics hold them."""
     return messages.select(
-        "key", "value", "topic", "partition", "offset", utc(F.col("timestamp")).alias("timestamp"), "timestampType"
+        "key", "value", "topic", "partition", "offset", utc(F.col("timestamp")).alias("timestamp"), "timestampType", "headers",
     )
 
 
@@ -86,19 +87,27 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic.path).filter(F.col("topic") == topic.name)
 
 
-def as_messages(df: DataFrame, topic: Topic, value: str = "value", key: str | None = None) -> DataFrame:
-    """Shape rows for publishing: `value` (and `key`) as UTF-8 bytes, plus the topic name."""
-    key_col = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
+def as_messages(df: DataFrame, topic: Topic, value: str = "value", headers: list[str] | None = None) -> DataFrame:
+    """Shape rows for publishing: `value` as UTF-8 bytes, without a key, and the topic's name.
+
+    The columns named in `headers` travel beside the value, as text.
+    """
+    told = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in headers or []]
     return df.select(
-        key_col.alias("key"), F.col(value).cast("string").cast("binary").alias("value"),
-        F.lit(topic.name).alias("topic"),
+        F.lit(None).cast("binary").alias("key"), F.col(value).cast("string").cast("binary").alias("value"),
+        F.lit(topic.name).alias("topic"), (F.array(*told) if told else F.lit(None)).cast(MESSAGE_SCHEMA["headers"].dataType).alias("headers"),
     )
 
 
+def header(name: str) -> Column:
+    """The text of the message header called `name`, NULL without one."""
+    return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
+
+
 def stored(messages: DataFrame) -> DataFrame:
     """Messages in the layout of a topic that is a folder of files."""
     return messages.select(
         "key", "value", "topic",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        utc(F.current_timestamp()).alias("timestamp"), F.lit(0).alias("timestampType"),
+        utc(F.current_timestamp()).alias("timestamp"), F.lit(0).alias("timestampType"), "headers",
     )

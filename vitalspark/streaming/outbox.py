@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalspark.session import path_exists
 from vitalspark.sources.topic import Topic, as_messages, stored
 
 # A trigger that may send more messages than fit one staged file finds them in several, for as many tasks.
@@ -18,12 +19,6 @@ FILE_MESSAGES = 10_000
 FILES_PER_TRIGGER = 32
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stage(messages: DataFrame, staged_dir: str, rate: float | None = None, seconds_per_trigger: float = 1.0) -> int:
     """Write prepared messages (`value`, and any other columns) once; returns how many are staged.
 
@@ -31,7 +26,7 @@ def stage(messages: DataFrame, staged_dir: str, rate: float | None = None, secon
     completely before is left as it is.
     """
     spark = messages.sparkSession
-    if not _exists(spark, f"{staged_dir}/_SUCCESS"):
+    if not path_exists(spark, f"{staged_dir}/_SUCCESS"):
         most = 0  # no limit
         if rate:
             allowed = max(1, int(rate * seconds_per_trigger))
@@ -55,6 +50,7 @@ def send(
     checkpoint: str,
     rate: float | None = None,
     seconds_per_trigger: float = 1.0,
+    headers: list[str] | None = None,
 ) -> StreamingQuery:
     """Send the staged messages to the topic: all at once, or at most `rate` a second.
 
@@ -66,7 +62,7 @@ def send(
     if rate:
         most = rate * seconds_per_trigger * _bytes_per_message(spark, staged_dir)
         reader = reader.option("maxBytesPerTrigger", max(1, int(most)))
-    out = as_messages(reader.parquet(staged_dir), topic, value="value")
+    out = as_messages(reader.parquet(staged_dir), topic, headers=headers)
     if topic.is_kafka:
         writer = out.writeStream.format("kafka").options(**topic.kafka_options)
     else:
@@ -81,14 +77,17 @@ def publish(
     folder: str,
     rate: float | None = None,
     seconds_per_trigger: float = 1.0,
+    headers: list[str] | None = None,
 ) -> int:
     """Stage messages under `folder`, send every one to the topic, and return how many there are.
 
+    The columns named in `headers` are sent beside each value.
+
     Calling it again with the same folder sends only what was not sent yet.
     """
     spark = messages.sparkSession
     count = stage(messages, f"{folder}/staged", rate, seconds_per_trigger)
-    query = send(spark, f"{folder}/staged", topic, f"{folder}/checkpoint", rate, seconds_per_trigger)
+    query = send(spark, f"{folder}/staged", topic, f"{folder}/checkpoint", rate, seconds_per_trigger, headers)
     if rate:
         # a paced query runs until it is stopped
         query.processAllAvailable()
