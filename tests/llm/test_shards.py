@@ -38,3 +38,15 @@ def test_slots_are_gapless(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert number_slots(place(spark.range(0).withColumnRenamed("id", "doc_id"), cluster(1, 1, 1)), "doc_id").count() == 0
+
+
+def test_slots_with_clashing_names(spark):
+    names = ["s", "p", "before", "slot", "_part", "part", "key", "row", "start", "of", "n"]
+    rows = spark.range(100).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 9, F.col("id") % 3).alias("shard"), *(F.lit(c).alias(c) for c in names))
+    got = number_slots(rows, "doc_id")
+    assert got.columns == [*(c for c in rows.columns if c != "slot"), "slot"]
+    found = got.collect()
+    assert all(r[c] == c for r in found for c in names if c != "slot")
+    for shard in (None, 0, 1, 2):
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots))) and len(slots) >= 10

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.session import materialize, run_folder
@@ -77,18 +77,21 @@ def number_slots(rows: DataFrame, key: str, shard: str = "shard") -> DataFrame:
     """Add `slot`, which numbers the rows of each shard from 0 without gaps.
 
     Shards are cut by the hash of `key` into parts of about SLOT_ROWS rows; a part is numbered on
-    its own, from the number of rows in the parts before it.
+    its own, from the number of rows in the parts before it. Rows with equal keys, or none, are
+    numbered in any order. Rows without a shard are numbered as one shard. All other columns stay,
+    whatever their names, but for an earlier `slot`.
     """
-    spark = rows.sparkSession
-    folder = run_folder(spark, "slots")
-    sizes = rows.groupBy(shard).count().agg(F.max("count")).first()[0] or 1
-    parted = materialize(rows.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), key), F.lit(math.ceil(sizes / SLOT_ROWS)))), folder)
-    parted.createOrReplaceTempView(view := f"slots_{folder.rsplit('/', 1)[-1]}")
-    return spark.sql(f"""
-        WITH parts AS (SELECT `{shard}` AS s, _part AS p, count(*) AS n FROM {view} GROUP BY ALL),
-             before AS (SELECT s, p, sum(n) OVER (PARTITION BY s ORDER BY p) - n AS before FROM parts)
-        SELECT * EXCEPT (s, p, before, _part), before + row_number() OVER (PARTITION BY `{shard}`, _part ORDER BY `{key}`) - 1 AS slot
-        FROM {view} JOIN before ON s = `{shard}` AND p = _part""")
+    kept = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c != "slot")).alias("row")
+    held = rows.select(kept, F.col(f"`{shard}`").alias("shard"), F.col(f"`{key}`").alias("key"))
+    largest = held.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
+    part = F.pmod(F.xxhash64(F.lit("part"), "key"), F.lit(math.ceil(largest / SLOT_ROWS))).alias("part")
+    held = materialize(held.select("*", part), run_folder(rows.sparkSession, "slots"))
+    sizes = held.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("shard").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key"))
+    numbered = held.join(starts, F.col("shard").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
+    return numbered.select("row.*", (F.col("start") + place - 1).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
