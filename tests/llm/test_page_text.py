@@ -1,6 +1,7 @@
 import html as entities
 import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -66,3 +67,11 @@ def test_every_table_teaches(spark):
         model = fit_on_marked_pages(table)
         for html, text in table.distinct().select("html", main_text(model, table.html)).collect():
             assert LONG in text and "Home" not in text, html[:200]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!--", "<div>x", "<b>x", "<li>x", "</p>x", "<div></ul>", "<p><b>x", "&a", "<"])
+def test_malformed_pages_take_time_in_proportion(part):
+    """Invented pages of one broken part, repeated to a megabyte."""
+    start = time.process_time()
+    blocks = BlockReader(f"<p>{LONG}</p>" + part * (1_000_000 // len(part))).blocks
+    assert blocks[0].text == LONG and time.process_time() - start < 60

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -48,25 +49,25 @@ class BlockReader(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        # open elements, each with what the nearest named part around is: 1 main text, -1 something else, 0 nothing known
         self.open: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.unseen = self.links = 0
         self.feed(html.replace("<![", "<!"))
+        if re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            self.rawdata = ""  # a tag or comment without an end, which browsers drop too
         self.close()
         self.end_block()
 
-    def side(self) -> int:
-        """What the nearest named part around is: 1 main text, -1 something else, 0 nothing known."""
-        return next((side for _, side in reversed(self.open) if side), 0)
-
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tags, words = {t for t, _ in self.open}, text.split(" ")
+            words = text.split(" ")
             letters = sum(c.isalpha() for c in text)
-            side, n = self.side(), len(words)
-            found = [*(t in tags for t in TAGS), side > 0, side < 0, side == 0, n <= 3, 3 < n <= 10, 10 < n <= 30, n > 30,
+            side, n = self.open[-1][1] if self.open else 0, len(words)
+            found = [*(self.count[t] > 0 for t in TAGS), side > 0, side < 0, side == 0, n <= 3, 3 < n <= 10, 10 < n <= 30, n > 30,
                      text[-1] in ".!?…:\"”»)", 2 * self.linked > len(text), self.linked > 0, "©" in text or "|" in text, letters * 2 < len(text), True]
             self.blocks.append(Block(text, np.array(found, dtype=np.float64)))
         self.parts, self.linked = [], 0
@@ -78,7 +79,7 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in CLOSED_BY_SAME:
+        if tag in CLOSED_BY_SAME and self.count[tag]:
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
                     self.cut(i)
@@ -87,12 +88,14 @@ class BlockReader(HTMLParser):
                     break
         names = set(re.findall(r"[a-z]+", " ".join(re.sub(r"([a-z])([A-Z])", r"\1 \2", v or "") for k, v in attrs if k in ("class", "id", "role")).lower()))
         side = -1 if tag in ASIDE_TAGS or names & ASIDE_NAMES else 1 if tag in MAIN_TAGS or names & MAIN_NAMES else 0
-        self.open.append((tag, side))
+        self.open.append((tag, side or (self.open[-1][1] if self.open else 0)))
+        self.count[tag] += 1
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
     def cut(self, i: int) -> None:
         for tag, _ in self.open[i:]:
+            self.count[tag] -= 1
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
         del self.open[i:]
@@ -100,7 +103,7 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, -1, -1) if self.count[tag] else ():
             if self.open[i][0] == tag:
                 self.cut(i)
                 break
