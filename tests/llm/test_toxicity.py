@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitalspark.llm.toxicity import ALPHABET, DECAY, FRAGMENT, SPAN, ToxicityModel, fit_toxicity, padded, scored_toxicity, subsequences, toxicity_score
 from vitalspark.sources.tables import read_table
@@ -57,3 +58,14 @@ def test_odd_rows(spark):
     assert min(scores[:2]) > 0.5 > max(scores[2:])
     nothing = fit_toxicity(documents.limit(0), documents.select("doc_id", "toxic"))
     assert nothing is None and texts.select(toxicity_score(nothing, texts.text)).first()[0] == 0
+
+
+def test_two_documents_teach_however_they_are_dealt(spark):
+    """Invented texts under ids that put both, one or none of them into the part for probabilities."""
+    split = spark.range(2, 60).select("id", (F.pmod(F.xxhash64(F.lit("taught"), "id"), F.lit(5)) > 0).alias("taught")).collect()
+    taught, kept = ([r.id for r in split if r.taught is side][:2] for side in (True, False))
+    for a, b in (taught, kept, (taught[0], kept[0]), (kept[0], taught[0])):
+        documents = spark.createDataFrame([(a, "you zonk"), (b, "good morning")], "doc_id long, text string")
+        model = fit_toxicity(documents, spark.createDataFrame([(a, 1), (b, 0)], "doc_id long, toxic int"))
+        scores = {r[0]: r[1] for r in documents.select("doc_id", toxicity_score(model, documents.text)).collect()}
+        assert scores[a] >= scores[b]

@@ -177,7 +177,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     The sentences to learn from are fragments of FRAGMENT bytes: of toxic texts the one that tells
     most, of others their PER_TEXT most misleading ones. At first, runs of GRAM symbols that are
     frequent in toxic texts alone find them, then the machine itself, in ROUNDS rounds. A fifth of
-    the documents only turns the highest score of a text into a probability.
+    the documents only turns the highest score of a text into a probability; if the rest lacks a
+    label, all documents do both. A document without a label, or a null one, teaches nothing; a null
+    text counts as empty, and each row of a repeated id teaches.
     """
     known = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").cast("long").alias("label")).where("id is not null and label in (0, 1)")
     share = TRAINING_DOCUMENTS / max(1, known.count())
@@ -188,6 +190,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     sample = materialize(texts.join(F.broadcast(picked), "id").select("text", "label", (F.pmod(F.xxhash64(F.lit("taught"), "id"), F.lit(5)) > 0).alias("taught")), run_folder(documents.sparkSession, "sample"))
     if sample.select("label").distinct().count() < 2:
         return None
+    if sample.where("taught").select("label").distinct().count() < 2:
+        sample = sample.withColumn("taught", F.lit(True))
     telling = documents.sparkSession.sparkContext.broadcast(telling_grams(sample.where("taught")))
 
     def by_grams() -> Callable[[np.ndarray], np.ndarray]:
