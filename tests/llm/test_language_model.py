@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.llm import language_model
-from vitalspark.llm.language_model import Spelling, perplexity, score_texts, scored_texts, seat, spelled
+from vitalspark.llm.language_model import Model, Spelling, perplexity, score_texts, scored_texts, seat, spelled, word_chances
 from vitalspark.sources.tables import read_table
 
 
@@ -42,6 +42,18 @@ def test_spelling_is_a_distribution():
         assert model.chance((int(context) << 8) + np.arange(256)).sum() == pytest.approx(1)
 
 
+def test_words_leave_the_rest_to_spelling():
+    """Known words and the weight of new tables together have the probability of all words."""
+    words = pa.array([b"abba", b"", b"baab"], pa.binary())
+    places, n = np.unique(spelled(words)[0], return_counts=True)
+    customers, tables = np.array([7, 3, 1]), np.array([2, 1, 1])
+    model = Model(Spelling(places, n, 1), 11, 4)
+    spelling = np.exp(word_chances(words, np.zeros(3), np.zeros(3), model)) * 12 / 3
+    known = np.exp(word_chances(words, customers, tables, model))
+    assert known.sum() + 3 / 12 * (1 - spelling.sum()) == pytest.approx(1)
+    assert -np.inf < word_chances(pa.array([b"q" * 5000], pa.binary()), np.zeros(1), np.zeros(1), model)[0] < -1000
+
+
 def test_seats():
     customers = np.array([0, 1, 2, 50, 5000] * 200)
     tables = seat(customers, np.full(len(customers), 0.8), np.random.default_rng(0))
@@ -61,6 +73,18 @@ def test_the_word_before_counts(spark):
     assert got[50] > -5 and got[51] < got[50] - 40
 
 
+def test_shares_do_not_matter(spark, data_root, monkeypatch):
+    """Counts of pairs are exact: a pair seen once has half a customer left, however texts and pairs are cut."""
+    documents = read_table(spark, f"{data_root}/sf0.001", "documents")
+    learn = lambda: {r.doc_id: r.score for r in score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
+    whole = learn()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 5_000)
+    cut = learn()
+    assert whole.keys() == cut.keys()
+    assert all(cut[i] == pytest.approx(s, rel=0.03, abs=3) for i, s in whole.items())
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b"), (2, None), (2, None), (None, "a  A\x0b\x85"), (3, "x " * 50_000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("block", F.lit(1))

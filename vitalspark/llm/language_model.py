@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
+# tokens for each share of the pairs of words
+SHARE_TOKENS = 4_000_000
 # the draw of tables holds for this discount only
 DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT = 4
@@ -125,43 +127,59 @@ class Model(NamedTuple):
     tables: int
 
 
-def word_chances(words: pa.Array, customers: np.ndarray, model: Model, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word: probability and tables in the restaurant of all words, and the places of its bytes."""
+def orders(words: pa.Array, model: Model) -> np.ndarray:
+    """Logarithm of the weight of a new table for each word in the restaurant of all words."""
     places, starts = spelled(words)
-    pull = (STRENGTH + DISCOUNT * model.tables) * np.exp(np.add.reduceat(np.log(model.spelling.chance(places)), starts))
-    tables = seat(customers, pull, rng)
-    return (customers - DISCOUNT * tables + pull) / (model.customers + STRENGTH), tables, places
+    return np.log(STRENGTH + DISCOUNT * model.tables) + np.add.reduceat(np.log(model.spelling.chance(places)), starts)
+
+
+def _log(x: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(x)
+
+
+def word_chances(words: pa.Array, customers: np.ndarray, tables: np.ndarray, model: Model) -> np.ndarray:
+    """Logarithm of each word's probability in the restaurant of all words, in which it has these customers and tables.
+
+    Long words can be less likely than the smallest double.
+    """
+    return np.logaddexp(_log(customers - DISCOUNT * tables), orders(words, model)) - np.log(model.customers + STRENGTH)
 
 
 def parts(batch: pa.RecordBatch, size: int = 50_000) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, size) for i in range(0, batch.num_rows, size))
 
 
+def _seated(last: Broadcast[Model | None], sweep: int):
+    """Adds to each word its tables in the restaurant of all words, drawn under the last model."""
+
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in (part for whole in batches for part in parts(whole)):
+            customers = batch["customers"].to_numpy()
+            tables = seat(customers, np.exp(orders(batch["word"], last.value)), rng) if last.value else np.minimum(customers, 1)
+            yield pa.record_batch([*batch.columns, pa.array(tables)], names=[*batch.schema.names, "tables"])
+
+    return seats
+
+
 def fit_model(words: DataFrame, last: Model | None, sweep: int) -> Model:
-    """Seat all words (word, customers) under the last model, and spelling under the tables that this gives.
+    """The model that the tables of all words (word, customers, tables) give.
 
     The words' tables are summed by place, whose number the contexts of bytes bound.
     """
-    known = words.sparkSession.sparkContext.broadcast(last)
 
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
-            if known.value:
-                _, tables, places = word_chances(batch["word"], batch["customers"].to_numpy(), known.value, rng)
-            else:
-                tables, places = np.ones(batch.num_rows, dtype=np.int64), spelled(batch["word"])[0]
-            starts = np.flatnonzero(np.concatenate([[True], places[:-1] & 255 == 32]))
+            places, starts = spelled(batch["word"])
             found, at = np.unique(places, return_inverse=True)
-            ordered = np.bincount(at, np.repeat(tables, np.diff([*starts, len(places)]))).astype(np.int64)
-            yield pa.record_batch([pa.array(found), pa.array(ordered)], names=["place", "n"])
+            n = np.bincount(at, np.repeat(batch["tables"].to_numpy(), np.diff([*starts, len(places)]))).astype(np.int64)
+            yield pa.record_batch([pa.array(found), pa.array(n)], names=["place", "n"])
 
-    seated = words.where("customers > 0").select("word", "customers")
-    ordered = seated.mapInArrow(orders, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
-    places, n = ordered["place"].to_numpy(), ordered["n"].to_numpy()
-    customers = words.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
-    # the space that ends each word counts the tables among all words
-    return Model(Spelling(places, n, sweep, last.spelling if last else None), customers, int(n[places & 255 == 32].sum()))
+    seated = words.where("customers > 0").select("word", "tables")
+    by_place = seated.mapInArrow(ordered, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
+    customers, tables = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables"))).first()
+    return Model(Spelling(by_place["place"].to_numpy(), by_place["n"].to_numpy(), sweep, last.spelling if last else None), customers, tables)
 
 
 class Numbers(dict):
@@ -173,12 +191,13 @@ class Numbers(dict):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, all first bytes before all second ones: high bytes are mostly zero."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers, all first bytes before all second ones: high bytes are mostly zero."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd"), dtype=np.uint8).reshape(4, n).T.copy().view(np.int32).ravel()
+def _unpacked(data: bytes, n: int, kind: type = np.int32) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, size * n, "zstd"), dtype=np.uint8).reshape(size, n).T.copy().view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,16 +239,82 @@ def _pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found >> 32, found & 0xFFFFFFFF, at
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of each block, with the keys of both words and counts in training."""
-    for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-        sizes, keys = row["sizes"].flatten().to_numpy(), row["keys"].flatten().to_numpy()
-        before, word, at = _pairs(_unpacked(row["tokens"][0].as_py(), int(sizes.sum())))
-        learned = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), sizes)
-        n = np.bincount(at, learned, minlength=len(word)).astype(np.int64)
-        pairs = pa.record_batch([pa.array(np.full(len(word), row["block"][0].as_py())), pa.array(np.arange(len(word), dtype=np.int32)), pa.array(keys[before]), pa.array(keys[word]), pa.array(n)],
-                                names=["block", "place", "before", "key", "n"])
-        yield from parts(pairs)
+class BlockPairs:
+    """The different pairs of words of a block, in the order in which they are dealt out to `shares`.
+
+    A share has all occurrences of its pairs. `before` and `word` are places in the block's list of
+    words, `at` is the pair of each token, and `cuts` are the bounds of the shares.
+    """
+
+    def __init__(self, tokens: np.ndarray, numbers: np.ndarray, shares: int):
+        before, word, at = _pairs(tokens)
+        mixed = numbers[before].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + numbers[word].astype(np.uint64)
+        share = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.int64) % shares
+        order = np.lexsort((numbers[word], numbers[before], share))
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.before, self.word, self.at = before[order], word[order], place[at]
+        self.cuts = np.searchsorted(share[order], np.arange(shares + 1))
+
+
+def _dealt(shares: int):
+    """The pairs of each block with counts in training, one row for each share."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            sizes, numbers = row["sizes"].flatten().to_numpy(), row["numbers"].flatten().to_numpy()
+            pairs = BlockPairs(_unpacked(row["tokens"][0].as_py(), int(sizes.sum())), numbers, shares)
+            learned = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), sizes)
+            n = np.bincount(pairs.at, learned, minlength=len(pairs.word)).astype(np.int64)
+            before, word = numbers[pairs.before], numbers[pairs.word]
+            out = [(share, int(b - a), _packed(np.diff(before[a:b], prepend=0)), _packed(word[a:b]), _packed(n[a:b]))
+                   for share, (a, b) in enumerate(zip(pairs.cuts[:-1], pairs.cuts[1:], strict=True)) if b > a]
+            share, size, *packed = zip(*out, strict=True)
+            yield pa.record_batch([pa.array(share, pa.int32()), pa.array([row["block"][0].as_py()] * len(out)), pa.array(size, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
+                                  names=["share", "block", "size", "before", "word", "n"])
+
+    return deal
+
+
+DEALT = "share int, block long, size long, before binary, word binary, n binary"
+
+
+def _together(dealt: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of a share in ascending order with their counts, and the pair of each row sent."""
+    sizes = dealt["size"].to_pylist()
+    column = lambda name: [_unpacked(data, n, np.int64) for data, n in zip(dealt[name].to_pylist(), sizes, strict=True)]
+    before, word, n = np.concatenate([np.cumsum(b) for b in column("before")]), np.concatenate(column("word")), np.concatenate(column("n"))
+    order = np.lexsort((word, before))
+    before, word = before[order], word[order]
+    first = np.concatenate([[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])])
+    at = np.empty(len(order), dtype=np.int64)
+    at[order] = np.cumsum(first) - 1
+    return before[first], word[first], np.bincount(at, n).astype(np.int64), at
+
+
+def _counted(dealt: pa.Table) -> pa.Table:
+    """Pairs that occur more than once in training; of the others only how many each word has after and before it."""
+    before, word, n, _ = _together(dealt)
+    many, once = n > 1, n == 1
+    words, at = np.unique(np.concatenate([word[once], before[once]]), return_inverse=True)
+    after, ahead = (np.bincount(part, minlength=len(words)) for part in np.split(at, 2))
+    none = np.zeros(int(many.sum()), dtype=np.int64)
+    columns = {"share": np.full(len(none) + len(words), dealt["share"][0].as_py(), dtype=np.int32), "before": np.concatenate([before[many], words]),
+               "key": np.concatenate([word[many], words]), "n": np.concatenate([n[many], np.zeros_like(words)]),
+               "once_after": np.concatenate([none, after]), "once_before": np.concatenate([none, ahead])}
+    return pa.table(columns)
+
+
+def _kept(dealt: pa.Table, repeated: pa.Table) -> pa.Table:
+    """For each block, the customers that its pairs keep after discounts, in the order in which it dealt them."""
+    if not dealt.num_rows:
+        return pa.table([[], [], []], schema=pa.schema({"block": pa.int64(), "share": pa.int32(), "kept": pa.binary()}))
+    _, _, n, at = _together(dealt)
+    kept = np.where(n == 1, 1 - DISCOUNT, 0.0).astype(np.float32)
+    order = np.lexsort((repeated["key"].to_numpy(), repeated["before"].to_numpy()))
+    kept[n > 1] = n[n > 1] - repeated["seated"].to_numpy()[order] * (DISCOUNT / AVERAGED)
+    rows = np.split(kept[at], np.cumsum(dealt["size"].to_numpy())[:-1])
+    return pa.table([dealt["block"], dealt["share"], pa.array([_packed(r) for r in rows], pa.binary())], names=["block", "share", "kept"])
 
 
 def _reseated(sweep: int):
@@ -237,7 +322,8 @@ def _reseated(sweep: int):
         rng = np.random.default_rng([SWEEPS, sweep, TaskContext.get().partitionId()])
         for batch in batches:
             tables = seat(batch["n"].to_numpy(), batch["pull"].to_numpy(), rng)
-            yield pa.record_batch([batch["before"], batch["key"], batch["n"], pa.array(tables), batch["seated"]], names=["before", "key", "n", "tables", "seated"])
+            yield pa.record_batch([batch["share"], batch["before"], batch["key"], batch["n"], pa.array(tables), batch["seated"]],
+                                  names=["share", "before", "key", "n", "tables", "seated"])
 
     return seats
 
@@ -250,79 +336,89 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
     lower-cased, and one end of text; a null text has only its end. `n_known` tokens occur in
     training. `base_score` takes each token at its training count plus one. Rows may repeat.
 
-    Texts are cut into blocks of BLOCK_BYTES, whose different words and pairs of words travel to be
-    counted and again to get their scores. Pairs know their words by 64-bit hashes. A pair that occurs
-    once has one table, so sweeps only pass over the others. No task or executor holds all words.
+    Texts are cut into blocks of BLOCK_BYTES. All words are numbered, frequent ones first, and the
+    different pairs of each block are dealt out to shares by their numbers, packed, to be counted and
+    again to get their scores. A pair that occurs once has one table, so sweeps only pass over the
+    others. No task or executor holds all words.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), held.alias("held_out"), F.col(f"`{text_column}`").cast("binary").alias("text"))
     blocks = materialize(texts.mapInArrow(_blocks, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, n array<long>"), f"{folder}/blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "n")).alias("place", "word")).select("block", "place", "word.words", "word.n")
-    links = (blocks.select("block", "sizes", "held_out", "tokens", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"))
-             .mapInArrow(_linked, "block long, place int, before long, key long, n long"))
-    pairs = materialize(links.where("n > 0").groupBy("before", "key").agg(F.sum("n").alias("n")), f"{folder}/pairs")
-
-    once = F.count_if(F.col("n") == 1)
-    counted = words.groupBy(F.col("words").alias("word")).agg(F.sum("n").alias("count")).withColumn("key", F.xxhash64("word"))
-    counted = materialize(counted.join(pairs.groupBy("key").agg(once.alias("once_after")), "key", "left")
-                          .join(pairs.groupBy(F.col("before").alias("key")).agg(once.alias("once_before")), "key", "left").fillna(0), f"{folder}/words")
-    tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "n")).alias("place", "word")).select("block", "place", F.col("word.words").alias("word"), "word.n")
+
+    # the rows of each partition are numbered in turn, so numbers have few gaps and follow the frequency
+    counted = words.groupBy("word").agg(F.sum("n").alias("count")).sortWithinPartitions(F.desc("count")).withColumn("row", F.monotonically_increasing_id())
+    counted = materialize(counted, f"{folder}/words")
+    tokens, types, last = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.coalesce(F.max(F.shiftright("row", 33)), F.lit(0))).first()
+    counted = counted.select("word", "count", (F.col("row").bitwiseAND((1 << 33) - 1) * (last + 1) + F.shiftright("row", 33)).alias("key"))
+
+    numbers = words.select("block", "place", "word").join(counted, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "key", "count"))).alias("known"))
+    numbered = blocks.select("block", "ids", "held_out", "sizes", "tokens").join(numbers, "block")
+    numbered = materialize(numbered.select("block", "ids", "held_out", "sizes", "tokens", F.col("known.key").alias("numbers"), F.col("known.count").alias("counts")), f"{folder}/numbered")
+    shares = 1 + (numbered.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // SHARE_TOKENS
+    dealt = numbered.select("block", "held_out", "sizes", "tokens", "numbers").mapInArrow(_dealt(shares), DEALT)
+    pairs = materialize(dealt.groupBy("share").applyInArrow(_counted, "share int, before long, key long, n long, once_after long, once_before long"), f"{folder}/pairs")
+
+    once = pairs.where("n = 0").groupBy("key").agg(F.sum("once_after").alias("once_after"), F.sum("once_before").alias("once_before"))
+    counted = materialize(counted.join(once, "key", "left").fillna(0), f"{folder}/counted")
     # `seated` sums the tables of the sweeps that are averaged
-    repeated = pairs.where("n > 1").select("before", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("seated"))
-    model, averaged = None, counted.select("key", "count")
+    repeated = pairs.where("n > 1").select("share", "before", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("seated"))
+    model, averaged = None, None
     for sweep in range(SWEEPS):
         if sweep >= SWEEPS - AVERAGED:
             repeated = repeated.withColumn("seated", F.col("seated") + F.col("tables"))
-        now = (counted.join(repeated.groupBy("key").agg(F.sum("tables").alias("after")), "key", "left")
-               .join(repeated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("before")), "key", "left").fillna(0)
-               .select("word", "key", (F.col("once_after") + F.col("after")).alias("customers"), (F.col("once_before") + F.col("before")).alias("tables")))
-        now = materialize(now, f"{folder}/seated{sweep}")
+        sides = repeated.select(F.explode(F.array(F.struct("key", F.col("tables").alias("after"), F.lit(0).cast("long").alias("before")),
+                                                  F.struct(F.col("before").alias("key"), F.lit(0).cast("long").alias("after"), F.col("tables").alias("before")))).alias("side"))
+        sides = sides.groupBy("side.key").agg(F.sum("side.after").alias("after"), F.sum("side.before").alias("before"))
+        now = counted.join(sides, "key", "left").fillna(0).select(
+            "word", "key", (F.col("once_after") + F.col("after")).alias("customers"), (F.col("once_before") + F.col("before")).alias("opened"))
+        now = materialize(now.mapInArrow(_seated(spark.sparkContext.broadcast(model), sweep), "word binary, key long, customers long, opened long, tables long"), f"{folder}/seated{sweep}")
         model = fit_model(now, model, sweep)
         known = spark.sparkContext.broadcast(model)
 
-        def chances(batches: Iterator[pa.RecordBatch], known=known, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            rng = np.random.default_rng([sweep, 1, TaskContext.get().partitionId()])
+        def chances(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             for batch in (part for whole in batches for part in parts(whole)):
-                chance = word_chances(batch["word"], batch["customers"].to_numpy(), known.value, rng)[0]
-                yield pa.record_batch([batch["key"], pa.array(chance), pa.array(STRENGTH + DISCOUNT * batch["tables"].to_numpy())], names=["key", "chance", "pull"])
+                chance = word_chances(batch["word"], batch["customers"].to_numpy(), batch["tables"].to_numpy(), known.value)
+                yield pa.record_batch([batch["key"], pa.array(chance.astype(np.float32)), batch["opened"]], names=["key", "chance", "opened"])
 
-        found = materialize(now.mapInArrow(chances, "key long, chance double, pull double"), f"{folder}/chances{sweep}")
+        found = materialize(now.mapInArrow(chances, "key long, chance float, opened long"), f"{folder}/chances{sweep}")
         if sweep >= SWEEPS - AVERAGED:
-            averaged = averaged.join(found.select("key", F.col("chance").alias(f"chance{sweep}"), F.col("pull").alias(f"pull{sweep}")), "key")
+            of_sweep = found.select("key", F.col("chance").alias(f"chance{sweep}"), F.col("opened").alias(f"opened{sweep}"))
+            averaged = averaged.join(of_sweep, "key") if averaged else of_sweep
         if sweep < SWEEPS - 1:
-            pulled = repeated.join(found.select("key", "chance"), "key").join(found.select(F.col("key").alias("before"), "pull"), "before")
-            pulled = pulled.select("before", "key", "n", (F.col("pull") * F.col("chance")).alias("pull"), "seated")
-            repeated = materialize(pulled.mapInArrow(_reseated(sweep), "before long, key long, n long, tables long, seated long"), f"{folder}/repeated{sweep}")
+            pulled = repeated.join(found.select("key", "chance"), "key").join(found.select(F.col("key").alias("before"), "opened"), "before")
+            pull = (F.col("opened") * DISCOUNT + STRENGTH) * F.exp("chance")
+            pulled = pulled.select("share", "before", "key", "n", pull.alias("pull"), "seated")
+            repeated = materialize(pulled.mapInArrow(_reseated(sweep), "share int, before long, key long, n long, tables long, seated long"), f"{folder}/repeated{sweep}")
 
-    kept = pairs.where("n = 1").select("before", "key", F.lit(1 - DISCOUNT).alias("kept")).union(
-        repeated.select("before", "key", F.col("n") - F.col("seated") * (DISCOUNT / AVERAGED)))
-    kept = links.select("block", "place", "before", "key").join(kept, ["before", "key"]).select("block", "place", F.col("kept").cast("float"))
+    kept = dealt.groupBy("share").cogroup(repeated.select("share", "before", "key", "seated").groupBy("share")).applyInArrow(_kept, "block long, share int, kept binary")
     sweeps = range(SWEEPS - AVERAGED, SWEEPS)
-    numbers = ["place", "count", *(f"chance{i}" for i in sweeps), *(f"pull{i}" for i in sweeps)]
-    known_words = words.select("block", "place", F.xxhash64("words").alias("key")).join(averaged, "key").groupBy("block").agg(F.collect_list(F.struct(*numbers)).alias("known"))
+    values = [*(f"chance{i}" for i in sweeps), *(f"opened{i}" for i in sweeps)]
+    known_words = numbered.select("block", F.posexplode("numbers").alias("place", "key")).join(averaged, "key").groupBy("block").agg(F.collect_list(F.struct("place", *values)).alias("known"))
 
     def total(block: pa.Table, kept: pa.Table) -> pa.Table:
         known = block["known"].combine_chunks().flatten()
         order = np.argsort(known.field("place").to_numpy())
-        count, *rest = (known.field(name).to_numpy()[order] for name in numbers[1:])
-        column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes")}
-        sizes = column["sizes"].to_numpy()
-        before, word, at = _pairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())))
-        chance = np.zeros(len(word))
-        chance[kept["place"].to_numpy()] = kept["kept"].to_numpy()
-        chance += np.mean([pull[before] * of_word[word] for of_word, pull in zip(rest[:AVERAGED], rest[AVERAGED:], strict=True)], axis=0)
+        value = [known.field(name).to_numpy()[order].astype(np.float64) for name in values]
+        column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes", "numbers", "counts")}
+        sizes, count = column["sizes"].to_numpy(), column["counts"].to_numpy()
+        pairs = BlockPairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())), column["numbers"].to_numpy(), shares)
+        packed = dict(zip(kept["share"].to_pylist(), kept["kept"].to_pylist(), strict=True))
+        chance = np.concatenate([_unpacked(packed[i], int(n), np.float32) for i, n in enumerate(np.diff(pairs.cuts)) if n]).astype(np.float64)
+        chance = _log(chance)
+        for of_word, opened in zip(value[:AVERAGED], value[AVERAGED:], strict=True):
+            chance = np.logaddexp(chance, np.log((STRENGTH + DISCOUNT * opened) / AVERAGED)[pairs.before] + of_word[pairs.word])
         # each token has a follower, so a word has as many customers after it as it has tokens
-        chance /= count[before] + STRENGTH
+        chance -= np.log(count + STRENGTH)[pairs.before]
         text = np.repeat(np.arange(len(sizes)), sizes)
-        each = (count > 0)[word], np.log10((count + 1) / (tokens + types + 1))[word], np.log10(chance)
-        n_known, base, score = (np.bincount(text, x[at], minlength=len(sizes)) for x in each)
+        each = (count > 0)[pairs.word], np.log10((count + 1) / (tokens + types + 1))[pairs.word], chance / np.log(10)
+        n_known, base, score = (np.bincount(text, x[pairs.at], minlength=len(sizes)) for x in each)
         return pa.table([column["ids"], column["held_out"], column["sizes"], pa.array(n_known.astype(np.int64)), pa.array(np.full(len(sizes), tokens)), pa.array(base), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # read again, so that both sides have columns of their own
-    texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "sizes", "tokens").join(known_words, "block")
+    texts = spark.read.parquet(f"{folder}/numbered").join(known_words, "block")
     return (texts.groupBy("block").cogroup(kept.groupBy("block"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
