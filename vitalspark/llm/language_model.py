@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -239,6 +240,79 @@ def _pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found >> 32, found & 0xFFFFFFFF, at
 
 
+def _spread(shares: int):
+    """The words of each block with their places and counts in training, one row for each share of the words."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            words, n = row["words"].flatten(), row["n"].flatten().to_numpy()
+            share = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % shares
+            out = []
+            for i in np.unique(share).tolist():
+                place = np.flatnonzero(share == i)
+                text = b" ".join(words.take(pa.array(place)).to_pylist())
+                out.append((i, len(place), len(text), _packed(np.diff(place, prepend=0)), pa.compress(text, "zstd", asbytes=True), _packed(n[place])))
+            share, size, length, *packed = zip(*out, strict=True)
+            yield pa.record_batch([pa.array(share, pa.int32()), pa.array([row["block"][0].as_py()] * len(out)), pa.array(size, pa.int64()), *(pa.array(p, pa.binary()) for p in packed),
+                                   pa.array(length, pa.int64())], names=["share", "block", "size", "place", "words", "n", "length"])
+
+    return spread
+
+
+SPREAD = "share int, block long, size long, place binary, words binary, n binary, length long"
+NAMED = pa.schema({"share": pa.int32(), "block": pa.int64(), "size": pa.int64(), "place": pa.binary(), "keys": pa.binary(), "counts": pa.binary(),
+                   "word": pa.binary(), "key": pa.int64(), "count": pa.int64()})
+
+
+def _named(shares: int):
+    """Numbers the words of a share, frequent ones first: a row for each block, then one for each word."""
+
+    def name(spread: pa.Table) -> pa.Table:
+        sizes, share = spread["size"].to_pylist(), spread["share"][0].as_py()
+        words = pa.concat_arrays([pa.array(pa.decompress(data, length, "zstd", asbytes=True).split(b" "), pa.binary())
+                                  for data, length in zip(spread["words"].to_pylist(), spread["length"].to_pylist(), strict=True)]).dictionary_encode()
+        n = np.concatenate([_unpacked(data, size, np.int64) for data, size in zip(spread["n"].to_pylist(), sizes, strict=True)])
+        at = words.indices.to_numpy()
+        count = np.bincount(at, n).astype(np.int64)
+        order = np.argsort(-count, kind="stable")
+        key = np.empty(len(order), dtype=np.int64)
+        key[order] = np.arange(len(order)) * shares + share
+        cuts = np.cumsum(sizes)[:-1]
+        blocks = {"share": spread["share"], "block": spread["block"], "size": spread["size"], "place": spread["place"],
+                  "keys": [_packed(k) for k in np.split(key[at], cuts)], "counts": [_packed(c) for c in np.split(count[at], cuts)]}
+        each = {"share": np.full(len(order), share, dtype=np.int32), "word": words.dictionary.take(pa.array(order)), "key": key[order], "count": count[order]}
+        fill = lambda columns, n: pa.table([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in NAMED], schema=NAMED)
+        return pa.concat_tables([fill(blocks, len(sizes)), fill(each, len(order))])
+
+    return name
+
+
+def _placed(rows: list[dict], field: str, kind: type = np.int64) -> np.ndarray:
+    """One value for each word of a block, in the block's order, from the rows of all shares."""
+    out = np.empty(sum(r["size"] for r in rows), dtype=kind)
+    for r in rows:
+        out[np.cumsum(_unpacked(r["place"], r["size"], np.int64))] = _unpacked(r[field], r["size"], kind)
+    return out
+
+
+def _answered(shares: int, values: list[str]):
+    """The values of the words that each block has from a share, one after the other."""
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["key"].to_numpy())
+        value = [known[name].to_numpy()[order].astype(np.float32) for name in values]
+        out = []
+        for keys, size in zip(asked["keys"].to_pylist(), asked["size"].to_pylist(), strict=True):
+            at = _unpacked(keys, size, np.int64) // shares
+            out.append([_packed(v[at]) for v in value])
+        return pa.table([asked["block"], asked["share"], asked["size"], asked["place"], pa.array(out, pa.list_(pa.binary()))], names=["block", "share", "size", "place", "values"])
+
+    return answer
+
+
+ANSWERED = "block long, share int, size long, place binary, values array<binary>"
+
+
 class BlockPairs:
     """The different pairs of words of a block, in the order in which they are dealt out to `shares`.
 
@@ -262,7 +336,7 @@ def _dealt(shares: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            sizes, numbers = row["sizes"].flatten().to_numpy(), row["numbers"].flatten().to_numpy()
+            sizes, numbers = row["sizes"].flatten().to_numpy(), _placed(row["named"][0].as_py(), "keys")
             pairs = BlockPairs(_unpacked(row["tokens"][0].as_py(), int(sizes.sum())), numbers, shares)
             learned = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), sizes)
             n = np.bincount(pairs.at, learned, minlength=len(pairs.word)).astype(np.int64)
@@ -307,14 +381,13 @@ def _counted(dealt: pa.Table) -> pa.Table:
 
 def _kept(dealt: pa.Table, repeated: pa.Table) -> pa.Table:
     """For each block, the customers that its pairs keep after discounts, in the order in which it dealt them."""
-    if not dealt.num_rows:
-        return pa.table([[], [], []], schema=pa.schema({"block": pa.int64(), "share": pa.int32(), "kept": pa.binary()}))
     _, _, n, at = _together(dealt)
     kept = np.where(n == 1, 1 - DISCOUNT, 0.0).astype(np.float32)
     order = np.lexsort((repeated["key"].to_numpy(), repeated["before"].to_numpy()))
     kept[n > 1] = n[n > 1] - repeated["seated"].to_numpy()[order] * (DISCOUNT / AVERAGED)
     rows = np.split(kept[at], np.cumsum(dealt["size"].to_numpy())[:-1])
-    return pa.table([dealt["block"], dealt["share"], pa.array([_packed(r) for r in rows], pa.binary())], names=["block", "share", "kept"])
+    return pa.table([dealt["block"], dealt["share"], dealt["size"], pa.nulls(len(rows), pa.binary()), pa.array([[_packed(r)] for r in rows], pa.list_(pa.binary()))],
+                    names=["block", "share", "size", "place", "values"])
 
 
 def _reseated(sweep: int):
@@ -336,28 +409,25 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
     lower-cased, and one end of text; a null text has only its end. `n_known` tokens occur in
     training. `base_score` takes each token at its training count plus one. Rows may repeat.
 
-    Texts are cut into blocks of BLOCK_BYTES. All words are numbered, frequent ones first, and the
-    different pairs of each block are dealt out to shares by their numbers, packed, to be counted and
-    again to get their scores. A pair that occurs once has one table, so sweeps only pass over the
+    Texts are cut into blocks of BLOCK_BYTES. The different words of each block are dealt out to shares,
+    packed, to be counted and numbered, frequent ones first. So are its pairs of words, by these numbers.
+    Blocks get what they need for their scores in the same way. A pair that occurs once has one table, so sweeps only pass over the
     others. No task or executor holds all words.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), held.alias("held_out"), F.col(f"`{text_column}`").cast("binary").alias("text"))
     blocks = materialize(texts.mapInArrow(_blocks, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, n array<long>"), f"{folder}/blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "n")).alias("place", "word")).select("block", "place", F.col("word.words").alias("word"), "word.n")
-
-    # the rows of each partition are numbered in turn, so numbers have few gaps and follow the frequency
-    counted = words.groupBy("word").agg(F.sum("n").alias("count")).sortWithinPartitions(F.desc("count")).withColumn("row", F.monotonically_increasing_id())
-    counted = materialize(counted, f"{folder}/words")
-    tokens, types, last = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.coalesce(F.max(F.shiftright("row", 33)), F.lit(0))).first()
-    counted = counted.select("word", "count", (F.col("row").bitwiseAND((1 << 33) - 1) * (last + 1) + F.shiftright("row", 33)).alias("key"))
-
-    numbers = words.select("block", "place", "word").join(counted, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "key", "count"))).alias("known"))
-    numbered = blocks.select("block", "ids", "held_out", "sizes", "tokens").join(numbers, "block")
-    numbered = materialize(numbered.select("block", "ids", "held_out", "sizes", "tokens", F.col("known.key").alias("numbers"), F.col("known.count").alias("counts")), f"{folder}/numbered")
-    shares = 1 + (numbered.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // SHARE_TOKENS
-    dealt = numbered.select("block", "held_out", "sizes", "tokens", "numbers").mapInArrow(_dealt(shares), DEALT)
+    shares = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // SHARE_TOKENS
+    named = blocks.select("block", "words", "n").mapInArrow(_spread(shares), SPREAD).groupBy("share").applyInArrow(
+        _named(shares), "share int, block long, size long, place binary, keys binary, counts binary, word binary, key long, count long")
+    named = materialize(named, f"{folder}/named")
+    counted, asked = named.where("block is null").select("word", "count", "key"), named.where("block is not null")
+    tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+
+    numbers = asked.groupBy("block").agg(F.collect_list(F.struct("size", "place", "keys", "counts")).alias("named"))
+    numbered = materialize(blocks.select("block", "ids", "held_out", "sizes", "tokens").join(numbers, "block"), f"{folder}/numbered")
+    dealt = numbered.select("block", "held_out", "sizes", "tokens", "named").mapInArrow(_dealt(shares), DEALT)
     pairs = materialize(dealt.groupBy("share").applyInArrow(_counted, "share int, before long, key long, n long, once_after long, once_before long"), f"{folder}/pairs")
 
     once = pairs.where("n = 0").groupBy("key").agg(F.sum("once_after").alias("once_after"), F.sum("once_before").alias("once_before"))
@@ -392,19 +462,20 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
             pulled = pulled.select("share", "before", "key", "n", pull.alias("pull"), "seated")
             repeated = materialize(pulled.mapInArrow(_reseated(sweep), "share int, before long, key long, n long, tables long, seated long"), f"{folder}/repeated{sweep}")
 
-    kept = dealt.groupBy("share").cogroup(repeated.select("share", "before", "key", "seated").groupBy("share")).applyInArrow(_kept, "block long, share int, kept binary")
+    kept = dealt.groupBy("share").cogroup(repeated.select("share", "before", "key", "seated").groupBy("share")).applyInArrow(_kept, ANSWERED)
     sweeps = range(SWEEPS - AVERAGED, SWEEPS)
     values = [*(f"chance{i}" for i in sweeps), *(f"opened{i}" for i in sweeps)]
-    known_words = numbered.select("block", F.posexplode("numbers").alias("place", "key")).join(averaged, "key").groupBy("block").agg(F.collect_list(F.struct("place", *values)).alias("known"))
-
-    def total(block: pa.Table, kept: pa.Table) -> pa.Table:
-        known = block["known"].combine_chunks().flatten()
-        order = np.argsort(known.field("place").to_numpy())
-        value = [known.field(name).to_numpy()[order].astype(np.float64) for name in values]
-        column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes", "numbers", "counts")}
-        sizes, count = column["sizes"].to_numpy(), column["counts"].to_numpy()
-        pairs = BlockPairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())), column["numbers"].to_numpy(), shares)
-        packed = dict(zip(kept["share"].to_pylist(), kept["kept"].to_pylist(), strict=True))
+    answers = asked.select("share", "block", "size", "place", "keys").groupBy("share").cogroup(
+        averaged.withColumn("share", (F.col("key") % shares).cast("int")).groupBy("share")).applyInArrow(_answered(shares, values), ANSWERED)
+
+    def total(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, words = answers.to_pylist(), block["named"][0].as_py()
+        of_words = [r | dict(zip(values, r["values"], strict=True)) for r in rows if r["place"] is not None]
+        value = [_placed(of_words, name, np.float32).astype(np.float64) for name in values]
+        column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes")}
+        sizes, count = column["sizes"].to_numpy(), _placed(words, "counts")
+        pairs = BlockPairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())), _placed(words, "keys"), shares)
+        packed = {r["share"]: r["values"][0] for r in rows if r["place"] is None}
         chance = np.concatenate([_unpacked(packed[i], int(n), np.float32) for i, n in enumerate(np.diff(pairs.cuts)) if n]).astype(np.float64)
         chance = _log(chance)
         for of_word, opened in zip(value[:AVERAGED], value[AVERAGED:], strict=True):
@@ -418,8 +489,8 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # read again, so that both sides have columns of their own
-    texts = spark.read.parquet(f"{folder}/numbered").join(known_words, "block")
-    return (texts.groupBy("block").cogroup(kept.groupBy("block"))
+    texts = spark.read.parquet(f"{folder}/numbered")
+    return (texts.groupBy("block").cogroup(kept.union(answers).groupBy("block"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
