@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from vitalspark.llm import components
 from vitalspark.llm.components import connected_components
 
 
@@ -37,3 +38,9 @@ def test_components(spark, case):
     links = spark.createDataFrame(CASES[case], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert {k: v for k, v in got.items() if k != v} == {k: v for k, v in plain_components(CASES[case]).items() if k != v}
+
+
+def test_unfinished_components_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(components, "TURNS", 1)
+    with pytest.raises(RuntimeError, match="still change"):
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vitalspark.session import materialize, run_folder
 
+TURNS = 1000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each linked node, the smallest node that links reach: columns node, component.
@@ -15,19 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     node without links to others is not listed. Each round writes its links to the shared folder:
     first every node passes its larger neighbours on to its smallest one, then every node its
     smaller neighbours. The rounds end when nothing changes, with each node linked to its
-    component alone. The number of rounds grows with the logarithm of the number of nodes.
+    component alone. The number of rounds grows with the logarithm of the number of nodes; if TURNS do
+    not suffice, an error is raised.
     """
     folder = run_folder(links.sparkSession, "components")
     a, b = (F.col(f"`{c}`").cast("long") for c in links.columns)
     edges = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"), (a != b).alias("other"))
              .where("other").select("node", "to").distinct())
     before = None
-    for turn in range(1000):
+    for turn in range(TURNS):
         edges = materialize(edges if before is None else _small_star(_large_star(edges)), f"{folder}/{turn}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
             break
         before = now
+    else:
+        raise RuntimeError(f"links still change after {TURNS} rounds")
     return edges.select("node", F.col("to").alias("component"))
 
 
