@@ -50,3 +50,9 @@ def test_nothing_to_mix(spark):
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert mix_documents(one, labelled, {"x": 1.0}).first().rate == 0
     assert mix_documents(one, one.selectExpr("text", "'x' AS domain"), {"x": 1.0}).first().rate == 1
+
+
+def test_missed_targets_are_told(spark):
+    table = spark.createDataFrame([(10, [0.9, 0.1]), (10, [0.2, 0.8])], "tokens long, posterior array<double>")
+    with pytest.warns(UserWarning, match="after 1 steps"):
+        fit_rates(table, [30.0, 8.0], steps=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StringIndexer
@@ -54,7 +56,8 @@ def fit_rates(rows: DataFrame, targets: list[float], *, steps: int = 200, tolera
     at rate 1. In that scale no step of length 1 overshoots. Each step is one aggregation over
     `rows`; the steps since the last written table are repeated in each row from their few numbers.
     Rates start alike, at the ratio of all targets to all tokens, and stop changing once each domain
-    is within `tolerance` of its target, or after `steps`. A domain without tokens stays without.
+    is within `tolerance` of its target, or after `steps`, with a
+    warning that names the tokens reached. A domain without tokens stays without.
     """
     folder = run_folder(rows.sparkSession, "rates")
     domains = range(len(targets))
@@ -71,10 +74,14 @@ def fit_rates(rows: DataFrame, targets: list[float], *, steps: int = 200, tolera
         along = lambda step: sum((F.col("posterior")[d] * step[d] for d in domains), F.lit(0.0))
         return F.aggregate(moves, rate, lambda r, step: F.greatest(F.lit(0.0), r - along(step)))
 
-    for turn in range(steps if sum(mass) else 0):
-        errors = [got - target for got, target in zip(rows.agg(*sums(now())).first(), targets, strict=True)]
+    for turn in range(steps + 1 if sum(mass) else 0):
+        reached = list(rows.agg(*sums(now())).first())
+        errors = [got - target for got, target in zip(reached, targets, strict=True)]
         if all(abs(e) <= tolerance * t or not m for e, t, m in zip(errors, targets, mass, strict=True)):
             break
+        if turn == steps:
+            warnings.warn(f"after {steps} steps the domains have {reached} tokens instead of {targets}", stacklevel=2)
+            break
         taken.append([e / m if m else 0.0 for e, m in zip(errors, mass, strict=True)])
         if len(taken) == STEPS_AT_ONCE:
             rows, taken = materialize(rows.withColumn("rate", now()), f"{folder}/{turn}"), []
