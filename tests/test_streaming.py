@@ -10,6 +10,7 @@ from vitalspark.plans import messages as PM
 from vitalspark.plans import scoring as PS
 from vitalspark.plans import streams as ST
 from vitalspark.sources.topic import Topic
+from vitalspark.streaming.jobs import reason_counts
 from vitalspark.streaming.ledger import latest
 
 
@@ -68,6 +69,17 @@ def test_running_confusion_matches_batch(spark, sf01):
     assert got.n_scored == scored.count() and got.n_labelled == counts.n and got.tp == counts.tp
 
 
+def _parses(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("from_json(")
+
+
+def test_counting_reasons_parses_bodies_no_more_than_decoding(spark, sf001, capsys):
+    messages = PM.heart_messages(spark, sf001)
+    decoding = _parses(MS.with_reasons(MS.decode(messages)), capsys)
+    assert 0 < _parses(reason_counts(messages), capsys) <= decoding
+
+
 def test_quarantine_counts_match_batch(spark, sf01):
     got = {r.reason: r.n for r in ST.stream_quarantine_counts(spark, sf01).collect()}
     bad = PM.quarantine_bad_messages(spark, sf01).select(F.explode("reasons").alias("r")).groupBy("r").count()

@@ -122,14 +122,16 @@ def class_balance(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dic
     return running_totals(stream, out_dir, checkpoint, count, ["label"], trigger)
 
 
-def quarantine_counts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count of messages per quarantine reason; a message counts once per reason."""
+def reason_counts(messages: DataFrame) -> DataFrame:
+    """Number of messages per quarantine reason; a message counts once per reason."""
+    # a plain explode is given a filter on `reasons`, which would parse each body again for every use of a field
+    reasons = _decoded(messages).select(F.explode_outer("reasons").alias("reason")).where("reason IS NOT NULL")
+    return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
-    def count(messages: DataFrame) -> DataFrame:
-        reasons = _decoded(messages).select(F.explode("reasons").alias("reason"))
-        return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
-    return running_totals(stream, out_dir, checkpoint, count, ["reason"], trigger)
+def quarantine_counts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running count of messages per quarantine reason."""
+    return running_totals(stream, out_dir, checkpoint, reason_counts, ["reason"], trigger)
 
 
 def model_scorable(model: PipelineModel, spec: TableSpec = DEFAULT_SPEC) -> Column:
