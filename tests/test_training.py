@@ -5,9 +5,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from vitalspark.operators import features as FT
 from vitalspark.operators import metrics as M
+from vitalspark.operators import models as MD
 from vitalspark.plans import features as PF
 from vitalspark.plans import training as T
+from vitalspark.spec import NUMERIC_SPEC
 
 
 def _accuracy(df):
@@ -145,3 +148,13 @@ def test_saved_models_are_evaluated_on_the_same_records(spark, data_root):
     assert {"logreg_numeric", "logreg_full", "random_forest", "mlp"} < rows.keys()
     assert len({(r.n, r.tp + r.fn) for r in rows.values()}) == 1
     assert all(r.n == r.tp + r.fp + r.tn + r.fn for r in rows.values())
+
+
+def test_classifiers_get_rows_in_equal_shares(spark):
+    row = [F.col("id").cast("double").alias(c) for c in NUMERIC_SPEC.numeric] + [(F.col("id") % 2).alias("label")]
+    few, many = (spark.range(0, n, 1, parts).select(*row) for n, parts in ((40, 3), (4_000, 1)))
+    train = few.unionByName(many)
+    with MD._encoded(FT.fit_features(train, NUMERIC_SPEC), train, "label") as rows:
+        shares = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4_040
+    assert max(shares) <= 2 * 4_040 / spark.sparkContext.defaultParallelism

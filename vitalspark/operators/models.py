@@ -42,12 +42,25 @@ def classifier(kind: str, width: int | None = None, label: str = "label", **over
     raise ValueError(f"unknown model kind {kind!r}")
 
 
+def evenly_dealt(rows: DataFrame) -> DataFrame:
+    """Rows in equal shares for all cores, or as they are when one task reads them all.
+
+    Every pass of a solver waits for its largest share, and a table's files differ in size.
+    """
+    shares, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(-(-shares // cores) * cores) if shares > 1 else rows
+
+
 @contextmanager
 def _encoded(features: PipelineModel, train: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Encoded training rows, persisted while classifiers iterate over them, so that the feature
-    stages run once for all models."""
-    rows = features.transform(train).select(FEATURES, F.col(label).cast("double").alias(label))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Encoded training rows, kept while classifiers are fitted, so that the feature stages run
+    once for all models.
+
+    They are kept on disk: classifiers read them a few times only, and iterate over a copy of
+    their own, which needs the memory.
+    """
+    rows = features.transform(evenly_dealt(train))
+    rows = rows.select(FEATURES, F.col(label).cast("double").alias(label)).persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
