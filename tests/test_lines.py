@@ -172,6 +172,43 @@ def _sent_by_trigger(spark, topic_dir):
     return counts
 
 
+def test_a_paced_send_reaches_its_rate(spark, tmp_path):
+    from vitalspark.sources.topic import Topic
+    from vitalspark.streaming.outbox import publish
+
+    # messages of different lengths, so that files with equally many differ in size
+    rows = spark.range(0, 75_000, 1, 1).selectExpr("concat(id, repeat(uuid(), cast(id / 25000 as int))) AS value")
+    topic = Topic("t", path=str(tmp_path / "topic"))
+    assert publish(rows, topic, str(tmp_path / "out"), rate=25_000) == 75_000
+    assert [n for n in _sent_by_trigger(spark, topic.path) if n] == [25_000] * 3
+
+
+def test_small_files_beside_a_full_one_leave_together(spark, tmp_path):
+    from vitalspark.sources.topic import Topic
+    from vitalspark.streaming.outbox import publish
+
+    rows = spark.range(9_400).selectExpr("uuid() AS value")
+    staged = str(tmp_path / "out" / "staged")
+    rows.limit(9_000).coalesce(1).write.parquet(staged)
+    rows.limit(400).repartition(100).write.mode("append").parquet(staged)
+    topic = Topic("t", path=str(tmp_path / "topic"))
+    assert publish(rows, topic, str(tmp_path / "out"), rate=10_000) == 9_400
+    sent = [n for n in _sent_by_trigger(spark, topic.path) if n]
+    assert len(sent) < 10 and max(sent) <= 10_000 and sum(sent) == 9_400
+
+
+def test_a_repeated_header_name_keeps_its_last_field(spark):
+    from vitalspark.operators.lines import message_json
+
+    rows = spark.createDataFrame(
+        [(1, ["a", "b", "a", "c"], ["1", "2", "3", "4"]), (2, ["a", "b", "a", "c"], ["1", "2"]),
+         (3, ["a", "b"], ["1", "2", "3"]), (4, ["a", "a"], [""])],
+        "id int, names array<string>, fields array<string>",
+    )
+    got = {r.id: json.loads(r.value) for r in rows.select("id", message_json(F.col("names"), F.col("fields")).alias("value")).collect()}
+    assert got == {1: {"b": "2", "a": "3", "c": "4"}, 2: {"a": "1", "b": "2"}, 3: {"a": "1", "b": "2"}, 4: {"a": ""}}
+
+
 def test_many_small_files_leave_together(spark, tmp_path):
     from vitalspark.sources.topic import Topic
     from vitalspark.streaming.outbox import publish

@@ -133,10 +133,15 @@ def deduplicated_pairs(names: Column, values: Column) -> Column:
     """(name, value) pairs by position up to the shorter array; a repeated name keeps its last."""
     n = F.least(F.size(names), F.size(values))
     pairs = F.slice(F.arrays_zip(names.alias("name"), values.alias("value")), 1, n)
-    return F.filter(
-        pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(n - i - 1, F.lit(1))), p["name"])
-        | (i + 1 == n)
-    )
+
+    def last_of_each(found: Column) -> Column:
+        return F.filter(
+            found, lambda p, i: ~F.array_contains(F.slice(found["name"], i + 2, F.size(found)), p["name"])
+        )
+
+    # As the element of an array the pairs are a variable, made once and not again for each pair.
+    repeated = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(repeated, F.transform(F.array(pairs), last_of_each)[0]).otherwise(pairs)
 
 
 def message_json(names: Column, values: Column) -> Column:

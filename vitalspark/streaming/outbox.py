@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalspark.session import path_exists
 from vitalspark.sources.topic import Topic, as_messages, stored
 
-# A trigger that may send more messages than fit one staged file finds them in several, for as many tasks.
+# A trigger that may send more messages than this finds them in several equal files, for as many tasks.
 FILE_MESSAGES = 10_000
 FILES_PER_TRIGGER = 32
 
@@ -22,25 +22,39 @@ FILES_PER_TRIGGER = 32
 def stage(messages: DataFrame, staged_dir: str, rate: float | None = None, seconds_per_trigger: float = 1.0) -> int:
     """Write prepared messages (`value`, and any other columns) once; returns how many are staged.
 
-    With a `rate`, no file holds more than one trigger may send. A folder that was staged
-    completely before is left as it is.
+    With a `rate`, full files hold equal shares of what one trigger may send. A folder that was
+    staged completely before is left as it is.
     """
     spark = messages.sparkSession
     if not path_exists(spark, f"{staged_dir}/_SUCCESS"):
         most = 0  # no limit
         if rate:
             allowed = max(1, int(rate * seconds_per_trigger))
-            most = min(allowed, max(FILE_MESSAGES, allowed // FILES_PER_TRIGGER))
+            most = allowed // min(FILES_PER_TRIGGER, max(1, allowed // FILE_MESSAGES))
         messages.write.mode("overwrite").option("maxRecordsPerFile", most).parquet(staged_dir)
     return spark.read.parquet(staged_dir).count()
 
 
-def _bytes_per_message(spark: SparkSession, staged_dir: str) -> float:
-    """The fewest bytes that a message takes in any staged file."""
+def _trigger_limit(spark: SparkSession, staged_dir: str, allowed: float) -> dict[str, int]:
+    """The reader's option by which a trigger surely takes at most `allowed` messages, or one file.
+
+    Counting files by the fullest one suits full files. Many small files beside a full one leave
+    together when counted in bytes, by the fewest that a message takes in any file.
+    """
     files = spark.read.parquet(staged_dir).groupBy("_metadata.file_path").agg(
-        (F.max("_metadata.file_size") / F.count("*")).alias("bytes")
+        F.count("*").alias("messages"), F.max("_metadata.file_size").alias("size")
     )
-    return files.agg(F.min("bytes")).first()[0] or 1.0
+    found = files.agg(
+        F.count("*").alias("files"), F.max("messages").alias("fullest"), F.sum("size").alias("total"),
+        F.max("size").alias("largest"), F.min(F.col("size") / F.col("messages")).alias("least"),
+    ).first()
+    if not found.files:
+        return {"maxFilesPerTrigger": 1}
+    together, size = max(1, int(allowed // found.fullest)), int(allowed * found.least)
+    # a trigger ends before the file that would exceed its bytes, so it may lack one of the largest
+    if size > found.largest and found.total / (size - found.largest) < found.files / together:
+        return {"maxBytesPerTrigger": size}
+    return {"maxFilesPerTrigger": together}
 
 
 def send(
@@ -55,13 +69,12 @@ def send(
     """Send the staged messages to the topic: all at once, or at most `rate` a second.
 
     A paced send takes as many files in each trigger as surely hold no more messages than the
-    rate allows, judged by their size, and one file at least. So its time follows the messages
-    and not the number of files, and a high rate is shared by many tasks.
+    rate allows, and one file at least. So its time follows the messages and not the number of
+    files, and a high rate is shared by many tasks.
     """
     reader = spark.readStream.schema(spark.read.parquet(staged_dir).schema)
     if rate:
-        most = rate * seconds_per_trigger * _bytes_per_message(spark, staged_dir)
-        reader = reader.option("maxBytesPerTrigger", max(1, int(most)))
+        reader = reader.options(**_trigger_limit(spark, staged_dir, rate * seconds_per_trigger))
     out = as_messages(reader.parquet(staged_dir), topic, headers=headers)
     if topic.is_kafka:
         writer = out.writeStream.format("kafka").options(**topic.kafka_options)
