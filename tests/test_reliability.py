@@ -95,3 +95,10 @@ def test_codes_follow_the_order_of_names_over_many_ranges(spark, tmp_path):
         assert [r.site_index for r in got.orderBy("site").collect()] == list(range(5000))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_row_is_made_ready_once_for_all_scorers(spark, sf001):
+    from vitalspark.plans.scoring import batch_score_logreg
+
+    plan = batch_score_logreg(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("cast(age") == 1

@@ -99,7 +99,7 @@ def score_with(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFra
     """
     values = F.array(*[F.col(f).cast("double") for f in FEATURE_FIELDS])
 
-    def scored(m: Column) -> Column:
+    def scored(m: Column, values: Column) -> Column:
         usable = F.forall(m["slots"], lambda s: _usable(s, F.element_at(values, s["field"])))
         margin = F.aggregate(
             m["slots"], m["intercept"],
@@ -108,7 +108,9 @@ def score_with(df: DataFrame, scorers: list[Scorer], keep: list[str]) -> DataFra
         score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
         return F.when(usable, F.struct(m["model_id"].alias("model_id"), score.alias("score"), m["threshold"].alias("_threshold")))
 
-    out = df.select(*keep, F.inline(F.array_compact(F.transform(_parameters(scorers), scored))))
+    # As the element of an array the values are a variable, made once for a row and not for each slot.
+    scores = F.transform(F.array(values), lambda v: F.transform(_parameters(scorers), lambda m: scored(m, v)))[0]
+    out = df.select(*keep, F.inline(F.array_compact(scores)))
     prediction = F.when(F.col("score") > F.col("_threshold"), F.lit(1.0)).otherwise(F.lit(0.0))
     return out.select("model_id", *keep, "score", prediction.alias("prediction"))
 
