@@ -102,3 +102,13 @@ def test_a_row_is_made_ready_once_for_all_scorers(spark, sf001):
 
     plan = batch_score_logreg(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("cast(age") == 1
+
+
+def test_added_messages_are_parsed_once(spark, sf001):
+    from vitalspark.plans.features import full_rows
+    from vitalspark.plans.retraining import added_rows
+
+    test = full_rows(spark, sf001).withColumnRenamed("output", "label")
+    plan = added_rows(spark, sf001, test)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not any("Filter" in line and "from_json" in line for line in plan.splitlines())

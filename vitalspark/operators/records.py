@@ -72,14 +72,19 @@ def usable_numeric(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.filter(cond)
 
 
-def usable_full(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """Rows a full model can use: label 0/1, all 13 fields present, codes within domain."""
+def is_usable_full(label: str = LABEL) -> Column:
+    """Whether a full model can use a row: label 0/1, all 13 fields present, codes within domain."""
     cond = F.col(label).isin(0, 1)
     for c in FEATURE_FIELDS:
         cond = cond & present(c)
     for c in CODE_FIELDS:
         cond = cond & in_domain(c)
-    return df.filter(cond)
+    return cond
+
+
+def usable_full(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Rows a full model can use."""
+    return df.filter(is_usable_full(label))
 
 
 def complete(df: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFrame:

@@ -11,6 +11,7 @@ from vitalspark.operators import messages as MS
 from vitalspark.operators import metrics as M
 from vitalspark.operators import models as MD
 from vitalspark.operators import records as R
+from vitalspark.operators.rows import rows_where
 from vitalspark.plans.features import full_rows, numeric_rows
 from vitalspark.plans.files import ingest_record_files
 from vitalspark.plans.messages import heart_messages
@@ -102,9 +103,10 @@ def added_rows(spark: SparkSession, tables_dir: str, test: DataFrame) -> DataFra
     """
     lines = ingest_record_files(spark, tables_dir).select(F.lit("lines").alias("source"), *RECORD_FIELDS)
     messages = MS.decode(MS.dedupe_positions(heart_messages(spark, tables_dir)))
-    rows = lines.unionByName(messages.select(F.lit("messages").alias("source"), *RECORD_FIELDS))
-    finite = F.abs("oldpeak") < float("inf")
-    rows = R.usable_full(rows).filter(finite).withColumnRenamed(LABEL, "label")
+    usable = R.is_usable_full() & (F.abs("oldpeak") < float("inf"))
+    # each message is parsed once and not again for each condition
+    messages = rows_where(messages.select(F.lit("messages").alias("source"), *RECORD_FIELDS), usable)
+    rows = lines.filter(usable).unionByName(messages).withColumnRenamed(LABEL, "label")
     same = [*FEATURE_FIELDS, "label"]
     return rows.join(test.select(same).distinct(), same, "left_anti").select("source", *same)
 
