@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +93,15 @@ def test_odd_rows(spark):
     assert sorted(r.n_tokens for r in got) == [1, 1, 3, 4, 50_001] and all(r.score < 0 for r in got)
     assert score_texts(documents.limit(0), F.lit(False)).count() == 0
     assert {r.n_known for r in score_texts(documents, F.lit(True)).collect()} == {0}
+
+
+def test_disk_holds_only_what_scores_are_read_from(spark):
+    """Tables of earlier steps are gone, and the scores can be read again."""
+    documents = spark.createDataFrame([(i, f"a b{i % 7} c a") for i in range(50)], "doc_id long, text string")
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent / "vitalspark/language_model"
+    before = set(root.glob("*"))
+    scores = score_texts(documents, F.col("doc_id") % 5 == 0)
+    (folder,) = set(root.glob("*")) - before
+    assert {p.name for p in folder.iterdir()} == {"blocks", "named", "answers"}
+    assert sorted(scores.collect()) == sorted(scores.collect())
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

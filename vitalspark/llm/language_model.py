@@ -10,8 +10,8 @@ predictive probabilities of several sweeps are averaged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.quality import held_out
+from vitalspark.llm.words import Words
 from vitalspark.session import materialize, run_folder
 from vitalspark.sources.tables import read_table
 
@@ -32,6 +33,8 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT = 4
 END = b""
 SWEEPS, AVERAGED = 3, 2
+# words whose bytes are looked up at once
+PART = 50_000
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -110,9 +113,12 @@ class Spelling:
 
 def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The places of all bytes of the words, each ended by a space, and where each word starts."""
-    text = np.frombuffer(b" ".join(words.to_pylist()) + b" ", dtype=np.uint8).astype(np.int64)
-    starts = np.concatenate([[0], np.flatnonzero(text == 32)[:-1] + 1])
-    position = np.arange(len(text)) - np.repeat(starts, np.diff([*starts, len(text)]))
+    bounds = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1]
+    word = np.repeat(np.arange(len(words)), np.diff(bounds))
+    text = np.full(len(word) + len(words), 32, dtype=np.int64)
+    text[np.arange(len(word)) + word] = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
+    starts = bounds[:-1] - bounds[0] + np.arange(len(words))
+    position = np.arange(len(text)) - np.repeat(starts, np.diff(bounds) + 1)
     back = lambda k: np.where(position >= k, np.concatenate([np.full(k, 32), text[:-k]])[: len(text)], 32)
     context = back(1)
     for k in range(2, CONTEXT + 1):
@@ -139,268 +145,337 @@ def _log(x: np.ndarray) -> np.ndarray:
         return np.log(x)
 
 
-def word_chances(words: pa.Array, customers: np.ndarray, tables: np.ndarray, model: Model) -> np.ndarray:
+def word_chances(words: pa.Array, customers: np.ndarray, tables: np.ndarray, model: Model, order: np.ndarray | None = None) -> np.ndarray:
     """Logarithm of each word's probability in the restaurant of all words, in which it has these customers and tables.
 
-    Long words can be less likely than the smallest double.
+    `order` is what `orders` gives, if it is known. Long words can be less likely than the smallest double.
     """
-    return np.logaddexp(_log(customers - DISCOUNT * tables), orders(words, model)) - np.log(model.customers + STRENGTH)
+    return np.logaddexp(_log(customers - DISCOUNT * tables), orders(words, model) if order is None else order) - np.log(model.customers + STRENGTH)
 
 
-def parts(batch: pa.RecordBatch, size: int = 50_000) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, size) for i in range(0, batch.num_rows, size))
+def fit_model(seated: DataFrame, last: Model | None, sweep: int) -> Model:
+    """The model that the tables of all words give.
 
+    The words' tables are summed by place, whose number the contexts of bytes bound.
+    """
 
-def _seated(last: Broadcast[Model | None], sweep: int):
-    """Adds to each word its tables in the restaurant of all words, drawn under the last model."""
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            words, tables = _words(*row[:2]), _unpacked(row[4])
+            for i in range(0, len(words), PART):
+                place, starts = spelled(words[i : i + PART])
+                n = np.repeat(tables[i : i + PART], np.diff(starts, append=len(place)))
+                found, at = np.unique(place[n > 0], return_inverse=True)
+                yield pa.record_batch([pa.array(found), pa.array(np.bincount(at, n[n > 0]).astype(np.int64))], names=["place", "n"])
+
+    by_place = seated.select("data").mapInArrow(ordered, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
+    customers, tables = seated.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables"))).first()
+    return Model(Spelling(by_place["place"].to_numpy(), by_place["n"].to_numpy(), sweep, last.spelling if last else None), customers, tables)
 
-    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
-        for batch in (part for whole in batches for part in parts(whole)):
-            customers = batch["customers"].to_numpy()
-            tables = seat(customers, np.exp(orders(batch["word"], last.value)), rng) if last.value else np.minimum(customers, 1)
-            yield pa.record_batch([*batch.columns, pa.array(tables)], names=[*batch.schema.names, "tables"])
 
-    return seats
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers with their type and how many they are; integers, none below zero, in the fewest bytes.
 
+    All first bytes stand before all second ones, since high bytes are mostly zero.
+    """
+    if numbers.dtype.kind != "f":
+        numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return numbers.dtype.str.encode() + len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def fit_model(words: DataFrame, last: Model | None, sweep: int) -> Model:
-    """The model that the tables of all words (word, customers, tables) give.
 
-    The words' tables are summed by place, whose number the contexts of bytes bound.
-    """
+def _unpacked(data: bytes) -> np.ndarray:
+    kind, n = np.dtype(data[:3].decode()), int.from_bytes(data[3:11], "little")
+    planes = np.frombuffer(pa.decompress(data[11:], kind.itemsize * n, "zstd"), dtype=np.uint8)
+    return planes.reshape(kind.itemsize, n).T.copy().view(kind).ravel().astype(np.float64 if kind.kind == "f" else np.int64)
 
-    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in parts(whole)):
-            places, starts = spelled(batch["word"])
-            found, at = np.unique(places, return_inverse=True)
-            n = np.bincount(at, np.repeat(batch["tables"].to_numpy(), np.diff([*starts, len(places)]))).astype(np.int64)
-            yield pa.record_batch([pa.array(found), pa.array(n)], names=["place", "n"])
-
-    seated = words.where("customers > 0").select("word", "tables")
-    by_place = seated.mapInArrow(ordered, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).sort("place").toArrow()
-    customers, tables = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables"))).first()
-    return Model(Spelling(by_place["place"].to_numpy(), by_place["n"].to_numpy(), sweep, last.spelling if last else None), customers, tables)
 
+def _text(words: pa.Array) -> list[bytes]:
+    """Words as two packed values: their lengths, and their bytes end to end."""
+    bounds = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1]
+    return [_packed(np.diff(bounds)), pa.compress((words.buffers()[2] or pa.py_buffer(b"")).slice(int(bounds[0]), int(bounds[-1] - bounds[0])), "zstd", asbytes=True)]
 
-class Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
 
-    def __missing__(self, key: bytes) -> int:
-        self[key] = n = len(self)
-        return n
+def _words(lengths: bytes, text: bytes) -> pa.Array:
+    bounds = np.concatenate([[0], np.cumsum(_unpacked(lengths))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.decompress(text, int(bounds[-1]), "zstd")])
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed numbers, all first bytes before all second ones: high bytes are mostly zero."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+# Packed values about a share of the words or pairs, for one block or for all (null)
+ROWS = "share int, block long, data array<binary>"
 
 
-def _unpacked(data: bytes, n: int, kind: type = np.int32) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size * n, "zstd"), dtype=np.uint8).reshape(size, n).T.copy().view(kind).ravel()
+def _rows(rows: list[tuple[int, int | None, list[bytes]]]) -> pa.Table:
+    share, block, data = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.table([pa.array(share, pa.int32()), pa.array(block, pa.int64()), pa.array(data, pa.list_(pa.binary()))], names=["share", "block", "data"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, held_out, text) to blocks of texts: their different words, with counts in training, and all tokens as numbers of words."""
-    block = TaskContext.get().partitionId() << 32
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    return (batch["data"][i].as_py() for batch in batches for i in range(batch.num_rows))
 
-    def packed() -> pa.RecordBatch:
-        training = np.concatenate([np.zeros(0, np.int32), *(t for t, out in zip(tokens, held, strict=True) if not out)])
-        columns = {"block": [block], "ids": [ids], "held_out": [held], "sizes": [[len(t) for t in tokens]], "tokens": [_packed(np.concatenate(tokens))],
-                   "words": [list(numbers)], "n": [np.bincount(training, minlength=len(numbers))]}
-        return pa.record_batch([pa.array(columns[f.name], f.type) for f in BLOCK], schema=BLOCK)
 
-    ids, held, tokens, numbers, size = [], [], [], Numbers(), 0
+def _by_share(rows: pa.Table) -> list[tuple[int, list[bytes]]]:
+    return sorted(zip(rows["share"].to_pylist(), rows["data"].to_pylist(), strict=True), key=lambda r: r[0])
+
+
+def _numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts' words as numbers, each text ended by END, number 0; how many each text has; the different words."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    found = pa.concat_arrays([pa.array([""]), words.flatten()]).dictionary_encode()
+    number, text = found.indices.to_numpy()[1:], np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+    # white space at the ends of a text leaves empty words
+    number, text = number[number > 0], text[number > 0]
+    tokens = np.zeros(len(number) + len(texts), dtype=np.int32)
+    tokens[np.arange(len(number)) + text] = number
+    return tokens, np.bincount(text, minlength=len(texts)) + 1, found.dictionary.view(pa.binary())
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole rows that have about BLOCK_BYTES together."""
+    rows, size = [], 0
     for batch in batches:
-        for key, out, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = (text or b"").lower().split()
-            words.append(END)
-            ids.append(key)
-            held.append(out)
-            tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            size += len(text or b"") + 100
+        while batch.num_rows:
+            ends = size + np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 100)
+            n = min(int(np.searchsorted(ends, BLOCK_BYTES)) + 1, len(ends))
+            rows.append(batch.slice(0, n))
+            size, batch = int(ends[n - 1]), batch.slice(n)
             if size >= BLOCK_BYTES:
-                yield packed()
-                block, ids, held, tokens, numbers, size = block + 1, [], [], [], Numbers(), 0
-    if ids:
-        yield packed()
+                yield pa.Table.from_batches(rows)
+                rows, size = [], 0
+    if rows:
+        yield pa.Table.from_batches(rows)
 
 
-BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()),
-                   "tokens": pa.binary(), "words": pa.list_(pa.binary()), "n": pa.list_(pa.int64())})
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, held_out, text) to blocks of texts: all tokens as numbers of words, and the different words with counts in training."""
+    block = TaskContext.get().partitionId() << 32
+    for rows in _cut(batches):
+        tokens, sizes, words = _numbered(rows["text"].combine_chunks())
+        held = rows["held_out"].fill_null(False).to_numpy()
+        n = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(words))
+        columns = {"block": [block], "ids": [rows["id"].to_pylist()], "held_out": [rows["held_out"].to_pylist()], "sizes": [sizes], "tokens": [_packed(tokens)], "words": [[*_text(words), _packed(n)]]}
+        yield pa.record_batch([pa.array(columns[f.name], f.type) for f in BLOCK], schema=BLOCK)
+        block += 1
 
-def _pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of a word and the one before it, and the pair of each token.
 
-    Every text ends with END, so that is what stands before a text, the first one included.
-    """
-    found, at = np.unique(np.roll(numbers, 1).astype(np.int64) << 32 | numbers, return_inverse=True)
-    return found >> 32, found & 0xFFFFFFFF, at
+BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()),
+                   "tokens": pa.binary(), "words": pa.list_(pa.binary())})
 
 
 def _spread(shares: int):
     """The words of each block with their places and counts in training, one row for each share of the words."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            words, n = row["words"].flatten(), row["n"].flatten().to_numpy()
-            share = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % shares
-            out = []
-            for i in np.unique(share).tolist():
-                place = np.flatnonzero(share == i)
-                text = b" ".join(words.take(pa.array(place)).to_pylist())
-                out.append((i, len(place), len(text), _packed(np.diff(place, prepend=0)), pa.compress(text, "zstd", asbytes=True), _packed(n[place])))
-            share, size, length, *packed = zip(*out, strict=True)
-            yield pa.record_batch([pa.array(share, pa.int32()), pa.array([row["block"][0].as_py()] * len(out)), pa.array(size, pa.int64()), *(pa.array(p, pa.binary()) for p in packed),
-                                   pa.array(length, pa.int64())], names=["share", "block", "size", "place", "words", "n", "length"])
+        for block, (lengths, text, n) in ((batch["block"][i].as_py(), batch["words"][i].as_py()) for batch in batches for i in range(batch.num_rows)):
+            words, n = _words(lengths, text), _unpacked(n)
+            # END, the first word, has no bytes to hash
+            hashes, _ = Words().hashes(np.frombuffer(words.buffers()[2], dtype=np.uint8), np.frombuffer(words.buffers()[1], dtype=np.int32)[1:])
+            share = np.concatenate([[0], hashes % np.uint64(shares)]).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            words, cuts = words.take(pa.array(order)), np.searchsorted(share[order], np.arange(shares + 1))
+            yield from _rows([(i, block, [_packed(np.diff(order[a:b], prepend=0)), *_text(words[a:b]), _packed(n[order[a:b]])])
+                              for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if b > a]).to_batches()
 
     return spread
 
 
-SPREAD = "share int, block long, size long, place binary, words binary, n binary, length long"
-NAMED = pa.schema({"share": pa.int32(), "block": pa.int64(), "size": pa.int64(), "place": pa.binary(), "keys": pa.binary(), "counts": pa.binary(),
-                   "word": pa.binary(), "key": pa.int64(), "count": pa.int64()})
-
-
 def _named(shares: int):
-    """Numbers the words of a share, frequent ones first: a row for each block, then one for each word."""
+    """Numbers the words of a share, frequent ones first: places, numbers and counts for each block, and all words with their counts."""
 
     def name(spread: pa.Table) -> pa.Table:
-        sizes, share = spread["size"].to_pylist(), spread["share"][0].as_py()
-        words = pa.concat_arrays([pa.array(pa.decompress(data, length, "zstd", asbytes=True).split(b" "), pa.binary())
-                                  for data, length in zip(spread["words"].to_pylist(), spread["length"].to_pylist(), strict=True)]).dictionary_encode()
-        n = np.concatenate([_unpacked(data, size, np.int64) for data, size in zip(spread["n"].to_pylist(), sizes, strict=True)])
-        at = words.indices.to_numpy()
-        count = np.bincount(at, n).astype(np.int64)
+        rows, share = spread["data"].to_pylist(), spread["share"][0].as_py()
+        words = pa.concat_arrays([_words(lengths, text) for _, lengths, text, _ in rows]).dictionary_encode()
+        at, n = words.indices.to_numpy(), [_unpacked(n) for *_, n in rows]
+        count = np.bincount(at, np.concatenate(n)).astype(np.int64)
         order = np.argsort(-count, kind="stable")
         key = np.empty(len(order), dtype=np.int64)
-        key[order] = np.arange(len(order)) * shares + share
-        cuts = np.cumsum(sizes)[:-1]
-        blocks = {"share": spread["share"], "block": spread["block"], "size": spread["size"], "place": spread["place"],
-                  "keys": [_packed(k) for k in np.split(key[at], cuts)], "counts": [_packed(c) for c in np.split(count[at], cuts)]}
-        each = {"share": np.full(len(order), share, dtype=np.int32), "word": words.dictionary.take(pa.array(order)), "key": key[order], "count": count[order]}
-        fill = lambda columns, n: pa.table([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in NAMED], schema=NAMED)
-        return pa.concat_tables([fill(blocks, len(sizes)), fill(each, len(order))])
+        key[order] = np.arange(len(order))
+        parts = np.split(at, np.cumsum([len(x) for x in n])[:-1])
+        out = [(share, block, [place, _packed(key[part]), _packed(count[part])]) for block, (place, *_), part in zip(spread["block"].to_pylist(), rows, parts, strict=True)]
+        named = _rows([*out, (share, None, [*_text(words.dictionary.take(pa.array(order))), _packed(count[order])])])
+        known = lambda x: pa.array([None] * len(out) + [int(x)], pa.int64())
+        return named.append_column("tokens", known(count.sum())).append_column("types", known((count > 0).sum()))
 
     return name
 
 
-def _placed(rows: list[dict], field: str, kind: type = np.int64) -> np.ndarray:
-    """One value for each word of a block, in the block's order, from the rows of all shares."""
-    out = np.empty(sum(r["size"] for r in rows), dtype=kind)
-    for r in rows:
-        out[np.cumsum(_unpacked(r["place"], r["size"], np.int64))] = _unpacked(r[field], r["size"], kind)
+def _placed(rows: list[tuple[int, list[bytes]]], field: int, places: list[np.ndarray], shares: int = 0) -> np.ndarray:
+    """One value for each word of a block, in the block's order, from the rows of all shares; with `shares`, numbers among all words."""
+    values = [_unpacked(data[field]) * (shares or 1) + (share if shares else 0) for share, data in rows]
+    out = np.empty(sum(map(len, values)), dtype=values[0].dtype)
+    out[np.concatenate(places)] = np.concatenate(values)
     return out
 
 
-def _answered(shares: int, values: list[str]):
-    """The values of the words that each block has from a share, one after the other."""
+def _places(rows: list[tuple[int, list[bytes]]]) -> list[np.ndarray]:
+    return [np.cumsum(_unpacked(data[0])) for _, data in rows]
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["key"].to_numpy())
-        value = [known[name].to_numpy()[order].astype(np.float32) for name in values]
-        out = []
-        for keys, size in zip(asked["keys"].to_pylist(), asked["size"].to_pylist(), strict=True):
-            at = _unpacked(keys, size, np.int64) // shares
-            out.append([_packed(v[at]) for v in value])
-        return pa.table([asked["block"], asked["share"], asked["size"], asked["place"], pa.array(out, pa.list_(pa.binary()))], names=["block", "share", "size", "place", "values"])
 
-    return answer
+def _pairs(tokens: np.ndarray, numbers: np.ndarray, shares: int) -> tuple[np.ndarray, int]:
+    """The pair of each token and the one before it, as one number: its share, and both words' ranks in so many bits each.
+
+    A share has all occurrences of its pairs. Every text ends with END, so that is what stands
+    before a text, the first one included.
+    """
+    rank, bits = np.empty(len(numbers), dtype=np.int64), len(numbers).bit_length()
+    rank[np.argsort(numbers)] = np.arange(len(numbers))
+    mixed = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[np.roll(tokens, 1)] + numbers.astype(np.uint64)[tokens]
+    share = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.int64) % shares
+    return (share << bits | rank[np.roll(tokens, 1)]) << bits | rank[tokens], bits
 
 
-ANSWERED = "block long, share int, size long, place binary, values array<binary>"
+def _dealt(shares: int):
+    """The different pairs of each block with counts in training, in ascending order, one row for each share."""
+
+    def deal(block: pa.Table, named: pa.Table) -> pa.Table:
+        rows = _by_share(named)
+        numbers = _placed(rows, 1, _places(rows), shares)
+        pairs, bits = _pairs(_unpacked(block["tokens"][0].as_py()), numbers, shares)
+        held = np.repeat(pc.list_flatten(block["held_out"]).fill_null(False).to_numpy(), pc.list_flatten(block["sizes"]).to_numpy())
+        pairs = np.sort(pairs << 1 | held)
+        first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
+        n, pairs, numbers = np.add.reduceat(1 - (pairs & 1), first), pairs[first] >> 1, np.sort(numbers)
+        before, word = numbers[pairs >> bits & (1 << bits) - 1], numbers[pairs & (1 << bits) - 1]
+        cuts = np.searchsorted(pairs >> 2 * bits, np.arange(shares + 1))
+        return _rows([(i, block["block"][0].as_py(), [_packed(np.diff(before[a:b], prepend=0)), _packed(word[a:b]), _packed(n[a:b])])
+                      for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a])
 
+    return deal
 
-class BlockPairs:
-    """The different pairs of words of a block, in the order in which they are dealt out to `shares`.
 
-    A share has all occurrences of its pairs. `before` and `word` are places in the block's list of
-    words, `at` is the pair of each token, and `cuts` are the bounds of the shares.
+def _counted(shares: int):
+    """The different pairs of a share: where those of each block are among them, and what sweeps need.
+
+    That is the pairs' counts; words before and after in pairs that occur more than once, as places in
+    a list of words; that list, by share of the words; and how often its words are second and first in other pairs.
     """
 
-    def __init__(self, tokens: np.ndarray, numbers: np.ndarray, shares: int):
-        before, word, at = _pairs(tokens)
-        mixed = numbers[before].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + numbers[word].astype(np.uint64)
-        share = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.int64) % shares
-        order = np.lexsort((numbers[word], numbers[before], share))
+    def count(dealt: pa.Table) -> pa.Table:
+        rows, share = dealt["data"].to_pylist(), dealt["share"][0].as_py()
+        before, word = np.concatenate([np.cumsum(_unpacked(r[0])) for r in rows]), np.concatenate([_unpacked(r[1]) for r in rows])
+        n = [_unpacked(r[2]) for r in rows]
+        names = None
+        if max(before.max(), word.max()) >> 31:  # too large for two of them in 64 bits
+            names, at = np.unique(np.concatenate([before, word]), return_inverse=True)
+            before, word = np.split(at, 2)
+        pairs, at = np.unique(before << 32 | word, return_inverse=True)
+        parts = np.split(at, np.cumsum([len(x) for x in n])[:-1])
+        out = [(share, block, [_packed(np.diff(part, prepend=0))]) for block, part in zip(dealt["block"].to_pylist(), parts, strict=True)]
+        n = np.bincount(at, np.concatenate(n)).astype(np.int64)
+        before, word, learned = pairs[n > 0] >> 32, pairs[n > 0] & 0xFFFFFFFF, n[n > 0]
+        words = np.unique(np.concatenate([before, word]))
+        before, word = np.searchsorted(words, before), np.searchsorted(words, word)
+        words = words if names is None else names[words]
+        order = np.argsort(words % shares, kind="stable")
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
-        self.before, self.word, self.at = before[order], word[order], place[at]
-        self.cuts = np.searchsorted(share[order], np.arange(shares + 1))
+        before, word, once = place[before], place[word], learned == 1
+        values = n, before[~once], word[~once], words[order], np.bincount(word[once], minlength=len(words)), np.bincount(before[once], minlength=len(words))
+        return _rows([*out, (share, None, [_packed(v) for v in values])])
 
+    return count
 
-def _dealt(shares: int):
-    """The pairs of each block with counts in training, one row for each share."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            sizes, numbers = row["sizes"].flatten().to_numpy(), _placed(row["named"][0].as_py(), "keys")
-            pairs = BlockPairs(_unpacked(row["tokens"][0].as_py(), int(sizes.sum())), numbers, shares)
-            learned = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), sizes)
-            n = np.bincount(pairs.at, learned, minlength=len(pairs.word)).astype(np.int64)
-            before, word = numbers[pairs.before], numbers[pairs.word]
-            out = [(share, int(b - a), _packed(np.diff(before[a:b], prepend=0)), _packed(word[a:b]), _packed(n[a:b]))
-                   for share, (a, b) in enumerate(zip(pairs.cuts[:-1], pairs.cuts[1:], strict=True)) if b > a]
-            share, size, *packed = zip(*out, strict=True)
-            yield pa.record_batch([pa.array(share, pa.int32()), pa.array([row["block"][0].as_py()] * len(out)), pa.array(size, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
-                                  names=["share", "block", "size", "before", "word", "n"])
 
-    return deal
+def _drawn(shares: int, sweep: int):
+    """Draws the tables of a share's pairs, given the parent's chances of the last sweep, and sums them by word for each share of the words.
 
+    A pair that occurs once has one table, and in the first sweep all have. `seated` sums the tables of the sweeps that are averaged.
+    """
 
-DEALT = "share int, block long, size long, before binary, word binary, n binary"
-
-
-def _together(dealt: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of a share in ascending order with their counts, and the pair of each row sent."""
-    sizes = dealt["size"].to_pylist()
-    column = lambda name: [_unpacked(data, n, np.int64) for data, n in zip(dealt[name].to_pylist(), sizes, strict=True)]
-    before, word, n = np.concatenate([np.cumsum(b) for b in column("before")]), np.concatenate(column("word")), np.concatenate(column("n"))
-    order = np.lexsort((word, before))
-    before, word = before[order], word[order]
-    first = np.concatenate([[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])])
-    at = np.empty(len(order), dtype=np.int64)
-    at[order] = np.cumsum(first) - 1
-    return before[first], word[first], np.bincount(at, n).astype(np.int64), at
-
-
-def _counted(dealt: pa.Table) -> pa.Table:
-    """Pairs that occur more than once in training; of the others only how many each word has after and before it."""
-    before, word, n, _ = _together(dealt)
-    many, once = n > 1, n == 1
-    words, at = np.unique(np.concatenate([word[once], before[once]]), return_inverse=True)
-    after, ahead = (np.bincount(part, minlength=len(words)) for part in np.split(at, 2))
-    none = np.zeros(int(many.sum()), dtype=np.int64)
-    columns = {"share": np.full(len(none) + len(words), dealt["share"][0].as_py(), dtype=np.int32), "before": np.concatenate([before[many], words]),
-               "key": np.concatenate([word[many], words]), "n": np.concatenate([n[many], np.zeros_like(words)]),
-               "once_after": np.concatenate([none, after]), "once_before": np.concatenate([none, ahead])}
-    return pa.table(columns)
-
-
-def _kept(dealt: pa.Table, repeated: pa.Table) -> pa.Table:
-    """For each block, the customers that its pairs keep after discounts, in the order in which it dealt them."""
-    _, _, n, at = _together(dealt)
-    kept = np.where(n == 1, 1 - DISCOUNT, 0.0).astype(np.float32)
-    order = np.lexsort((repeated["key"].to_numpy(), repeated["before"].to_numpy()))
-    kept[n > 1] = n[n > 1] - repeated["seated"].to_numpy()[order] * (DISCOUNT / AVERAGED)
-    rows = np.split(kept[at], np.cumsum(dealt["size"].to_numpy())[:-1])
-    return pa.table([dealt["block"], dealt["share"], dealt["size"], pa.nulls(len(rows), pa.binary()), pa.array([[_packed(r)] for r in rows], pa.list_(pa.binary()))],
-                    names=["block", "share", "size", "place", "values"])
-
-
-def _reseated(sweep: int):
-    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([SWEEPS, sweep, TaskContext.get().partitionId()])
-        for batch in batches:
-            tables = seat(batch["n"].to_numpy(), batch["pull"].to_numpy(), rng)
-            yield pa.record_batch([batch["share"], batch["before"], batch["key"], batch["n"], pa.array(tables), batch["seated"]],
-                                  names=["share", "before", "key", "n", "tables", "seated"])
+    def draw(pairs: pa.Table, last: pa.Table | None) -> pa.Table:
+        share = pairs["share"][0].as_py()
+        n, before, word, words, once_after, once_before = map(_unpacked, pairs["data"][0].as_py())
+        tables, seated = np.ones(len(word), dtype=np.int64), np.zeros(len(word), dtype=np.int64)
+        if last is not None:
+            seated = _unpacked(last.filter(pc.is_null(last["block"]))["data"][0].as_py()[0])
+            answers = _by_share(last.filter(pc.is_valid(last["block"])))
+            chance, opened = (np.concatenate([np.zeros(0), *(_unpacked(data[i]) for _, data in answers)]) for i in (0, 1))
+            pull = (opened * DISCOUNT + STRENGTH)[before] * np.exp(chance)[word]
+            tables = seat(n[n > 1], pull, np.random.default_rng([SWEEPS, sweep, share]))
+        if sweep >= SWEEPS - AVERAGED:
+            seated = seated + tables
+        after, ahead = (once + np.bincount(at, tables, len(words)).astype(np.int64) for once, at in ((once_after, word), (once_before, before)))
+        cuts = np.searchsorted(words % shares, np.arange(shares + 1))
+        return _rows([(share, None, [_packed(seated)]), *((i, share, [_packed(np.diff(words[a:b] // shares, prepend=0)), _packed(after[a:b]), _packed(ahead[a:b])])
+                                                         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a)])
+
+    return draw
+
+
+def _seated(sweep: int):
+    """Customers of a share's words in the restaurant of all words, tables that their own restaurants have, and tables drawn under the last model."""
+
+    def seats(words: pa.Table, sums: pa.Table) -> pa.Table:
+        share, (lengths, text, *order) = words["share"][0].as_py(), words["data"][0].as_py()
+        size = len(_unpacked(lengths))
+        customers, opened = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        for key, after, ahead in sums["data"].to_pylist():
+            key = np.cumsum(_unpacked(key))
+            customers[key] += _unpacked(after)
+            opened[key] += _unpacked(ahead)
+        tables = seat(customers, np.exp(_unpacked(order[0])), np.random.default_rng([sweep, share])) if sweep else np.minimum(customers, 1)
+        seated = _rows([(share, None, [lengths, text, *map(_packed, (customers, opened, tables))])])
+        return seated.append_column("customers", pa.array([int(customers.sum())])).append_column("tables", pa.array([int(tables.sum())]))
 
     return seats
 
 
+def _chances(known: Broadcast[Model], sweep: int):
+    """Adds to a share's words what orders tables of them, their chances in the restaurant of all words, and the tables that their own have."""
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share, data in ((batch["share"][i].as_py(), batch["data"][i].as_py()) for batch in batches for i in range(batch.num_rows)):
+            words, (customers, opened, tables) = _words(*data[:2]), map(_unpacked, data[2:])
+            order = np.concatenate([orders(words[i : i + PART], known.value) for i in range(0, len(words), PART)])
+            chance = word_chances(words, customers, tables, known.value, order)
+            found = _rows([(share, None, [*data[:2], _packed(order.astype(np.float32)), _packed(chance.astype(np.float32)), _packed(opened)])])
+            yield from found.append_column("sweep", pa.array([sweep], pa.int32())).to_batches()
+
+    return chances
+
+
+def _answered(field: int):
+    """The chances and tables of the words that are asked for, of one sweep after the other; `field` has their numbers in the share."""
+
+    def answer(asked: pa.Table, found: pa.Table) -> pa.Table:
+        values = [_unpacked(data[i]) for data in found.sort_by("sweep")["data"].to_pylist() for i in (3, 4)]
+        values = [v.astype(np.float32) if v.dtype.kind == "f" else v for v in values]
+        out = []
+        for share, block, data in zip(*(asked[c].to_pylist() for c in ("share", "block", "data")), strict=True):
+            at = _unpacked(data[field])
+            at = at if field else np.cumsum(at)
+            out.append((share, block, [_packed(v[at]) for v in values]))
+        return _rows(out)
+
+    return answer
+
+
+def _kept(pairs: pa.Table, last: pa.Table) -> pa.Table:
+    """For each block, the customers that its pairs keep after discounts, in units of DISCOUNT / AVERAGED."""
+    n = _unpacked(pairs.filter(pc.is_null(pairs["block"]))["data"][0].as_py()[0])
+    kept = n * round(AVERAGED / DISCOUNT) - AVERAGED * (n == 1)
+    kept[n > 1] -= _unpacked(last["data"][0].as_py()[0])
+    blocks = pairs.filter(pc.is_valid(pairs["block"]))
+    return _rows([(share, block, [_packed(kept[np.cumsum(_unpacked(data[0]))])]) for share, block, data in zip(*(blocks[c].to_pylist() for c in ("share", "block", "data")), strict=True)])
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """`df` from a table of its own; the shuffle files of its making go at once, not when the driver collects garbage."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return materialize(df, path)
+    finally:
+        conf.set(name, before)
+
+
+def _spent(spark: SparkSession, *paths: str) -> None:
+    """Removes tables that this run has written and no longer reads."""
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score all texts under a model of those that are not `held` out.
 
@@ -411,86 +486,67 @@ def score_texts(documents: DataFrame, held: Column, id_column: str = "doc_id", t
 
     Texts are cut into blocks of BLOCK_BYTES. The different words of each block are dealt out to shares,
     packed, to be counted and numbered, frequent ones first. So are its pairs of words, by these numbers.
-    Blocks get what they need for their scores in the same way. A pair that occurs once has one table, so sweeps only pass over the
-    others. No task or executor holds all words.
+    In each sweep shares of pairs and of words send each other what they need, packed as well, and so do
+    blocks get what they need for their scores. No task or executor holds all words.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), held.alias("held_out"), F.col(f"`{text_column}`").cast("binary").alias("text"))
-    blocks = materialize(texts.mapInArrow(_blocks, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, n array<long>"), f"{folder}/blocks")
+    blocks = _written(texts.mapInArrow(_blocks, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>"), f"{folder}/blocks")
     shares = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // SHARE_TOKENS
-    named = blocks.select("block", "words", "n").mapInArrow(_spread(shares), SPREAD).groupBy("share").applyInArrow(
-        _named(shares), "share int, block long, size long, place binary, keys binary, counts binary, word binary, key long, count long")
-    named = materialize(named, f"{folder}/named")
-    counted, asked = named.where("block is null").select("word", "count", "key"), named.where("block is not null")
-    tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-
-    numbers = asked.groupBy("block").agg(F.collect_list(F.struct("size", "place", "keys", "counts")).alias("named"))
-    numbered = materialize(blocks.select("block", "ids", "held_out", "sizes", "tokens").join(numbers, "block"), f"{folder}/numbered")
-    dealt = numbered.select("block", "held_out", "sizes", "tokens", "named").mapInArrow(_dealt(shares), DEALT)
-    pairs = materialize(dealt.groupBy("share").applyInArrow(_counted, "share int, before long, key long, n long, once_after long, once_before long"), f"{folder}/pairs")
-
-    once = pairs.where("n = 0").groupBy("key").agg(F.sum("once_after").alias("once_after"), F.sum("once_before").alias("once_before"))
-    counted = materialize(counted.join(once, "key", "left").fillna(0), f"{folder}/counted")
-    # `seated` sums the tables of the sweeps that are averaged
-    repeated = pairs.where("n > 1").select("share", "before", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("seated"))
-    model, averaged = None, None
+    named = _written(blocks.select("block", "words").mapInArrow(_spread(shares), ROWS).groupBy("share").applyInArrow(_named(shares), f"{ROWS}, tokens long, types long"), f"{folder}/named")
+    tokens, types = named.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types"))).first()
+    of_blocks, words = named.where("block is not null").select("share", "block", "data"), named.where("block is null").select("share", "data")
+
+    dealt = blocks.select("block", "held_out", "sizes", "tokens").groupBy("block").cogroup(of_blocks.groupBy("block")).applyInArrow(_dealt(shares), ROWS)
+    pairs = _written(dealt.groupBy("share").applyInArrow(_counted(shares), ROWS), f"{folder}/pairs")
+    counted = pairs.where("block is null")
+
+    model, found, averaged = None, words, []
+    drawn = _written(counted.groupBy("share").applyInArrow(lambda pairs: _drawn(shares, 0)(pairs, None), ROWS), f"{folder}/drawn0")
     for sweep in range(SWEEPS):
+        seated = found.groupBy("share").cogroup(drawn.where("block is not null").groupBy("share")).applyInArrow(_seated(sweep), f"{ROWS}, customers long, tables long")
+        seated = _written(seated, f"{folder}/seated{sweep}")
+        model = fit_model(seated, model, sweep)
+        found = _written(seated.mapInArrow(_chances(spark.sparkContext.broadcast(model), sweep), f"{ROWS}, sweep int"), f"{folder}/found{sweep}")
+        _spent(spark, f"{folder}/seated{sweep}")
         if sweep >= SWEEPS - AVERAGED:
-            repeated = repeated.withColumn("seated", F.col("seated") + F.col("tables"))
-        sides = repeated.select(F.explode(F.array(F.struct("key", F.col("tables").alias("after"), F.lit(0).cast("long").alias("before")),
-                                                  F.struct(F.col("before").alias("key"), F.lit(0).cast("long").alias("after"), F.col("tables").alias("before")))).alias("side"))
-        sides = sides.groupBy("side.key").agg(F.sum("side.after").alias("after"), F.sum("side.before").alias("before"))
-        now = counted.join(sides, "key", "left").fillna(0).select(
-            "word", "key", (F.col("once_after") + F.col("after")).alias("customers"), (F.col("once_before") + F.col("before")).alias("opened"))
-        now = materialize(now.mapInArrow(_seated(spark.sparkContext.broadcast(model), sweep), "word binary, key long, customers long, opened long, tables long"), f"{folder}/seated{sweep}")
-        model = fit_model(now, model, sweep)
-        known = spark.sparkContext.broadcast(model)
-
-        def chances(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            for batch in (part for whole in batches for part in parts(whole)):
-                chance = word_chances(batch["word"], batch["customers"].to_numpy(), batch["tables"].to_numpy(), known.value)
-                yield pa.record_batch([batch["key"], pa.array(chance.astype(np.float32)), batch["opened"]], names=["key", "chance", "opened"])
-
-        found = materialize(now.mapInArrow(chances, "key long, chance float, opened long"), f"{folder}/chances{sweep}")
-        if sweep >= SWEEPS - AVERAGED:
-            of_sweep = found.select("key", F.col("chance").alias(f"chance{sweep}"), F.col("opened").alias(f"opened{sweep}"))
-            averaged = averaged.join(of_sweep, "key") if averaged else of_sweep
+            averaged.append(found)
         if sweep < SWEEPS - 1:
-            pulled = repeated.join(found.select("key", "chance"), "key").join(found.select(F.col("key").alias("before"), "opened"), "before")
-            pull = (F.col("opened") * DISCOUNT + STRENGTH) * F.exp("chance")
-            pulled = pulled.select("share", "before", "key", "n", pull.alias("pull"), "seated")
-            repeated = materialize(pulled.mapInArrow(_reseated(sweep), "share int, before long, key long, n long, tables long, seated long"), f"{folder}/repeated{sweep}")
+            answers = drawn.where("block is not null").groupBy("share").cogroup(found.groupBy("share")).applyInArrow(_answered(0), ROWS)
+            last = answers.withColumn("pairs", F.col("block").cast("int")).union(drawn.where("block is null").withColumn("pairs", F.col("share")))
+            found = found.select("share", F.expr("slice(data, 1, 3)").alias("data"))
+            drawn = _written(counted.groupBy("share").cogroup(last.groupBy("pairs")).applyInArrow(_drawn(shares, sweep + 1), ROWS), f"{folder}/drawn{sweep + 1}")
+            _spent(spark, f"{folder}/drawn{sweep}")
 
-    kept = dealt.groupBy("share").cogroup(repeated.select("share", "before", "key", "seated").groupBy("share")).applyInArrow(_kept, ANSWERED)
-    sweeps = range(SWEEPS - AVERAGED, SWEEPS)
-    values = [*(f"chance{i}" for i in sweeps), *(f"opened{i}" for i in sweeps)]
-    answers = asked.select("share", "block", "size", "place", "keys").groupBy("share").cogroup(
-        averaged.withColumn("share", (F.col("key") % shares).cast("int")).groupBy("share")).applyInArrow(_answered(shares, values), ANSWERED)
+    kept = pairs.groupBy("share").cogroup(drawn.where("block is null").groupBy("share")).applyInArrow(_kept, ROWS)
+    answers = of_blocks.groupBy("share").cogroup(reduce(DataFrame.union, averaged).groupBy("share")).applyInArrow(_answered(1), ROWS)
+    answers = _written(kept.withColumn("kind", F.lit("kept")).union(answers.withColumn("kind", F.lit("words"))), f"{folder}/answers")
+    _spent(spark, f"{folder}/pairs", f"{folder}/drawn{SWEEPS - 1}", *(f"{folder}/found{sweep}" for sweep in range(SWEEPS)))
 
     def total(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, words = answers.to_pylist(), block["named"][0].as_py()
-        of_words = [r | dict(zip(values, r["values"], strict=True)) for r in rows if r["place"] is not None]
-        value = [_placed(of_words, name, np.float32).astype(np.float64) for name in values]
+        named, kept, of_words = (_by_share(answers.filter(pc.equal(answers["kind"], kind))) for kind in ("named", "kept", "words"))
+        places = _places(named)
+        value, count = [_placed(of_words, i, places) for i in range(2 * AVERAGED)], _placed(named, 2, places)
         column = {name: pc.list_flatten(block[name]) for name in ("ids", "held_out", "sizes")}
-        sizes, count = column["sizes"].to_numpy(), _placed(words, "counts")
-        pairs = BlockPairs(_unpacked(block["tokens"][0].as_py(), int(sizes.sum())), _placed(words, "keys"), shares)
-        packed = {r["share"]: r["values"][0] for r in rows if r["place"] is None}
-        chance = np.concatenate([_unpacked(packed[i], int(n), np.float32) for i, n in enumerate(np.diff(pairs.cuts)) if n]).astype(np.float64)
-        chance = _log(chance)
-        for of_word, opened in zip(value[:AVERAGED], value[AVERAGED:], strict=True):
-            chance = np.logaddexp(chance, np.log((STRENGTH + DISCOUNT * opened) / AVERAGED)[pairs.before] + of_word[pairs.word])
+        sizes = column["sizes"].to_numpy()
+        pairs, bits = _pairs(_unpacked(block["tokens"][0].as_py()), _placed(named, 1, places, shares), shares)
+        pairs, at = np.unique(pairs, return_inverse=True)
+        by_rank = np.argsort(_placed(named, 1, places, shares))
+        before, word = by_rank[pairs >> bits & (1 << bits) - 1], by_rank[pairs & (1 << bits) - 1]
+        chance = _log(np.concatenate([_unpacked(data[0]) for _, data in kept]) * (DISCOUNT / AVERAGED))
+        for of_word, opened in zip(value[::2], value[1::2], strict=True):
+            chance = np.logaddexp(chance, np.log((STRENGTH + DISCOUNT * opened) / AVERAGED)[before] + of_word[word])
         # each token has a follower, so a word has as many customers after it as it has tokens
-        chance -= np.log(count + STRENGTH)[pairs.before]
+        chance -= np.log(count + STRENGTH)[before]
         text = np.repeat(np.arange(len(sizes)), sizes)
-        each = (count > 0)[pairs.word], np.log10((count + 1) / (tokens + types + 1))[pairs.word], chance / np.log(10)
-        n_known, base, score = (np.bincount(text, x[pairs.at], minlength=len(sizes)) for x in each)
+        each = (count > 0)[word], np.log10((count + 1) / (tokens + types + 1))[word], chance / np.log(10)
+        n_known, base, score = (np.bincount(text, x[at], minlength=len(sizes)) for x in each)
         return pa.table([column["ids"], column["held_out"], column["sizes"], pa.array(n_known.astype(np.int64)), pa.array(np.full(len(sizes), tokens)), pa.array(base), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    # read again, so that both sides have columns of their own
-    texts = spark.read.parquet(f"{folder}/numbered")
-    return (texts.groupBy("block").cogroup(kept.union(answers).groupBy("block"))
+    answers = answers.union(of_blocks.withColumn("kind", F.lit("named")))
+    return (blocks.select("block", "ids", "held_out", "sizes", "tokens").groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
